@@ -36,6 +36,7 @@ def agent_families(agents: DataFrame, rules: DataFrame) -> DataFrame:
     chosen = join_hot_keys(mentions, new_products, ["product"]).groupBy("agent").agg(F.min(preference).alias("best"))
 
     product, agent = F.col("best.product"), F.col("agent")
+    template = F.when(agent == "", "(empty)").otherwise(F.regexp_replace(agent, "[0-9]+", "#"))
     by_product = F.concat(F.lit(f"(^|[{SEPARATORS}])"), _escaped(product), F.lit("/[0-9]"))
     by_template = F.concat(F.lit("^"), F.regexp_replace(_escaped(agent), "[0-9]+", "[0-9]+"), F.lit("$"))
     return (
@@ -44,7 +45,7 @@ def agent_families(agents: DataFrame, rules: DataFrame) -> DataFrame:
         .select(
             "agent",
             "n_lines",
-            F.coalesce(product, F.regexp_replace(agent, "[0-9]+", "#")).alias("family"),
+            F.coalesce(product, template).alias("family"),
             F.coalesce(by_product, by_template).alias("pattern"),
         )
     )

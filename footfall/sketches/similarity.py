@@ -26,7 +26,7 @@ def similar_domains(views: DataFrame, least_users: int = 10, least_similarity: f
     members = join_hot_keys(members, large, ["domain"], "left_semi")
     sketches = materialize(members.groupBy("domain").agg(F.theta_sketch_agg("user", THETA_BITS).alias("sketch")))
 
-    pairs = _candidate_pairs(members)
+    pairs = candidate_pairs(members)
     for side in ("a", "b"):
         pairs = join_hot_keys(pairs, sketches.toDF(f"domain_{side}", side), [f"domain_{side}"])
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
@@ -35,7 +35,7 @@ def similar_domains(views: DataFrame, least_users: int = 10, least_similarity: f
     return estimated.where(F.col("est_similarity") >= least_similarity)
 
 
-def _candidate_pairs(members: DataFrame) -> DataFrame:
+def candidate_pairs(members: DataFrame) -> DataFrame:
     """The pairs of domains that agree in some band.
 
     The opt-out id and crawlers are in nearly every audience, and a band that they alone decide would put

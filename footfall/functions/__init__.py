@@ -1 +1 @@
-"""Column expressions for the vocabulary of access logs. All are built from Spark's own functions."""
+"""Column expressions for the vocabulary of access logs."""

@@ -1,42 +1,57 @@
-"""Matching regular expressions that come from data, as SQL text, so that hundreds are cheap to plan."""
-
-import re
-
-# One item of a pattern without groups, with its repeat mark: plain text, or something that stands for other text.
-_ITEM = re.compile(
-    r"(?:(?P<plain>[^\\\[\](){}|.^$?*+]|\\[^A-Za-z0-9])|\\[dDwWsSbB]|\[[^\[\]\\^][^\[\]\\]*\]|[.^$])"
-    r"(?P<repeat>[?*+]|\{[0-9]+,?[0-9]*\})?"
-)
-
-
-def sql_text(text: str) -> str:
-    """A SQL literal for any text. Spelling it in hex leaves nothing for the SQL parser to interpret."""
-    return f"string(X'{text.encode().hex()}')"
-
-
-def required_text(pattern: str) -> str | None:
-    """The longest plain text that every match must contain; None for a pattern too rich to tell."""
-    runs, position = [""], 0
-    while position < len(pattern):
-        item = _ITEM.match(pattern, position)
-        if not item:
-            return None
-        if item["plain"] and not item["repeat"]:
-            runs[-1] += item["plain"][-1]
-        else:
-            runs.append("")
-        position = item.end()
-    return max(runs, key=len)
-
-
-def matches_sql(column: str, pattern: str) -> str:
-    """A SQL condition for "the pattern is found anywhere in the column".
-
-    A substring search is many times cheaper than a regular expression, so the expression runs only on texts
-    that contain what one of its alternatives requires. ``(?d)`` makes the line feed the only line end.
-    """
-    found = f"{column} RLIKE {sql_text('(?d)' + pattern)}"
-    required = [required_text(alternative) for alternative in pattern.split("|")]
-    if not all(required):
-        return found
-    return f"({' OR '.join(f'contains({column}, {sql_text(text)})' for text in required)}) AND {found}"
+"""Searching a text column for many regular expressions at once.
+
+Traffic repeats the same few agent texts, so each Arrow batch is reduced to its different texts before any pattern
+runs. That is about ten times faster than one ``rlike`` per pattern and row, and needs no shuffle. Patterns are in
+RE2 syntax and run in linear time, whatever a client sends.
+
+The module imports nothing from the package and is shipped with each task, so executors need only PyArrow.
+"""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _found(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
+def first_match(text: Column | str, patterns: Sequence[str], labels: Sequence[str], default: str) -> Column:
+    """The label of the first pattern that is found anywhere in the text, or ``default``; null for a null text."""
+
+    @F.arrow_udf("string")
+    def first_label(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode()
+        winners = np.full(len(encoded.dictionary), len(patterns))
+        undecided = np.arange(len(encoded.dictionary))
+        for position, pattern in enumerate(patterns):
+            found = _found(encoded.dictionary.take(undecided), pattern)
+            winners[undecided[found]] = position
+            undecided = undecided[~found]
+        return pa.array([*labels, default], pa.string()).take(winners).take(encoded.indices)
+
+    return first_label(text)
+
+
+def all_matches(text: Column | str, patterns: Sequence[str], labels: pa.Array) -> Column:
+    """An array with the labels of all patterns that are found anywhere in the text; null for a null text."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(labels.type)))
+    def all_labels(texts: pa.Array) -> pa.Array:
+        encoded = texts.dictionary_encode()
+        found = np.zeros((len(encoded.dictionary), len(patterns)), dtype=bool)
+        for position, pattern in enumerate(patterns):
+            found[:, position] = _found(encoded.dictionary, pattern)
+        offsets = np.append(0, found.sum(axis=1).cumsum())
+        return pa.ListArray.from_arrays(offsets, labels.take(found.nonzero()[1])).take(encoded.indices)
+
+    return all_labels(text)

@@ -2,37 +2,28 @@
 
 A rule has a ``kind`` (browser, os or mobile), a ``priority``, a regular expression ``pattern`` and the
 ``family`` that it gives. Within a kind, the matching rule of lowest priority wins.
+
+Up to ``rules_per_pass`` rules travel with the tasks, so classing needs no shuffle. A longer table is tried on the
+different agents only, a part at a time, and the winners are joined back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.patterns import matches_sql, sql_text
+from footfall.functions.patterns import all_matches, first_match
 from footfall.operators.joins import join_hot_keys
-from footfall.storage.scratch import materialize, scratch_folder
+from footfall.storage.scratch import materialize
 
 KINDS = ("browser", "os", "mobile")
 CLASSES = ("browser_family", "os_family", "mobile")
 OTHER = "Other"
-RULES_PER_PASS = 200
-
-
-def _first_family(rules: Sequence[Row], kind: str) -> Column:
-    """The family of the winning rule. The lambda keeps the long chain out of the stage's generated method."""
-    ranked = sorted((rule for rule in rules if rule.kind == kind), key=lambda rule: rule.priority)
-    chain = "".join(f"if({matches_sql('text', rule.pattern)}, {sql_text(rule.family)}, NULL), " for rule in ranked)
-    return F.expr(f"transform(array(agent), text -> coalesce({chain}{sql_text(OTHER)}))[0]")
-
-
-def _classes(families: dict[str, Column]) -> dict[str, Column]:
-    return {
-        "browser_family": families["browser"],
-        "os_family": families["os"],
-        "mobile": families["mobile"] == "mobile",
-    }
+RULES_PER_PASS = 2000
+RULE_LABEL = pa.struct({"kind": pa.string(), "priority": pa.int32(), "family": pa.string()})
 
 
 def agent_counts(lines: DataFrame) -> DataFrame:
@@ -41,45 +32,30 @@ def agent_counts(lines: DataFrame) -> DataFrame:
 
 
 def classify(rows: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
-    """Add ``browser_family``, ``os_family`` and ``mobile`` for the column ``agent``.
-
-    A short rule table is compiled into the plan: patterns are built once per task, matching stops at the
-    winner, and nothing is shuffled. A longer one is tried on the different agents only and joined back.
-    """
-    head = rules.limit(rules_per_pass + 1).collect()
-    if len(head) <= rules_per_pass:
-        return rows.withColumns(_classes({kind: _first_family(head, kind) for kind in KINDS}))
-    winners = (
-        rule_matches(rows.select("agent").distinct(), rules, rules_per_pass)
+    """Add ``browser_family``, ``os_family`` and ``mobile`` for the column ``agent``; nulls where it is null."""
+    few_rules = _collect_if_few(rules, rules_per_pass)
+    if few_rules is not None:
+        return rows.withColumns(_classes({kind: _winning_family(few_rules, kind) for kind in KINDS}))
+    agents = materialize(rows.select("agent").dropna().distinct())
+    families = {kind: F.min_by("family", F.when(F.col("kind") == kind, F.col("priority"))) for kind in KINDS}
+    classes = _classes({kind: F.coalesce(family, F.lit(OTHER)) for kind, family in families.items()})
+    classed = (
+        rule_matches(agents, rules, rules_per_pass)
+        .unionByName(agents, allowMissingColumns=True)
         .groupBy("agent")
-        .agg(*[F.min_by("family", F.when(F.col("kind") == k, F.col("priority"))).alias(f"_{k}") for k in KINDS])
-    )
-    return (
-        join_hot_keys(rows, winners, ["agent"], "left")
-        .withColumns(_classes({kind: F.coalesce(f"_{kind}", F.lit(OTHER)) for kind in KINDS}))
-        .drop(*[f"_{kind}" for kind in KINDS])
+        .agg(*[value.alias(name) for name, value in classes.items()])
     )
+    return join_hot_keys(rows, classed, ["agent"], "left").select(*rows.columns, *CLASSES)
 
 
 def rule_matches(agents: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """Repeat each row of ``agents`` with the ``kind``, ``priority`` and ``family`` of every rule it matches."""
-    head = rules.limit(rules_per_pass + 1).collect()
-    if len(head) <= rules_per_pass:
-        return _matches_of(agents, head)
-    spark = agents.sparkSession
-    agents, folder = materialize(agents), scratch_folder(spark, "matches")
-    for some_rules in batched(rules.toLocalIterator(), rules_per_pass):
-        _matches_of(agents, some_rules).write.mode("append").parquet(folder)
-    return spark.read.parquet(folder)
-
-
-def _matches_of(agents: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    tried = ", ".join(
-        f"if({matches_sql('agent', rule.pattern)}, ({sql_text(rule.kind)}, {rule.priority}, {sql_text(rule.family)}), NULL)"
-        for rule in rules
-    )
-    found = F.expr(f"array({tried})").cast("array<struct<kind: string, priority: int, family: string>>")
-    return agents.select("*", F.inline(F.array_compact(found)))
+    few_rules = _collect_if_few(rules, rules_per_pass)
+    if few_rules is not None:
+        return _matches_of(agents, few_rules)
+    agents = materialize(agents)
+    passes = [materialize(_matches_of(agents, part)) for part in batched(rules.toLocalIterator(), rules_per_pass)]
+    return reduce(DataFrame.union, passes)
 
 
 def rule_coverage(agents: DataFrame, rules: DataFrame) -> DataFrame:
@@ -104,3 +80,22 @@ def rule_coverage(agents: DataFrame, rules: DataFrame) -> DataFrame:
         .select("kind", "priority", "family", "agents_matched", "agents_won", "lines_matched", "lines_won")
         .fillna(0)
     )
+
+
+def _collect_if_few(rules: DataFrame, limit: int) -> list[Row] | None:
+    head = rules.limit(limit + 1).collect()
+    return head if len(head) <= limit else None
+
+
+def _classes(families: Mapping[str, Column]) -> dict[str, Column]:
+    return dict(zip(CLASSES, (families["browser"], families["os"], families["mobile"] == "mobile")))
+
+
+def _winning_family(rules: Sequence[Row], kind: str) -> Column:
+    ranked = sorted((rule for rule in rules if rule.kind == kind), key=lambda rule: rule.priority)
+    return first_match("agent", [rule.pattern for rule in ranked], [rule.family for rule in ranked], OTHER)
+
+
+def _matches_of(agents: DataFrame, rules: Sequence[Row]) -> DataFrame:
+    labels = pa.array([(rule.kind, rule.priority, rule.family) for rule in rules], RULE_LABEL)
+    return agents.select("*", F.inline(all_matches("agent", [rule.pattern for rule in rules], labels)))

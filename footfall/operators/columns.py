@@ -1,11 +1,9 @@
 """Computing costly expressions once per row.
 
 Spark inlines a column into every filter and expression that mentions it, which would repeat a split or a
-JSON parse many times over.
+chain of patterns many times over.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +11,3 @@ from pyspark.sql import functions as F
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column behind a one-row generator, below which Spark pushes no filter on that column."""
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once.
-
-    The body also stays out of the stage's generated method, which the JVM refuses to compile above 8 kB.
-    """
-    return F.transform(F.array(value), body)[0]

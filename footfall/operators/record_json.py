@@ -4,22 +4,25 @@ That text also stands in for numbers and booleans, so members have mixed types.
 values are null; variants bridge the two forms.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.labels import NOT_AVAILABLE, or_not_available
-from footfall.operators.columns import let, with_computed_once
 
-REQUIRED_MEMBERS = {"user_id": "string", "url": "string", "timestamp": "double"}
 NESTED_MEMBERS = {
     "location": {"latitude": "double", "longitude": "double", "city": "string", "country": "string"},
     "user_agent": {"mobile": "boolean", "string": "string", "os_family": "string", "browser_family": "string"},
 }
 ALL_NESTED = tuple(f"{member}.{field}" for member, fields in NESTED_MEMBERS.items() for field in fields)
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
-NON_STRING_VALUE = r"^(?:[\[{]|(?:true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)\z)"
+AGENT_TEXT = "user_agent.string"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# The spelling of any JSON value other than a string or null.
+BARE_VALUE = r"^(?:[\[{]|(?:true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)\z)"
+# A member name that no line holds.
+SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def encode_record(epoch: Column) -> Column:
@@ -31,19 +34,20 @@ def encode_record(epoch: Column) -> Column:
         return F.coalesce(value.cast("variant"), F.lit(NOT_AVAILABLE).cast("variant"))
 
     nested = [
-        F.struct(*[filled(F.col(f"{member}.{field}"), kind).alias(field) for field, kind in fields.items()]).alias(member)
+        F.struct(*[filled(F.col(member)[field], kind).alias(field) for field, kind in fields.items()]).alias(member)
         for member, fields in NESTED_MEMBERS.items()
     ]
     return F.to_json(F.struct("url", "user_id", epoch.cast("decimal(18, 1)").alias("timestamp"), *nested))
 
 
-def json_number(value: Column) -> Column:
+def json_number(variant: Column) -> Column:
     """A variant as a double; null unless JSON gave a number."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    return F.nullif(F.to_json(variant), F.lit(f'"{NOT_AVAILABLE}"')).try_cast("double")
 
 
-def json_boolean(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def json_boolean(variant: Column) -> Column:
+    """A variant as a boolean; null unless JSON gave ``true`` or ``false``."""
+    return F.try_element_at(F.expr("map('true', true, 'false', false)"), F.to_json(variant))
 
 
 def decode_lines(lines: DataFrame, nested: Sequence[str] = ALL_NESTED, keep_apostrophes: bool = False) -> DataFrame:
@@ -53,14 +57,23 @@ def decode_lines(lines: DataFrame, nested: Sequence[str] = ALL_NESTED, keep_apos
     and ``user_id``; other lines give nulls only. Some collectors wrap their lines in apostrophes, so all
     apostrophes are deleted first unless ``keep_apostrophes`` is set.
     """
-    line = F.col("line")
-    is_tidy, tidied = line.endswith("}"), line
-    if not keep_apostrophes:
-        is_tidy, tidied = is_tidy & ~line.contains("'"), F.replace(line, F.lit("'"), F.lit(""))
-    text = F.when(is_tidy, line).otherwise(F.rtrim(tidied, F.lit(" \t")))
-    record = let(text, lambda tidy: _record(tidy, _by_member(nested)))
-    decoded = with_computed_once(lines, "_record", record)
-    return decoded.select(*lines.columns, F.col("_record").isNotNull().alias("is_record"), "_record.*")
+    wanted: dict[str, list[str]] = {}
+    for member, field in (path.split(".") for path in nested):
+        wanted.setdefault(member, []).append(field)
+    text = F.col("line") if keep_apostrophes else _without_apostrophes(F.col("line"))
+    record = F.when(_is_record(F.col("_parsed"), text), F.col("_parsed.found"))
+    return (
+        lines.withColumn("_parsed", _parse(text, wanted))
+        .select(*lines.columns, F.inline_outer(record))
+        .select(
+            *lines.columns,
+            F.col("timestamp").isNotNull().alias("is_record"),
+            "user_id",
+            "url",
+            F.col("timestamp").alias("event_epoch"),
+            *[_typed_member(member, fields, text) for member, fields in wanted.items()],
+        )
+    )
 
 
 def decode_records(lines: DataFrame, nested: Sequence[str] = ALL_NESTED, keep_apostrophes: bool = False) -> DataFrame:
@@ -70,57 +83,48 @@ def decode_records(lines: DataFrame, nested: Sequence[str] = ALL_NESTED, keep_ap
 
 def flat_members() -> list[Column]:
     """The fields of ``location`` and ``user_agent`` as plain columns, with the agent text named ``agent``."""
-    return [F.col(path).alias("agent") if path == "user_agent.string" else F.col(path) for path in ALL_NESTED]
+    return [F.col(path).alias("agent") if path == AGENT_TEXT else F.col(path) for path in ALL_NESTED]
 
 
-def _by_member(paths: Sequence[str]) -> dict[str, dict[str, str]]:
-    members: dict[str, dict[str, str]] = {}
-    for member, field in (path.split(".") for path in paths):
-        members.setdefault(member, {})[field] = NESTED_MEMBERS[member][field]
-    return members
+def _without_apostrophes(text: Column) -> Column:
+    return F.when(text.contains("'"), F.replace(text, F.lit("'"), F.lit(""))).otherwise(text)
 
 
-def _parse(text: Column, nested: dict[str, dict[str, str]]) -> Column:
-    """Parse an object with the member ``end_of_line`` slipped in before its last character.
+def _parse(text: Column, nested: Mapping[str, Sequence[str]]) -> Column:
+    """Parse the text as the content of a list that is followed by the seal.
 
-    ``from_json`` stops after the first object, so it meets that member only if no other text follows.
+    ``from_json`` ignores whatever follows the first value, so by itself it would accept two lines run together.
     """
-    members = [f"{name} {kind}" for name, kind in REQUIRED_MEMBERS.items()]
-    for member, kinds in nested.items():
-        fields = [f"{name}: {kind if kind == 'string' else 'variant'}" for name, kind in kinds.items()]
-        members.append(f"{member} struct<{', '.join(fields)}>")
-    opened = text.cast("binary").substr(F.lit(1), F.octet_length(text) - 1).cast("string")
-    sealed = F.concat(opened, F.lit(',"end_of_line":true}'))
-    return F.from_json(sealed, ", ".join([*members, "end_of_line boolean", "faulty string"]), STRICT_JSON)
-
-
-def _record(text: Column, nested: dict[str, dict[str, str]]) -> Column:
-    """The typed record, or null. One quick parse settles nearly every line; a second settles the doubtful ones."""
-    exact = F.try_parse_json(text)
-
-    def string(value: Column, path: str) -> Column:
-        # Asked for a string, from_json gives the spelling of any value, so 42 and "42" come out alike.
-        was_quoted = F.schema_of_variant(F.try_variant_get(exact, f"$.{path}", "variant")) == "STRING"
-        return F.when(~value.rlike(NON_STRING_VALUE) | was_quoted, value)
-
-    def field(parent: Column, member: str, name: str) -> Column:
-        value, kind = parent[name], NESTED_MEMBERS[member][name]
+    members = ["timestamp: double", "user_id: string", "url: string"]
+    for member, fields in nested.items():
+        kinds = [f"{name}: {'string' if NESTED_MEMBERS[member][name] == 'string' else 'variant'}" for name in fields]
+        members.append(f"{member}: struct<{', '.join(kinds)}>")
+    sealed = F.concat(F.lit('{"found":['), text, F.lit(f'],"{SEAL}":true}}'))
+    return F.from_json(sealed, f"found array<struct<{', '.join(members)}>>, {SEAL} boolean, fault string", STRICT_JSON)
+
+
+def _is_record(parsed: Column, text: Column) -> Column:
+    # A fault is broken syntax or merely a member of an unexpected type; a second parse tells which.
+    is_json = parsed["fault"].isNull() | F.try_parse_json(parsed["fault"]).isNotNull()
+    first = F.get(parsed["found"], 0)
+    has_strings = _was_string(first["user_id"], text, "user_id") & _was_string(first["url"], text, "url")
+    is_alone = parsed[SEAL].isNotNull() & (F.size(parsed["found"]) == 1)
+    return is_alone & first["timestamp"].isNotNull() & is_json & has_strings
+
+
+def _was_string(value: Column, text: Column, path: str) -> Column:
+    """Asked for a string, ``from_json`` gives ``42`` and ``"42"`` alike. Only such doubts cost a second parse."""
+    exact = F.try_variant_get(F.try_parse_json(text), f"$.{path}", "variant")
+    return F.when(value.rlike(BARE_VALUE), F.schema_of_variant(exact) == "STRING").otherwise(value.isNotNull())
+
+
+def _typed_member(member: str, fields: Sequence[str], text: Column) -> Column:
+    def typed(field: str) -> Column:
+        path, kind = f"{member}.{field}", NESTED_MEMBERS[member][field]
+        value = F.col(path)
         if kind != "string":
             return json_number(value) if kind == "double" else json_boolean(value)
-        typed = string(value, f"{member}.{name}")
-        return typed if name == "string" else F.when(value != NOT_AVAILABLE, typed)
-
-    def typed_record(parsed: Column) -> Column:
-        user_id, url, epoch = string(parsed["user_id"], "user_id"), string(parsed["url"], "url"), parsed["timestamp"]
-        # A fault is either broken syntax or merely a nested member that is no object.
-        complete = text.endswith("}") & parsed["end_of_line"] & (parsed["faulty"].isNull() | exact.isNotNull())
-        members = [
-            F.struct(*[field(parsed[member], member, name).alias(name) for name in names]).alias(member)
-            for member, names in nested.items()
-        ]
-        return F.when(
-            complete & user_id.isNotNull() & url.isNotNull() & epoch.isNotNull(),
-            F.struct(user_id.alias("user_id"), url.alias("url"), epoch.alias("event_epoch"), *members),
-        )
+        is_known = F.lit(path == AGENT_TEXT) | (value != NOT_AVAILABLE)
+        return F.when(is_known & _was_string(value, text, path), value)
 
-    return let(_parse(text, nested), typed_record)
+    return F.struct(*[typed(field).alias(field) for field in fields]).alias(member)

@@ -19,10 +19,10 @@ from footfall.operators.reports import (
     report_catalog,
     report_facets,
 )
-from footfall.plans.reports import selected_by_name, with_name_epoch
+from footfall.plans.reports import NAME_SLACK_SECONDS, selected_by_name, with_name_epoch
 from footfall.storage.scratch import checkpoint, materialize
 
-RANGES_PER_BUNDLE = 24
+RANGES_PER_BUNDLE = 12
 
 
 def _bound(text: str, default: Column) -> Column:
@@ -67,19 +67,24 @@ def _counts_per_range(lines: DataFrame, ranges: DataFrame, width: int) -> DataFr
     )
     earliest, latest = bundles.agg(F.min(F.array_min("starts")), F.max(F.array_max("ends"))).first()
     wanted = with_name_epoch(lines).where(selected_by_name(F.lit(earliest), F.lit(latest)))
-    values = stack_facets(decode_records(wanted, list(SHARE_FIELDS.values())), report_facets())
-
-    def in_range(slot: int) -> Column:
-        start, end = F.get("starts", slot), F.get("ends", slot)
-        return selected_by_name(start, end) & F.col("event_epoch").between(start, end)
-
-    counters = (
-        join_hot_keys(values, bundles, ["facet"])
+    # A range takes a record if it holds its time and selects its file, which comes down to two comparisons.
+    records = decode_records(wanted, list(SHARE_FIELDS.values())).withColumns(
+        {
+            "latest_start": F.least(F.floor("event_epoch"), F.col("name_epoch") + NAME_SLACK_SECONDS),
+            "earliest_end": F.greatest(F.ceil("event_epoch"), F.col("name_epoch") - NAME_SLACK_SECONDS),
+        }
+    )
+    counters = ", ".join(
+        f"sum(if(get(starts, {slot}) <= latest_start AND get(ends, {slot}) >= earliest_end, 1, 0))"
+        for slot in range(width)
+    )
+    counts = (
+        join_hot_keys(stack_facets(records, report_facets()), bundles, ["facet"])
         .groupBy("facet", "bundle", "value")
-        .agg(F.array(*[F.count_if(in_range(slot)) for slot in range(width)]).alias("counters"))
+        .agg(F.expr(f"array({counters})").alias("counters"))
         .select("facet", "bundle", "value", F.posexplode("counters").alias("slot", "n"))
         .where(F.col("n") > 0)
     )
-    return join_hot_keys(counters, bundles, ["facet", "bundle"]).select(
+    return join_hot_keys(counts, bundles, ["facet", "bundle"]).select(
         F.get("starts", "slot").alias("start"), F.get("ends", "slot").alias("end"), "facet", "value", "n"
     )

@@ -22,11 +22,25 @@ SCHEMAS = {
     "agent_rules": "kind string, priority int, pattern string, family string",
     "report_requests": "request_id bigint, route string, start_date string, end_date string",
 }
+LINE_TABLES = ("log_lines", "record_lines")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table, ready to work on.
+
+    Parsing a line costs far more than moving it, so a table of lines that would leave half the cores idle is
+    dealt out over all of them first. A large table is never shuffled.
+    """
+    rows = scan_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    if name in LINE_TABLES and 2 * rows.rdd.getNumPartitions() <= cores:
+        return rows.repartition(cores, *rows.columns[:2])
+    return rows
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]

@@ -29,6 +29,33 @@ def landing_domain_bounce(views: DataFrame) -> DataFrame:
     )
 
 
+def concurrent_sessions(views: DataFrame) -> DataFrame:
+    """Per hour with a session: the sessions that reach into it, the most open at once, and when that first was.
+
+    Sessions are cut at full hours and counted by the seconds in which they open and close, so the running sum of an
+    hour has 3,601 rows at most.
+    """
+    hours = F.sequence(period_number(F.col("start_epoch"), HOUR), period_number(F.col("end_epoch"), HOUR))
+    opens = F.greatest("start_epoch", "hour_epoch")
+    closes = F.least(F.col("end_epoch") + 1, F.col("hour_epoch") + HOUR)
+    peak = F.max(F.struct("n_open", (-F.col("epoch")).alias("earliness")))
+    return (
+        sessions(views)
+        .withColumn("hour", F.explode(hours))
+        .withColumn("hour_epoch", F.col("hour") * HOUR)
+        .select("hour_epoch", F.stack(F.lit(2), opens, F.lit(1), closes, F.lit(-1)).alias("epoch", "change"))
+        .groupBy("hour_epoch", "epoch")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_opened"))
+        .withColumn("n_open", F.sum("change").over(Window.partitionBy("hour_epoch").orderBy("epoch")))
+        .groupBy("hour_epoch")
+        .agg(
+            F.sum("n_opened").alias("n_sessions"),
+            peak["n_open"].alias("peak_sessions"),
+            (-peak["earliness"]).alias("peak_epoch"),
+        )
+    )
+
+
 def _with_share_of_moves(transitions: DataFrame) -> DataFrame:
     transitions = materialize(transitions)
     leaving = transitions.groupBy("from_domain").agg(F.sum("n_moves").alias("n_leaving"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.analytics import domains, journeys, networks, quality, traffic, users
+from footfall.analytics import collectors, domains, journeys, networks, quality, traffic, users
 from footfall.operators.sequences import sessions
 from footfall.operators.validation import valid_lines
 from footfall.sources.tables import read_table, read_tables
@@ -88,6 +88,11 @@ def landing_domain_bounce(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.landing_domain_bounce(read_table(spark, folder, "page_views"))
 
 
+def concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The most sessions open at once in every hour, to size servers by."""
+    return journeys.concurrent_sessions(read_table(spark, folder, "page_views"))
+
+
 def domain_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How users move from one domain to the next."""
     return journeys.domain_transitions(read_table(spark, folder, "page_views"))
@@ -123,6 +128,16 @@ def store_ledger_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconcile_store(*read_tables(spark, folder, "page_views", "ingest_ledger"))
 
 
+def collector_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads that each collector skipped."""
+    return collectors.upload_gaps(*read_tables(spark, folder, "bucket_objects", "ingest_ledger"))
+
+
+def collector_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The failed files, bad lines and wrong clocks of each collector."""
+    return collectors.health(*read_tables(spark, folder, "bucket_objects", "log_lines"))
+
+
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bad raw lines per day folder, by the first rule that they break."""
     return quality.reject_counts(read_table(spark, folder, "log_lines"))

@@ -1,6 +1,6 @@
 """The analyses stated in plain DuckDB SQL, with no care for scale, which the tests compare them with."""
 
-from footfall.operators.sql import JUDGED_LINES, LOCATED_LINES
+from footfall.operators.sql import JUDGED_FILES, JUDGED_LINES, LISTED_FILES, LOCATED_LINES
 
 VIEWS = """
 v AS (
@@ -147,6 +147,12 @@ SELECT string_split(entry_url, '/')[-2] AS domain, count(*) AS n_sessions, count
        n_bounces * 100 / n_sessions AS bounce_pct, avg(end_epoch - start_epoch) AS mean_seconds
 FROM sessions WHERE contains(entry_url, '/') GROUP BY domain"""
 
+CONCURRENT_SESSIONS = f"""WITH {VIEWS}, {SESSIONS},
+seconds AS (SELECT user_id, session_no, unnest(range(start_epoch, end_epoch + 1)) AS t FROM sessions)
+SELECT floor(t / 3600)::BIGINT * 3600 AS hour_epoch, count(DISTINCT (user_id, session_no)) AS n_sessions,
+       max(n_open) AS peak_sessions, first(t ORDER BY n_open DESC, t) AS peak_epoch
+FROM (SELECT *, count(*) OVER (PARTITION BY t) AS n_open FROM seconds) GROUP BY hour_epoch"""
+
 DOMAIN_TRANSITIONS = f"""WITH {VIEWS}, {MOVES}
 SELECT from_domain, to_domain, count(*) AS n_moves, count(DISTINCT user_id) AS n_users,
        count(*) * 100 / sum(count(*)) OVER (PARTITION BY from_domain) AS share_pct
@@ -193,6 +199,29 @@ END AS finding
 FROM (SELECT path, arg_max(status, run_id) AS ledger_status FROM ingest_ledger GROUP BY path)
 FULL JOIN (SELECT source_path AS path, count(*) AS n FROM page_views GROUP BY source_path) USING (path)"""
 
+COLLECTOR_GAPS = r"""
+WITH uploads AS (
+    SELECT DISTINCT regexp_extract(path, '([^/]+)-[0-9]{1,18}\.gz$', 1) AS collector,
+           try_cast(regexp_extract(path, '-([0-9]{1,18})\.gz$', 1) AS BIGINT) AS e
+    FROM (SELECT path FROM bucket_objects UNION SELECT path FROM ingest_ledger) WHERE starts_with(path, 'data/')
+), steps AS (
+    SELECT a.collector, a.e AS last_before, min(b.e) AS first_after, min(b.e) - a.e AS step
+    FROM uploads a JOIN uploads b ON a.collector = b.collector AND a.e < b.e WHERE a.collector <> '' GROUP BY 1, 2
+), cadences AS (
+    SELECT collector, first(step ORDER BY n DESC, step) AS cadence
+    FROM (SELECT collector, step, count(*) AS n FROM steps GROUP BY 1, 2) GROUP BY collector
+)
+SELECT collector, last_before, first_after, cadence, step // cadence - 1 AS n_missing
+FROM steps JOIN cadences USING (collector) WHERE n_missing > 0"""
+
+COLLECTOR_HEALTH = rf"""WITH {JUDGED_LINES}, {LISTED_FILES}, {JUDGED_FILES}
+SELECT regexp_extract(base_name, '^(.+)-[0-9]{{1,18}}\.gz$', 1) AS collector, count(DISTINCT path) AS n_files,
+       count(DISTINCT path) FILTER (NOT is_good) AS n_failing, count(state) AS n_lines,
+       count(reason) * 100 / nullif(count(state), 0) AS bad_pct,
+       count(*) FILTER (event_epoch > modified_epoch) AS n_ahead,
+       count(*) FILTER (event_epoch < modified_epoch - 172800) AS n_stale
+FROM files LEFT JOIN judged USING (path) GROUP BY collector HAVING collector <> ''"""
+
 REJECT_COUNTS = f"""WITH {JUDGED_LINES}
 SELECT folder, reason, count(*) AS n_lines, count(DISTINCT path) AS n_files,
        count(*) * 100 / sum(count(*)) OVER (PARTITION BY folder) AS share_pct

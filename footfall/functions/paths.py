@@ -16,6 +16,10 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def without_gz(name: Column) -> Column:
+    return F.regexp_replace(name, r"\.gz\z", "")
+
+
 def day_folder(path: Column) -> Column:
     """The up to three pieces before the base name, usually ``YYYY/MM/DD``."""
     tail = F.substring_index(path, "/", -4)
@@ -36,5 +40,5 @@ def output_key(path: Column) -> Column:
     """
     name = base_name(path)
     usual = path.rlike(rf"^{LOG_PREFIX}(?:[^/]+/){{3}}[^/]+\.gz\z")
-    tagged = F.concat(F.sha2(path, 256).substr(1, 16), F.lit("."), F.regexp_replace(name, r"\.gz\z", ""), F.lit(".gz"))
+    tagged = F.concat(F.sha2(path, 256).substr(1, 16), F.lit("."), without_gz(name), F.lit(".gz"))
     return F.concat_ws("/", day_folder(path), F.when(usual, name).otherwise(tagged))

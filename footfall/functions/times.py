@@ -9,6 +9,10 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
+# The last second of the year 9999.
+LAST_EPOCH = 253_402_300_799
+# How long after the event a page view may be delivered and still count as timely.
+ALLOWED_DELAY = 2 * DAY
 
 
 def midnight(day: date) -> int:

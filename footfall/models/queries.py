@@ -46,6 +46,12 @@ def robot_scores(spark: SparkSession, folder: str) -> DataFrame:
     return robots.robot_scores(read_table(spark, folder, "page_views"))
 
 
+def cleaned_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """How far robots, the opt-out id and repeated deliveries move each of the seven reports."""
+    views = read_table(spark, folder, "page_views")
+    return robots.cleaned_reports(views, robots.robot_scores(views))
+
+
 def agent_template_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """A proposed rule for each family of agent texts that no rule matches."""
     agents = agent_counts(valid_lines(read_table(spark, folder, "log_lines")))

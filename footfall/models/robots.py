@@ -8,6 +8,7 @@ from footfall.functions.urls import url_domain
 from footfall.operators import facets
 from footfall.operators.agents import OTHER
 from footfall.operators.joins import join_hot_keys
+from footfall.operators.reports import all_reports
 from footfall.operators.sequences import SESSION_GAP, consecutive_steps
 from footfall.storage.scratch import materialize
 
@@ -50,6 +51,21 @@ def without_robots(views: DataFrame, scores: DataFrame) -> DataFrame:
     return join_hot_keys(views, scores.where("is_robot").select("user_id"), ["user_id"], "left_anti")
 
 
+def cleaned_reports(views: DataFrame, scores: DataFrame) -> DataFrame:
+    """All seven reports as stored (``answer``) and as people alone would give them (``clean_answer``).
+
+    The clean answer leaves out robots, the opt-out id, and views that were delivered more than once.
+    """
+    people = without_robots(views.where(F.col("user_id") != OPT_OUT_ID), scores)
+    agent = F.struct("user_agent.browser_family", "user_agent.os_family", "user_agent.mobile")
+    distinct_views = people.groupBy("user_id", "url", "event_time").agg(F.min(agent).alias("user_agent"))
+    stored, clean = (
+        all_reports(rows.withColumn("event_epoch", event_epoch())).select("report", "label", "answer")
+        for rows in (views, distinct_views)
+    )
+    return stored.join(clean.withColumnRenamed("answer", "clean_answer"), ["report", "label"], "left")
+
+
 def _excess(signal: Column, quartiles: list[float] | None) -> Column:
     lower, median, upper = quartiles or (0.0, 0.0, 0.0)
     # In a normal distribution, the quartiles lie 1.349 standard deviations apart.

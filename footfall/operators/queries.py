@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import agents, geo, record_json, selection, validation
+from footfall.operators import agents, geo, record_json, repair, selection, validation
 from footfall.operators.enrichment import enrich
 from footfall.sources.tables import read_table, read_tables
 
@@ -15,7 +15,7 @@ def _valid_lines(spark: SparkSession, folder: str) -> DataFrame:
 def list_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """The log files that the next ingest would take."""
     listing, ledger = read_tables(spark, folder, "bucket_objects", "ingest_ledger")
-    files = selection.flag_paths(selection.new_files(listing, ledger), ledger, "seen_before")
+    files = selection.flag_paths(selection.new_files(listing, selection.mark_of(ledger)), ledger, "seen_before")
     return files.select("path", F.unix_seconds("modified_at").alias("modified_epoch"), "size_bytes", "seen_before")
 
 
@@ -43,6 +43,12 @@ def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("path", "line_no", "state", "event_epoch")
 
 
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bad line with the rule that it breaks and, where nothing has to be guessed, its mended form."""
+    judged = validation.judge_lines(read_table(spark, folder, "log_lines"))
+    return repair.mend_lines(judged.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line"))
+
+
 def client_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Every hop of the proxy chain of every valid line."""
     hops = geo.unfold_addresses(_valid_lines(spark, folder))

@@ -33,9 +33,19 @@ def log_files(listing: DataFrame) -> DataFrame:
     return listing.where(is_log_file(F.col("path")))
 
 
-def new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The log files uploaded strictly after the ledger's mark."""
-    return log_files(listing).where(modified_epoch() > ledger.agg(stored_mark()).scalar())
+def mark_of(ledger: DataFrame) -> Column:
+    """The mark of a ledger, as a value for use in any query."""
+    return ledger.agg(stored_mark()).scalar()
+
+
+def new_files(listing: DataFrame, mark: Column | float) -> DataFrame:
+    """The log files uploaded strictly after the mark."""
+    return log_files(listing).where(modified_epoch() > mark)
+
+
+def attempts(ledger: DataFrame) -> DataFrame:
+    """One row per run and path, however often the ledger repeats it."""
+    return ledger.select("run_id", "path", "status", "final_date").distinct()
 
 
 def latest_entries(ledger: DataFrame) -> DataFrame:

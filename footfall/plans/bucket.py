@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.paths import PUBLISH_PREFIX, base_name, day_folder
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.record_json import flat_members
-from footfall.operators.selection import FAILED, PROCESSED, flag_paths, log_files, new_files
+from footfall.operators.selection import FAILED, PROCESSED, flag_paths, log_files, mark_of, new_files
 from footfall.operators.validation import good_files
 
 # The nested fields of published records that the result summaries need.
@@ -26,7 +26,7 @@ def line_sizes(lines: DataFrame) -> DataFrame:
 
 def upload_manifest(listing: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """The new files that are good, with the key that each is uploaded to. An earlier failure is only flagged."""
-    files = good_files(new_files(listing, ledger), lines)
+    files = good_files(new_files(listing, mark_of(ledger)), lines)
     path = F.col("path")
     return flag_paths(files, ledger.where(F.col("status") == FAILED), "failed_before").select(
         "path",

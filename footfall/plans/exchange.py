@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import day_folders, event_day, event_epoch, utc_date
+from footfall.functions.times import LAST_EPOCH, day_folders, event_day, event_epoch, utc_date
 from footfall.operators.record_json import NESTED_MEMBERS, decode_lines, encode_record, json_number
 from footfall.plans.reports import check_range
 from footfall.sources.tables import LOCATION, USER_AGENT
@@ -11,7 +11,6 @@ from footfall.sources.text_files import read_tree
 from footfall.storage.commits import Commits
 
 DAY_FOLDERS = ("year", "month", "day")
-LAST_DATED_EPOCH = 253_402_300_799
 COMPACT_SCHEMA = (
     f"file_name string, user_id string, url string, event_epoch double, location {LOCATION}, "
     f"user_agent {USER_AGENT}, year int, month int, day int"
@@ -63,7 +62,7 @@ class CompactRecords:
 
         A record whose time has no day from 1970 to 9999 is quarantined too. One pass writes both outputs.
         """
-        dated = F.col("event_epoch").between(0, LAST_DATED_EPOCH)
+        dated = F.col("event_epoch").between(0, LAST_EPOCH)
         day = utc_date(F.when(dated, F.col("event_epoch")))
         rows = decode_lines(lines).select(
             F.when(dated, "records").otherwise("quarantine").alias("kind"),
@@ -85,7 +84,7 @@ class CompactRecords:
     def read_range(self, start: int, end: int) -> DataFrame:
         """The records from ``start`` to ``end``, both included. Only the days of that range are opened."""
         check_range(start, end)
-        first_day, last_day = (utc_date(F.lit(min(max(bound, 0), LAST_DATED_EPOCH))) for bound in (start, end))
+        first_day, last_day = (utc_date(F.lit(min(max(bound, 0), LAST_EPOCH))) for bound in (start, end))
         return self.read().where(F.col("event_day").between(first_day, last_day) & F.col("event_epoch").between(start, end))
 
     def read_quarantine(self) -> DataFrame:

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.geo import merge_blocks
-from footfall.operators.selection import new_files
+from footfall.operators.reports import all_reports
+from footfall.operators.selection import mark_of, new_files
 from footfall.plans import bucket, exchange, ledger, reports, store
 from footfall.plans.requests import answer_requests
 from footfall.sources.tables import read_table, read_tables
 from footfall.storage.commits import save_table
 from footfall.storage.scratch import scratch_folder
 
+# The range, in epoch seconds, that the range queries show unless they are given another.
+START, END = 1_499_320_800, 1_499_644_799
+
 
 def files_to_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Write the upload manifest of the next run."""
@@ -29,6 +33,11 @@ def ledger_document(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.document_entries(ledger.read_document(spark, location))
 
 
+def ingest_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each earlier ingest run took on, and how it went."""
+    return ledger.run_history(read_table(spark, folder, "ingest_ledger"))
+
+
 def reports_open_range(spark: SparkSession, folder: str) -> DataFrame:
     """All seven reports over every record."""
     return reports.open_range_reports(read_table(spark, folder, "record_lines"))
@@ -40,11 +49,23 @@ def report_request_answers(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(answers, scratch_folder(spark, "answers"))
 
 
-def prune_by_name(spark: SparkSession, folder: str, start: int = 1_499_320_800, end: int = 1_499_644_799) -> DataFrame:
+def prune_by_name(spark: SparkSession, folder: str, start: int = START, end: int = END) -> DataFrame:
     """Which files a range selects by name, and the records lost that way."""
     return reports.skipping_losses(read_table(spark, folder, "record_lines"), start, end)
 
 
+def store_range_reports(spark: SparkSession, folder: str, start: int = START, end: int = END) -> DataFrame:
+    """All seven reports for a range, straight from the typed store."""
+    return reports.reports_on_views(read_table(spark, folder, "page_views"), start, end)
+
+
+def compacted_range_reports(spark: SparkSession, folder: str, start: int = START, end: int = END) -> DataFrame:
+    """Compact the record lines by day, and answer all seven reports from the days of a range, late records included."""
+    table = exchange.CompactRecords(spark, scratch_folder(spark, "compact"))
+    table.rebuild(read_table(spark, folder, "record_lines"))
+    return all_reports(table.read_range(start, end))
+
+
 def record_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the page views as gzip JSON lines and read them back."""
     target = scratch_folder(spark, "export")
@@ -67,7 +88,7 @@ def geo_block_merge(spark: SparkSession, folder: str) -> DataFrame:
 def store_replace_files(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new good files into a store of the page views, and sum up each source file."""
     records = store.RecordStore.create(read_table(spark, folder, "page_views"), scratch_folder(spark, "store"))
-    files = new_files(*read_tables(spark, folder, "bucket_objects", "ingest_ledger"))
+    files = new_files(read_table(spark, folder, "bucket_objects"), mark_of(read_table(spark, folder, "ingest_ledger")))
     uploads = store.records_of_good_files(files, *read_tables(spark, folder, "log_lines", "geo_blocks", "agent_rules"))
     actions = records.replace_files(uploads)
     return store.source_summary(records.read(), actions)

@@ -8,7 +8,8 @@ an earlier epoch; :func:`skipping_losses` shows how many, and ``skip_by_name=Fal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.paths import name_epoch
+from footfall.functions.paths import name_epoch, without_gz
+from footfall.functions.times import LAST_EPOCH, event_epoch
 from footfall.operators.record_json import decode_lines, decode_records
 from footfall.operators.reports import DEFAULT_END, REPORTS, SHARE_FIELDS, all_reports, single_report
 from footfall.plans.ingest import Ingest
@@ -18,9 +19,13 @@ from footfall.storage.commits import save_table
 NAME_SLACK_SECONDS = 1
 
 
+class ReversedRange(ValueError):
+    """A report was asked for a range that starts after its end."""
+
+
 def check_range(start: int, end: int) -> None:
     if start > end:
-        raise ValueError(f"start_date {start} lies after end_date {end}")
+        raise ReversedRange(f"start_date {start} lies after end_date {end}")
 
 
 def selected_by_name(start: Column | int, end: Column | int) -> Column:
@@ -54,9 +59,23 @@ def run_report(
     start: int | None = None,
     end: int | None = None,
     skip_by_name: bool = True,
+    published: bool = False,
 ) -> DataFrame:
-    """One report over the files under ``folder``. Files that are skipped by name are never opened."""
-    return report_on_lines(read_tree(spark, folder), name, start, end, skip_by_name)
+    """One report over the files under ``folder``. Files that are skipped by name are never opened.
+
+    Set ``published`` if the folder is the target of an ingest, where ``.gz`` follows the epoch in each name.
+    """
+    lines = read_tree(spark, folder)
+    if published:
+        lines = lines.withColumn("file_name", without_gz(F.col("file_name")))
+    return report_on_lines(lines, name, start, end, skip_by_name)
+
+
+def reports_on_views(views: DataFrame, start: int, end: int) -> DataFrame:
+    """All seven reports over the stored page views of a range. The bounds reach the scan, which skips by them."""
+    check_range(start, end)
+    first, last = (F.timestamp_seconds(F.lit(min(max(bound, -LAST_EPOCH), LAST_EPOCH))) for bound in (start, end))
+    return all_reports(views.where(F.col("event_time").between(first, last)).withColumn("event_epoch", event_epoch()))
 
 
 def open_range_reports(lines: DataFrame) -> DataFrame:

@@ -33,12 +33,21 @@ key_counts AS (
     LEFT JOIN scoped USING (scope) GROUP BY scope, label
 )"""
 
-REPORTS_OPEN_RANGE = f"""WITH {DECODED_RECORDS},
-scopes AS (SELECT 0 AS scope), scoped AS (SELECT 0 AS scope, * FROM records), {REPORT_ANSWERS}
-SELECT report, label, answer, (SELECT min(event_epoch) FROM records) AS start_date,
-       (SELECT max(event_epoch) FROM records) AS end_date
+ALL_REPORTS = f"""scopes AS (SELECT 0 AS scope), scoped AS (SELECT 0 AS scope, * FROM chosen), {REPORT_ANSWERS}
+SELECT report, label, answer, (SELECT min(event_epoch) FROM chosen) AS start_date,
+       (SELECT max(event_epoch) FROM chosen) AS end_date
 FROM answers"""
 
+REPORTS_OPEN_RANGE = f"WITH {DECODED_RECORDS}, chosen AS (SELECT * FROM records), {ALL_REPORTS}"
+
+COMPACTED_RANGE_REPORTS = f"""WITH {DECODED_RECORDS},
+chosen AS (SELECT * FROM records WHERE event_epoch BETWEEN 1499320800 AND 1499644799), {ALL_REPORTS}"""
+
+STORE_RANGE_REPORTS = f"""WITH chosen AS (
+    SELECT user_id, url, epoch(event_time) AS event_epoch, user_agent.* FROM page_views
+    WHERE epoch(event_time) BETWEEN 1499320800 AND 1499644799
+), {ALL_REPORTS}"""
+
 CHECKED_REQUESTS = """
 typed AS (
     SELECT request_id, route, replace(trim(route, '/'), '/', '_') AS report,
@@ -100,6 +109,16 @@ SELECT *, (SELECT max(final_date) FROM ingest_ledger) AS final_date FROM (
     SELECT DISTINCT 'not_processed_files', name, 1 FROM attempts WHERE status = 'failed'
 )"""
 
+INGEST_RUN_HISTORY = """
+WITH attempts AS (SELECT DISTINCT * FROM ingest_ledger)
+SELECT run_id, count(*) AS n_files, count(*) FILTER (status = 'failed') AS n_failed, count(earlier) AS n_tried_before,
+       count(*) FILTER (earlier = 'failed' AND status = 'processed') AS n_recovered,
+       count(*) FILTER (earlier = 'processed' AND status = 'failed') AS n_broken, max(final_date) AS final_date
+FROM (
+    SELECT *, (SELECT arg_max(status, run_id) FROM attempts e WHERE e.path = a.path AND e.run_id < a.run_id) AS earlier
+    FROM attempts a
+) GROUP BY run_id"""
+
 RECORD_FOLDER_COMPACTION = f"""WITH {DECODED_RECORDS}
 SELECT DATE '1970-01-01' + floor(event_epoch / 86400)::INT AS event_day, count(*) AS n_records,
        count(DISTINCT file_name) AS n_source_files, count(DISTINCT user_id) AS n_users, count(latitude) AS n_located

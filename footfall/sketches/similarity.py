@@ -13,6 +13,7 @@ HASHES_PER_BAND = 4
 LEAST_USERS_PER_BAND = 3
 USER_TAG_MASK = (1 << 16) - 1
 THETA_BITS = 10
+DOMAINS_PER_TILE = 256
 
 
 def similar_domains(views: DataFrame, least_users: int = 10, least_similarity: float = 0.4) -> DataFrame:
@@ -35,7 +36,7 @@ def similar_domains(views: DataFrame, least_users: int = 10, least_similarity: f
     return estimated.where(F.col("est_similarity") >= least_similarity)
 
 
-def candidate_pairs(members: DataFrame) -> DataFrame:
+def candidate_pairs(members: DataFrame, domains_per_tile: int = DOMAINS_PER_TILE) -> DataFrame:
     """The pairs of domains that agree in some band.
 
     The opt-out id and crawlers are in nearly every audience, and a band that they alone decide would put
@@ -53,5 +54,26 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
         .where(F.size(winners) >= LEAST_USERS_PER_BAND)
         .select(F.xxhash64("band", "minima").alias("bucket"), "domain")
     )
-    agreeing = join_hot_keys(buckets.toDF("bucket", "domain_a"), buckets.toDF("bucket", "domain_b"), ["bucket"])
-    return agreeing.where(F.col("domain_a") < F.col("domain_b")).select("domain_a", "domain_b").distinct()
+    return _bucket_mates(buckets, domains_per_tile)
+
+
+def _bucket_mates(buckets: DataFrame, domains_per_tile: int) -> DataFrame:
+    """The different pairs of domains that share a bucket.
+
+    A large bucket holds mirror sites, whose pairs all belong to the result. It is cut into parts, and each two
+    parts meet under a join key of their own, so that many tasks share it.
+    """
+    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    n_parts = F.ceil(F.col("count") / domains_per_tile)
+    placed = materialize(
+        join_hot_keys(buckets, shared, ["bucket"]).select(
+            "bucket",
+            "domain",
+            F.pmod(F.xxhash64("domain"), n_parts).alias("own_part"),
+            F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("other_part"),
+        )
+    )
+    side_a = placed.toDF("bucket", "domain_a", "part_a", "part_b")
+    side_b = placed.toDF("bucket", "domain_b", "part_b", "part_a").hint("merge")
+    mates = side_a.join(side_b, ["bucket", "part_a", "part_b"]).where(F.col("domain_a") < F.col("domain_b"))
+    return mates.select("domain_a", "domain_b").distinct()

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.paths import LOG_PREFIX
 from footfall.operators.joins import join_hot_keys
+from footfall.session import temporary_settings
 from footfall.sinks.text_files import in_blocks
 from footfall.storage import file_tasks, folders
+from footfall.storage.scratch import materialize
 
 
 def _decoded(uri_text: Column) -> Column:
@@ -29,12 +31,14 @@ def listing_columns(spark: SparkSession, root: str) -> list[Column]:
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The objects under ``<root>/data/``, without opening them.
+    """The objects under ``<root>/data/`` as they are now, without opening them.
 
     Like every Spark listing, it passes over files of zero bytes and names that start with ``.`` or ``_``.
     """
     files = spark.read.load(folders.literal(f"{root}/{LOG_PREFIX}"), format="binaryFile", recursiveFileLookup=True)
-    return files.select(*listing_columns(spark, root))
+    # Spark would size the tasks by the bytes of the files, although it reads none of them.
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        return materialize(files.select(*listing_columns(spark, root)))
 
 
 def _scan(spark: SparkSession, locations: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from footfall.streaming.jobs import StreamJob
 class LineQuality(StreamJob):
     """The raw log lines of each day folder by state, and the share of bad ones."""
 
+    table = "log_lines"
     output_mode = "complete"
     schema = "folder string, n_valid bigint, n_rejected bigint, n_poison bigint, bad_pct double"
 
@@ -36,6 +37,7 @@ class ReportCounts(StreamJob):
     them says how it moves the totals, and those moves are added to the previous answer.
     """
 
+    table = "record_lines"
     output_mode = "update"
     schema = "n_records bigint, n_users bigint, once_users bigint, n_domains bigint, once_domains bigint"
 

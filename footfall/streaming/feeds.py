@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY
+from footfall.functions.times import ALLOWED_DELAY
 from footfall.sources.tables import SCHEMAS
 
-ALLOWED_DELAY = 2 * DAY
-
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The files under ``folder`` as a stream with the schema of ``table``, oldest upload first."""

@@ -15,8 +15,12 @@ def start_query(writer: DataStreamWriter, progress: str, every: str | None) -> S
 
 
 class StreamJob(ABC):
-    """A stateful job that keeps its progress and its output under ``root``, and can be stopped at any time."""
+    """A stateful job that keeps its progress and its output under ``root``, and can be stopped at any time.
 
+    It takes a stream with the columns of ``table``, and writes rows with the columns of ``schema``.
+    """
+
+    table = "page_views"
     output_mode: str
     schema: str
 
@@ -43,10 +47,15 @@ class StreamJob(ABC):
         writer = self.aggregate(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._write_once)
         return [start_query(writer, self.progress, every)]
 
-    def drain(self, stream: DataFrame) -> None:
-        """Process everything that has arrived, and stop."""
-        for query in self.start(stream):
-            query.awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Process everything that has arrived and stop or, with an interval, go on until a failure ends the job."""
+        queries = self.start(stream, every)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"

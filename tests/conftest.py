@@ -2,8 +2,9 @@ import os
 
 import pytest
 
-from footfall.session import build_session
+from footfall.session import build_session, temporary_settings
 from tests.support.awkward import awkward_rows
+from tests.support.buckets import Bucket
 from tests.support.rows import write_tables
 
 
@@ -20,6 +21,18 @@ def spark():
     return session
 
 
+@pytest.fixture
+def no_coalescing(spark):
+    """Small shuffles keep all their partitions, as large ones do."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def bucket(spark, tmp_path):
+    return Bucket(spark, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

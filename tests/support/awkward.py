@@ -83,7 +83,7 @@ RECORDS = [
     record_line(timestamp=253_402_300_799),
     record_line(location="Not available", user_agent=[1], extra={"url": 1}),
     record_line(location=None, user_agent={}),
-    record_line(end_of_line="no", faulty="yes"),
+    record_line(found="no", fault="yes"),
     record_line(location={"latitude": "1.5", "longitude": True, "city": 7, "country": {"name": "x"}}),
     record_line(user_agent={"mobile": "true", "string": "Not available", "os_family": False, "browser_family": "12"}),
     record_line(user_agent={"mobile": 1, "os_family": "Not available", "browser_family": ["Fox"]}),
@@ -106,6 +106,8 @@ NOT_RECORDS = [
     WHOLE.replace("true", "tru"),
     WHOLE.replace("1.5", "01.5"),
     record_line(end_of_line=True) + " {}",
+    WHOLE + "," + WHOLE,
+    WHOLE + "]} x",
     record_line(user=123),
     record_line(user=None),
     record_line(url=True),

@@ -179,6 +179,18 @@ def test_every_user_gets_a_robot_score(spark, tables):
     assert all(0 <= row.robot_score < math.inf for row in scored.collect())
 
 
+def test_cleaned_reports_count_each_view_of_a_person_once(spark, tables):
+    flagged = {row.user_id for row in queries.robot_scores(spark, tables).where("is_robot").collect()}
+    views = load_views(tables)
+    clean = {v[:4] for v in views if v.user not in flagged | {robots.OPT_OUT_ID}}
+    users = [Counter(v[0] for v in rows) for rows in (views, clean)]
+    domains = [Counter(v[2] for v in rows if v[2] is not None) for rows in (views, clean)]
+    answers = {row.report: row[2:] for row in queries.cleaned_reports(spark, tables).where("label = 'count'").collect()}
+    for subject, counts in (("users", users), ("domains", domains)):
+        assert answers[f"{subject}_total"] == tuple(map(len, counts))
+        assert answers[f"{subject}_unique"] == tuple(list(found.values()).count(1) for found in counts)
+
+
 def test_proposed_rules_match_every_unmatched_agent(spark, tables):
     rules = run_sql("SELECT pattern, priority FROM agent_rules", tables)[1]
     agents = run_sql(f"WITH {JUDGED_LINES}, {LOGGED_AGENTS} SELECT * FROM agents", tables)[1]

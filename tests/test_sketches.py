@@ -136,3 +136,9 @@ def test_pairs_right_at_one_half_are_found(spark):
 def test_users_who_are_everywhere_make_no_candidates(spark):
     members = [(f"d{domain}", user) for domain in range(400) for user in (-1, -2, *range(8 * domain, 8 * domain + 8))]
     assert similarity.candidate_pairs(spark.createDataFrame(members, "domain string, user bigint")).isEmpty()
+
+
+def test_mirror_sites_are_all_paired_when_their_bucket_is_cut_up(spark):
+    members = spark.createDataFrame([(f"d{n:02}", user) for n in range(30) for user in range(50)], "domain string, user bigint")
+    pairs = similarity.candidate_pairs(members, domains_per_tile=4).collect()
+    assert sorted(pairs) == list(combinations([f"d{n:02}" for n in range(30)], 2))

@@ -59,7 +59,7 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, sample_tables, nam
 def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark):
     rows = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
     sizes = rows.groupBy("key").agg(F.count("*").alias("n"))
-    joined = join_hot_keys(rows, sizes, ["key"]).groupBy("key").agg(F.max(F.col("n") + F.col("id") * 0).alias("n"))
+    joined = join_hot_keys(rows, sizes, ["key"]).groupBy("key").agg(F.struct(F.max("n"), F.sum("id")))
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -67,7 +67,7 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with temporary_settings(spark, as_if_large):
-        assert dict(joined.collect())[0] == 20_000
+        assert dict(joined.collect())[0] == (20_000, sum(range(0, 60_000, 3)))
         assert "skew=true" in plan_text(joined)
 
 

@@ -3,7 +3,10 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
+from hashlib import sha256
 from inspect import getmembers, isfunction
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +14,25 @@ from pyspark.sql import functions as F
 from footfall.analytics import queries as analytics_queries
 from footfall.models import queries as model_queries
 from footfall.operators import queries as operator_queries
+from footfall.operators.agents import AgentRules
+from footfall.operators.geo import blocks_from_networks, merge_blocks
 from footfall.operators.reports import REPORTS, all_reports
 from footfall.plans import queries as plan_queries
 from footfall.plans import reports
-from footfall.plans.exchange import CompactRecords, day_summary
+from footfall.plans.exchange import CompactRecords, day_summary, export_json
 from footfall.plans.ingest import Ingest
 from footfall.plans.ledger import Ledger, read_document, run_history, write_document
+from footfall.plans.requests import answer_requests
+from footfall.plans.store import RecordStore
+from footfall.plans.user_summary import UserSummary
 from footfall.session import build_session
 from footfall.sketches import queries as sketch_queries
 from footfall.sources.tables import SCHEMAS
 from footfall.sources.text_files import list_objects, read_tree
+from footfall.storage import folders
 from footfall.streaming.counters import LineQuality, ReportCounts
 from footfall.streaming.feeds import read_feed
-from footfall.streaming.ingest import start_ingest
+from footfall.streaming.ingest import watch_bucket
 from footfall.streaming.jobs import WindowedJob
 from footfall.streaming.windows import DistinctViews, HourlyShares, Sessions, TrendingDomains
 
@@ -43,12 +52,40 @@ STREAM_JOBS = {
     "sessions": Sessions,
     "distinct_views": DistinctViews,
 }
+LOCATIONS = {
+    "source": "bucket with the logs under data/",
+    "target": "folder that the ingest publishes to",
+    "ledger": "folder of the ledger",
+    "document": "the ledger as a JSON file",
+    "networks": "CSV file with the columns network, latitude, longitude, city and country",
+    "geo-blocks": "Parquet table of address ranges",
+    "records": "folder of JSON-lines files",
+    "requests": "Parquet table of report calls",
+    "table": "folder of the compacted table",
+    "store": "folder of the record store",
+    "summary": "folder of the summary by day and user",
+    "feed": "folder that the rows arrive in",
+    "state": "folder for the job's progress and output",
+    "tables": "folder with one <table>.parquet per table",
+}
+EVERY = "keep running with a batch at this interval, such as '1 minute'; without it, stop when caught up"
 
 
 def _table(spark: SparkSession, location: str | None, name: str) -> DataFrame | None:
     return spark.read.schema(SCHEMAS[name]).parquet(location) if location else None
 
 
+def _agent_rules(spark: SparkSession, options: argparse.Namespace) -> AgentRules:
+    return options.agent_parser or _table(spark, options.agent_rules, "agent_rules")
+
+
+def prepare_geo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Turn a CSV file of networks and their places into the checked and merged table of address ranges."""
+    networks = spark.read.csv(options.networks, header=True, escape='"', mode="FAILFAST")
+    coordinates = {name: F.col(name).cast("double") for name in ("latitude", "longitude")}
+    return merge_blocks(blocks_from_networks(networks.withColumns(coordinates)))
+
+
 def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Validate, enrich and publish the log files that are new, and record their outcomes."""
     job = Ingest(
@@ -57,12 +94,13 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.target,
         Ledger(spark, options.ledger),
         _table(spark, options.geo_blocks, "geo_blocks"),
-        _table(spark, options.agent_rules, "agent_rules"),
+        _agent_rules(spark, options),
         _table(spark, options.inventory, "bucket_objects"),
         options.quarantine,
+        options.zone,
     )
     if options.watch:
-        start_ingest(job, options.watch, options.every).awaitTermination()
+        watch_bucket(job, options.watch, options.every)
         return run_history(job.ledger.read())
     if options.answers:
         return reports.logs_to_reports(job, options.answers)
@@ -71,11 +109,18 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one of the seven reports from a folder of JSON-lines files."""
-    return reports.run_report(
-        spark, options.records, options.name, options.start, options.end, not options.all_files, options.published
+    lines = reports.read_record_files(spark, options.records, options.published)
+    return reports.report_on_lines(
+        lines, options.name, options.start, options.end, skip_by_name=not options.all_files, by_host=options.by_host
     )
 
 
+def answer_queue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer a table of report calls, each with its own route and bounds, in one scan of the records."""
+    lines = reports.read_record_files(spark, options.records, options.published)
+    return answer_requests(_table(spark, options.requests, "report_requests"), lines)
+
+
 def overview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer all seven reports over every record in a folder of JSON-lines files."""
     return reports.open_range_reports(read_tree(spark, options.records))
@@ -107,6 +152,32 @@ def import_ledger(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return run_history(ledger.read())
 
 
+def load_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load what an ingest has published since the last load into the typed record store."""
+    return RecordStore(spark, options.store).load_published(Ledger(spark, options.ledger).read(), options.target)
+
+
+def reclassify_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Apply the current agent rules to the record store, and report what changed."""
+    return RecordStore(spark, options.store).reclassify(_agent_rules(spark, options))
+
+
+def export_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the record store as gzip JSON lines by year, month and day."""
+    views = RecordStore(spark, options.store).read()
+    export_json(views, options.records)
+    return views.agg(F.count("*").alias("n_records"))
+
+
+def count_users(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the different and once-only users of whole days from a summary, after merging a batch into it if asked."""
+    summary = UserSummary(spark, options.summary)
+    if options.merge:
+        batch_id = sha256(folders.qualified(spark, options.merge).encode()).hexdigest()
+        summary.merge(_table(spark, options.merge, "page_views"), batch_id)
+    return summary.user_counts(options.first_day, options.last_day)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job over a folder that Parquet files keep arriving in."""
     job = STREAM_JOBS[options.name](spark, options.state)
@@ -121,60 +192,91 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return QUERIES[options.name](spark, options.tables)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(command: Command, **locations: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command)
-        for name, meaning in locations.items():
-            sub.add_argument(f"--{name.replace('_', '-')}", required=True, help=meaning)
-        sub.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
-        return sub
-
-    source, ledger, records = "bucket with the logs under data/", "folder of the ledger", "folder of JSON-lines files"
-    every = "keep running with a batch at this interval, such as '1 minute'; without it, stop when caught up"
-
-    sub = add(
-        ingest,
-        source=source,
-        target="folder to publish to",
-        ledger=ledger,
-        geo_blocks="Parquet table of address ranges",
-        agent_rules="Parquet table of agent rules",
+class _Commands:
+    """Declares subcommands. Each is named and described by its function."""
+
+    def __init__(self, parser: argparse.ArgumentParser):
+        self.subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(self, command: Command, *locations: str) -> argparse.ArgumentParser:
+        name = command.__name__.replace("_", "-")
+        parser = self.subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        parser.set_defaults(command=command)
+        for location in locations:
+            parser.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
+        parser.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
+        return parser
+
+
+def _add_agent_options(parser: argparse.ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--agent-rules", help="Parquet table of agent rules")
+    choice.add_argument(
+        "--agent-parser",
+        type=resolve_name,
+        metavar="MODULE:FUNCTION",
+        help="function from an agent text to (browser family, OS family, mobile flag)",
     )
-    sub.add_argument("--inventory", help="Parquet listing of the bucket, which saves listing it")
-    sub.add_argument("--quarantine", help="publish the valid lines of damaged files too, and keep bad lines here")
-    mode = sub.add_mutually_exclusive_group()
+
+
+def _add_ingest_commands(commands: _Commands) -> None:
+    commands.add(prepare_geo, "networks")
+    parser = commands.add(ingest, "source", "target", "ledger", "geo-blocks")
+    _add_agent_options(parser)
+    parser.add_argument("--inventory", help="Parquet listing of the bucket, which saves listing it")
+    parser.add_argument("--quarantine", help="publish the valid lines of damaged files too, and keep bad lines here")
+    parser.add_argument("--zone", default="UTC", help="time zone of the dates and times in the logs")
+    mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--catch-up", action="store_true", help="also take missed, failed and changed files")
     mode.add_argument("--answers", help="catch up, then write all seven reports to this folder")
     mode.add_argument("--watch", metavar="PROGRESS", help="run as a stream that keeps its progress in this folder")
-    sub.add_argument("--every", help=f"with --watch: {every}")
-
-    sub = add(report, records=records)
-    sub.add_argument("name", choices=REPORTS)
-    sub.add_argument("--start", type=int, help="first epoch second; by default 1000000000, or 0 for OS and device")
-    sub.add_argument("--end", type=int, help="last epoch second; by default 1500000000")
-    sub.add_argument("--all-files", action="store_true", help="read files whatever the epoch in their name")
-    sub.add_argument("--published", action="store_true", help="the folder is the target of an ingest")
-
-    add(overview, records=records)
-    add(compact, records=records, table="folder of the compacted table")
-    sub = add(range_overview, table="folder of the compacted table")
-    sub.add_argument("--start", type=int, required=True, help="first epoch second")
-    sub.add_argument("--end", type=int, required=True, help="last epoch second")
-
-    add(export_ledger, ledger=ledger, document="JSON file to write")
-    add(import_ledger, ledger=ledger, document="JSON file to read", source=source)
-
-    sub = add(stream, feed="folder that the rows arrive in", state="folder for the job's progress and output")
-    sub.add_argument("name", choices=STREAM_JOBS)
-    sub.add_argument("--every", help=every)
-    sub.add_argument("--flush", action="store_true", help="also give the windows that are still open")
-
-    sub = add(query, tables="folder with one <table>.parquet per table")
-    sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    parser.add_argument("--every", help=f"with --watch: {EVERY}")
+    commands.add(export_ledger, "ledger", "document")
+    commands.add(import_ledger, "ledger", "document", "source")
+
+
+def _add_report_commands(commands: _Commands) -> None:
+    single, queue = commands.add(report, "records"), commands.add(answer_queue, "records", "requests")
+    single.add_argument("name", choices=REPORTS)
+    single.add_argument("--start", type=int, help="first epoch second; by default 1000000000, or 0 for OS and device")
+    single.add_argument("--end", type=int, help="last epoch second; by default 1500000000")
+    single.add_argument("--all-files", action="store_true", help="read files whatever the epoch in their name")
+    single.add_argument("--by-host", action="store_true", help="take the host of a url as its domain")
+    for parser in (single, queue):
+        parser.add_argument("--published", action="store_true", help="the folder is the target of an ingest")
+    commands.add(overview, "records")
+    commands.add(compact, "records", "table")
+    parser = commands.add(range_overview, "table")
+    parser.add_argument("--start", type=int, required=True, help="first epoch second")
+    parser.add_argument("--end", type=int, required=True, help="last epoch second")
+
+
+def _add_store_commands(commands: _Commands) -> None:
+    commands.add(load_store, "store", "target", "ledger")
+    _add_agent_options(commands.add(reclassify_store, "store"))
+    commands.add(export_store, "store", "records")
+    parser = commands.add(count_users, "summary")
+    parser.add_argument("--merge", help="Parquet batch of page views; the same location is merged only once")
+    parser.add_argument("--first-day", type=date.fromisoformat, required=True, help="first UTC day, as YYYY-MM-DD")
+    parser.add_argument("--last-day", type=date.fromisoformat, required=True, help="last UTC day, as YYYY-MM-DD")
+
+
+def _add_analysis_commands(commands: _Commands) -> None:
+    parser = commands.add(stream, "feed", "state")
+    parser.add_argument("name", choices=STREAM_JOBS)
+    parser.add_argument("--every", help=EVERY)
+    parser.add_argument("--flush", action="store_true", help="also give the windows that are still open")
+    parser = commands.add(query, "tables")
+    parser.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
+    commands = _Commands(parser)
+    _add_ingest_commands(commands)
+    _add_report_commands(commands)
+    _add_store_commands(commands)
+    _add_analysis_commands(commands)
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Searching a text column for many regular expressions at once.
+"""Searching a text column for many regular expressions at once, or giving it to a parser.
 
 Traffic repeats the same few agent texts, so each Arrow batch is reduced to its different texts before any pattern
 runs. That is about ten times faster than one ``rlike`` per pattern and row, and needs no shuffle. Patterns are in
@@ -8,7 +8,8 @@ The module imports nothing from the package and is shipped with each task, so ex
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+REMEMBERED_TEXTS = 50_000
+
 
 def _found(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
@@ -55,3 +58,16 @@ def all_matches(text: Column | str, patterns: Sequence[str], labels: pa.Array) -
         return pa.ListArray.from_arrays(offsets, labels.take(found.nonzero()[1])).take(encoded.indices)
 
     return all_labels(text)
+
+
+def parsed_by(text: Column | str, parse: Callable[[str], tuple | None], fields: pa.StructType) -> Column:
+    """What a Python function makes of the text, as a struct. A task remembers its answers for recent texts."""
+
+    @F.arrow_udf(from_arrow_type(fields))
+    def parsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembered = lru_cache(REMEMBERED_TEXTS)(parse)
+        for texts in batches:
+            encoded = texts.dictionary_encode()
+            yield pa.array(list(map(remembered, encoded.dictionary.to_pylist())), fields).take(encoded.indices)
+
+    return parsed(text)

@@ -53,6 +53,16 @@ def event_day() -> Column:
     return utc_date(F.unix_seconds("event_time")).alias("event_day")
 
 
+def from_zone(wall_clock: Column, zone: str) -> Column:
+    """The true epoch of a time that was read as UTC although the clock stood in ``zone``.
+
+    When clocks go back, a time that occurs twice is taken as the earlier one.
+    """
+    if zone == "UTC":
+        return wall_clock
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall_clock), zone))
+
+
 def parse_epoch(date_text: Column, time_text: Column) -> Column:
     """Read ``YYYY-MM-DD`` and ``HH:MM:SS`` as a UTC epoch; null unless they name a real moment.
 

@@ -19,3 +19,8 @@ def url_domain(url: str = "url") -> Column:
 def url_host(url: str = "url") -> Column:
     """The third ``/`` piece, or null if there are fewer."""
     return F.get(F.split(url, "/", 4), 2).alias("host")
+
+
+def host_only(url: str = "url") -> Column:
+    """The url cut down so that its domain is its host. A url without a host is left without a domain."""
+    return F.coalesce(F.concat(url_host(url), F.lit("/")), F.lit(""))

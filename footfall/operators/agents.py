@@ -5,9 +5,12 @@ A rule has a ``kind`` (browser, os or mobile), a ``priority``, a regular express
 
 Up to ``rules_per_pass`` rules travel with the tasks, so classing needs no shuffle. A longer table is tried on the
 different agents only, a part at a time, and the winners are joined back.
+
+In place of the table, a caller may bring a parser: a function from an agent text to its browser family, operating
+system family and mobile flag, or to ``None`` for a text that it cannot class.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.patterns import all_matches, first_match
+from footfall.functions.patterns import all_matches, first_match, parsed_by
 from footfall.operators.joins import join_hot_keys
 from footfall.storage.scratch import materialize
 
@@ -24,6 +27,9 @@ CLASSES = ("browser_family", "os_family", "mobile")
 OTHER = "Other"
 RULES_PER_PASS = 2000
 RULE_LABEL = pa.struct({"kind": pa.string(), "priority": pa.int32(), "family": pa.string()})
+PARSED_CLASSES = pa.struct(zip(CLASSES, (pa.string(), pa.string(), pa.bool_())))
+
+AgentRules = DataFrame | Callable[[str], tuple[str, str, bool] | None]
 
 
 def agent_counts(lines: DataFrame) -> DataFrame:
@@ -31,8 +37,11 @@ def agent_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("agent").agg(F.count("*").alias("n_lines"))
 
 
-def classify(rows: DataFrame, rules: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
+def classify(rows: DataFrame, rules: AgentRules, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """Add ``browser_family``, ``os_family`` and ``mobile`` for the column ``agent``; nulls where it is null."""
+    if not isinstance(rules, DataFrame):
+        parsed = rows.withColumn("_parsed", parsed_by("agent", rules, PARSED_CLASSES))
+        return parsed.select(*rows.columns, "_parsed.*")
     few_rules = _collect_if_few(rules, rules_per_pass)
     if few_rules is not None:
         return rows.withColumns(_classes({kind: _winning_family(few_rules, kind) for kind in KINDS}))

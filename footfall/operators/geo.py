@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.addresses import address_chain, address_number, last_address
 from footfall.operators.columns import with_computed_once
 from footfall.operators.joins import fits_in_bytes
+from footfall.operators.validation import ADDRESS_SHAPE
 from footfall.storage.scratch import checkpoint
 
 PLACE = ("latitude", "longitude", "city", "country")
@@ -18,7 +19,7 @@ SALTS = 16
 def unfold_addresses(lines: DataFrame) -> DataFrame:
     """Repeat each valid line for every ``address`` of its proxy chain, numbered from 1 in ``hop``."""
     chained = lines.withColumn("_chain", address_chain(F.col("addresses")))
-    hops = chained.select(*lines.columns, F.size("_chain").alias("_hops"), F.posexplode("_chain").alias("_at", "address"))
+    hops = chained.select("*", F.size("_chain").alias("_hops"), F.posexplode("_chain").alias("_at", "address"))
     return hops.select(
         *lines.columns,
         (F.col("_at") + 1).alias("hop"),
@@ -52,6 +53,21 @@ def locate(rows: DataFrame, blocks: DataFrame, broadcast_bytes: int = BROADCAST_
     return salted.join(copies, holds & (F.col("_salt") == F.col("_copy")), "left").drop("_cell", "_salt", "_copy")
 
 
+def blocks_from_networks(networks: DataFrame) -> DataFrame:
+    """Address ranges from rows with a place and a ``network`` such as ``10.1.0.0/16``, as location data is sold.
+
+    IPv6 networks and those without coordinates can locate no log line and are left out. Any other text that is
+    not a network fails the job.
+    """
+    network = F.col("network")
+    lo = address_number(F.substring_index(network, "/", 1))
+    size = F.pow(2, 32 - F.substring_index(network, "/", -1).try_cast("int")).try_cast("long")
+    well_formed = network.rlike(rf"^{ADDRESS_SHAPE}/(?:[12]?\d|3[0-2])\z") & (F.try_mod(lo, size) == 0)
+    checked_lo = F.when(well_formed, lo).otherwise(F.raise_error(F.concat(F.lit("not a network: "), network)))
+    usable = networks.where(~network.contains(":")).dropna(subset=["latitude", "longitude"])
+    return usable.select(checked_lo.alias("lo"), (checked_lo + size - 1).alias("hi"), *PLACE)
+
+
 def merge_blocks(blocks: DataFrame) -> DataFrame:
     """Join touching ranges with the same place into runs, with ``n_blocks`` and the ``gap_after`` each run.
 

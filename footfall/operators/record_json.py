@@ -26,18 +26,25 @@ SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def encode_record(epoch: Column) -> Column:
-    """The JSON line of a row with ``url``, ``user_id``, ``location`` and ``user_agent``."""
+    """The JSON line of a row with ``url``, ``user_id``, ``location`` and ``user_agent``.
 
-    def filled(value: Column, kind: str) -> Column:
+    Variants are slow to write, so only the rows that lack a number or a boolean go through them.
+    """
+
+    def filled(value: Column, kind: str, mixed: bool) -> Column:
         if kind == "string":
             return or_not_available(value)
-        return F.coalesce(value.cast("variant"), F.lit(NOT_AVAILABLE).cast("variant"))
+        return F.coalesce(value.cast("variant"), F.lit(NOT_AVAILABLE).cast("variant")) if mixed else value
+
+    def line(mixed: bool) -> Column:
+        nested = [
+            F.struct(*[filled(F.col(member)[name], kinds[name], mixed).alias(name) for name in kinds]).alias(member)
+            for member, kinds in NESTED_MEMBERS.items()
+        ]
+        return F.to_json(F.struct("url", "user_id", epoch.cast("decimal(18, 1)").alias("timestamp"), *nested))
 
-    nested = [
-        F.struct(*[filled(F.col(member)[field], kind).alias(field) for field, kind in fields.items()]).alias(member)
-        for member, fields in NESTED_MEMBERS.items()
-    ]
-    return F.to_json(F.struct("url", "user_id", epoch.cast("decimal(18, 1)").alias("timestamp"), *nested))
+    lacking = F.isnull("location.latitude") | F.isnull("location.longitude") | F.isnull("user_agent.mobile")
+    return F.when(lacking, line(mixed=True)).otherwise(line(mixed=False))
 
 
 def json_number(variant: Column) -> Column:

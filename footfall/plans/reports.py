@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.paths import name_epoch, without_gz
 from footfall.functions.times import LAST_EPOCH, event_epoch
+from footfall.functions.urls import host_only
 from footfall.operators.record_json import decode_lines, decode_records
 from footfall.operators.reports import DEFAULT_END, REPORTS, SHARE_FIELDS, all_reports, single_report
 from footfall.plans.ingest import Ingest
-from footfall.sources.text_files import read_tree
+from footfall.sources.text_files import read_tree, tasks_sized_for_gzip
 from footfall.storage.commits import save_table
 
 NAME_SLACK_SECONDS = 1
@@ -37,10 +38,28 @@ def with_name_epoch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("name_epoch", name_epoch(F.col("file_name")))
 
 
+def read_record_files(spark: SparkSession, folder: str, published: bool = False) -> DataFrame:
+    """``file_name`` and ``line`` of the files under ``folder``.
+
+    Set ``published`` if the folder is the target of an ingest, where ``.gz`` follows the epoch in each name.
+    """
+    lines = read_tree(spark, folder)
+    return lines.withColumn("file_name", without_gz(F.col("file_name"))) if published else lines
+
+
 def report_on_lines(
-    lines: DataFrame, name: str, start: int | None = None, end: int | None = None, skip_by_name: bool = True
+    lines: DataFrame,
+    name: str,
+    start: int | None = None,
+    end: int | None = None,
+    *,
+    skip_by_name: bool = True,
+    by_host: bool = False,
 ) -> DataFrame:
-    """One report over ``file_name`` and ``line`` rows. Both bounds are included, and echoed in the answer."""
+    """One report over ``file_name`` and ``line`` rows. Both bounds are included, and echoed in the answer.
+
+    With ``by_host``, a domain is the host of the url instead of its second-to-last piece.
+    """
     report = REPORTS[name]
     start = report.default_start if start is None else int(start)
     end = DEFAULT_END if end is None else int(end)
@@ -48,6 +67,8 @@ def report_on_lines(
     if skip_by_name:
         lines = with_name_epoch(lines).where(selected_by_name(start, end))
     records = decode_records(lines, [SHARE_FIELDS[report.facet]] if report.measure == "share" else [])
+    if by_host:
+        records = records.withColumn("url", host_only())
     answer = single_report(records.where(F.col("event_epoch").between(start, end)), report)
     return answer.withColumns({"start_date": F.lit(start).cast("long"), "end_date": F.lit(end).cast("long")})
 
@@ -58,17 +79,12 @@ def run_report(
     name: str,
     start: int | None = None,
     end: int | None = None,
-    skip_by_name: bool = True,
+    *,
     published: bool = False,
+    **options: bool,
 ) -> DataFrame:
-    """One report over the files under ``folder``. Files that are skipped by name are never opened.
-
-    Set ``published`` if the folder is the target of an ingest, where ``.gz`` follows the epoch in each name.
-    """
-    lines = read_tree(spark, folder)
-    if published:
-        lines = lines.withColumn("file_name", without_gz(F.col("file_name")))
-    return report_on_lines(lines, name, start, end, skip_by_name)
+    """:func:`report_on_lines` over the files under ``folder``. Files that are skipped by name are not read."""
+    return report_on_lines(read_record_files(spark, folder, published), name, start, end, **options)
 
 
 def reports_on_views(views: DataFrame, start: int, end: int) -> DataFrame:
@@ -86,7 +102,8 @@ def open_range_reports(lines: DataFrame) -> DataFrame:
 def logs_to_reports(ingest: Ingest, answers: str) -> DataFrame:
     """Ingest whatever is not settled yet, report on everything published, and save the answers."""
     ingest.catch_up()
-    reports = open_range_reports(read_tree(ingest.spark, ingest.target))
+    with tasks_sized_for_gzip(ingest.spark):
+        reports = open_range_reports(read_tree(ingest.spark, ingest.target))
     return save_table(reports.select("report", "label", "answer"), answers)
 
 

@@ -1,16 +1,22 @@
 """The typed store of enriched records, and the jobs that keep it right."""
 
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.labels import or_not_available
 from footfall.functions.paths import day_folder
-from footfall.operators.agents import CLASSES, classify
+from footfall.operators.agents import CLASSES, AgentRules, classify
 from footfall.operators.enrichment import enrich, user_agent_struct
 from footfall.operators.joins import join_hot_keys
+from footfall.operators.record_json import decode_records
 from footfall.operators.validation import good_files, valid_lines
-from footfall.sources.tables import SCHEMAS
-from footfall.storage.commits import DailyTable
+from footfall.plans.ingest import FILES_PER_BATCH
+from footfall.sources.tables import store_table
+from footfall.sources.text_files import read_files, tasks_sized_for_gzip
+from footfall.storage.commits import Commits
 from footfall.storage.scratch import materialize
 
 # Files from folders that do not name a day are stored under this one.
@@ -18,11 +24,15 @@ UNDATED = "1970-01-01"
 
 
 def records_of_good_files(
-    files: DataFrame, lines: DataFrame, geo_blocks: DataFrame, agent_rules: DataFrame
+    files: DataFrame, lines: DataFrame, geo_blocks: DataFrame, agent_rules: AgentRules
 ) -> DataFrame:
     """The valid lines of the good ones among ``files``, enriched and in the columns of the store."""
     kept = join_hot_keys(lines, materialize(good_files(files, lines).select("path")), ["path"], "left_semi")
-    return enrich(valid_lines(kept), geo_blocks, agent_rules).select(
+    return _as_views(enrich(valid_lines(kept), geo_blocks, agent_rules))
+
+
+def _as_views(records: DataFrame) -> DataFrame:
+    return records.select(
         "user_id",
         "url",
         F.timestamp_seconds("event_epoch").alias("event_time"),
@@ -43,7 +53,8 @@ class RecordStore:
     """Page views, partitioned by the day folder of their source file, so that a file lies in one partition."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = DailyTable(spark, root, f"{SCHEMAS['page_views']}, source_day date", "source_day")
+        self.table = store_table(spark, root)
+        self.loads = Commits(spark, f"{root}/loads")
 
     @classmethod
     def create(cls, views: DataFrame, root: str) -> "RecordStore":
@@ -73,21 +84,42 @@ class RecordStore:
         self.table.replace_days(untouched.unionByName(incoming))
         return actions
 
-    def reclassify(self, agent_rules: DataFrame) -> DataFrame:
+    def load_published(self, entries: DataFrame, target: str) -> DataFrame:
+        """Take in the files that an ingest has published to ``target`` since the last load, by its ledger ``entries``.
+
+        The last run loaded is noted at the end, so a load that dies is simply repeated. Returns the actions, as
+        :meth:`replace_files` does.
+        """
+        spark = entries.sparkSession
+        last_run = self.loads.read_latest("run_id bigint").agg(F.zeroifnull(F.max("run_id"))).scalar()
+        published = entries.where(F.col("output").isNotNull() & (F.col("run_id") > last_run))
+        files = materialize(published.groupBy("path", "output").agg(F.max("run_id").alias("run_id")))
+        actions = []
+        for outputs in batched((file.output for file in files.toLocalIterator()), FILES_PER_BATCH):
+            lines = read_files(spark, target, outputs).select(F.col("path").alias("output"), "line")
+            records = join_hot_keys(decode_records(lines, keep_apostrophes=True), files, ["output"])
+            with tasks_sized_for_gzip(spark):
+                actions.append(self.replace_files(_as_views(records)))
+        if not actions:
+            return spark.createDataFrame([], "source_path string, action string")
+        self.loads.write(files.agg(F.max("run_id").alias("run_id")))
+        return reduce(DataFrame.union, actions)
+
+    def reclassify(self, agent_rules: AgentRules) -> DataFrame:
         """Apply the rules to every stored record. Returns what changed, as :func:`class_changes` gives it."""
         before = self.table.read()
         self.table.replace_days(reclassified(before, agent_rules))
         return class_changes(before, agent_rules)
 
 
-def reclassified(views: DataFrame, agent_rules: DataFrame) -> DataFrame:
+def reclassified(views: DataFrame, agent_rules: AgentRules) -> DataFrame:
     """The views with the classes that the rules give. Those without an agent text stay as they are."""
     classed = classify(views.withColumn("agent", F.col("user_agent.string")), agent_rules)
     user_agent = F.when(F.col("agent").isNull(), F.col("user_agent")).otherwise(user_agent_struct())
     return classed.withColumn("user_agent", user_agent).select(views.columns)
 
 
-def class_changes(views: DataFrame, agent_rules: DataFrame) -> DataFrame:
+def class_changes(views: DataFrame, agent_rules: AgentRules) -> DataFrame:
     """For each class, old value and different new value: the views and agent texts that the rules move."""
     stored = (
         views.groupBy(

@@ -57,7 +57,7 @@ def write_text_files(
         _block().alias("block"),
         F.lit(compressed).alias("compressed"),
         F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).cast("binary").alias("text"),
-        *[F.col(tally).cast("long") for tally in tallies],
+        *[F.zeroifnull(F.col(tally).cast("long")).alias(tally) for tally in tallies],
     ).mapInArrow(
         partial(file_tasks.pack_pieces, tallies=tallies),
         f"path string, position bigint, data binary{tally_schema}",

@@ -1,11 +1,14 @@
 """The Parquet tables of a data folder, each stored as ``<folder>/<name>.parquet``.
 
 Times are stored in UTC without a zone. Declaring them ``timestamp`` reads them as those instants,
-whatever the session's time zone is.
+whatever the session's time zone is. The page views may instead be a record store at ``<folder>/page_views``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.storage import folders
+from footfall.storage.commits import DailyTable
+
 LOCATION = "struct<latitude: double, longitude: double, city: string, country: string>"
 USER_AGENT = "struct<mobile: boolean, string: string, os_family: string, browser_family: string>"
 
@@ -25,7 +28,15 @@ SCHEMAS = {
 LINE_TABLES = ("log_lines", "record_lines")
 
 
+def store_table(spark: SparkSession, root: str) -> DailyTable:
+    """The table behind a record store: page views by the day folder of their source file."""
+    return DailyTable(spark, root, f"{SCHEMAS['page_views']}, source_day date", "source_day")
+
+
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table as it is stored."""
+    if name == "page_views" and folders.exists(spark, f"{folder}/{name}"):
+        return store_table(spark, f"{folder}/{name}").read().drop("source_day")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -1,6 +1,11 @@
-"""Listing a bucket and reading text files in place. Names that end in ``.gz`` are decompressed on the fly."""
+"""Listing a bucket and reading text files in place. Names that end in ``.gz`` are decompressed on the fly.
 
-from collections.abc import Sequence
+A gzip file can only be unpacked by one task. If a file is larger than a core's fair share of the input, its lines
+are dealt out straight away, so that all further work on them is shared. Other lines are not shuffled.
+"""
+
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +18,8 @@ from footfall.sinks.text_files import in_blocks
 from footfall.storage import file_tasks, folders
 from footfall.storage.scratch import materialize
 
+NEVER_OUTSIZED_BYTES = 4 << 20
+
 
 def _decoded(uri_text: Column) -> Column:
     plus_kept = F.replace(uri_text, F.lit("+"), F.lit("%2B"))
@@ -30,66 +37,77 @@ def listing_columns(spark: SparkSession, root: str) -> list[Column]:
     return [key_under(spark, root), F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes")]
 
 
+def one_task_per_core(listing: DataFrame) -> DataFrame:
+    """A listing opens no file, but Spark would size its tasks by the bytes of the files all the same."""
+    return listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)
+
+
+def tasks_sized_for_gzip(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, files are packed into tasks by what they cost to work through.
+
+    By default Spark rates opening a file like reading 4 MB. That much compressed text is seconds of work, so many
+    small files would be packed by their number, and the largest ones would all share a task.
+    """
+    return temporary_settings(spark, {"spark.sql.files.openCostInBytes": "16k"})
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """The objects under ``<root>/data/`` as they are now, without opening them.
 
     Like every Spark listing, it passes over files of zero bytes and names that start with ``.`` or ``_``.
     """
     files = spark.read.load(folders.literal(f"{root}/{LOG_PREFIX}"), format="binaryFile", recursiveFileLookup=True)
-    # Spark would size the tasks by the bytes of the files, although it reads none of them.
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": str(spark.sparkContext.defaultParallelism)}):
-        return materialize(files.select(*listing_columns(spark, root)))
+    return materialize(one_task_per_core(files.select(*listing_columns(spark, root))))
 
 
-def _scan(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def _scan(
+    spark: SparkSession, locations: Sequence[str], columns: Sequence[Column], deal_out: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     with folders.listing_by_core(spark):
-        return spark.read.text([folders.literal(location) for location in locations], recursiveFileLookup=True)
+        text = spark.read.text([folders.literal(location) for location in locations], recursiveFileLookup=True)
+    columns = [*columns, F.col("value").alias("line")]
+    fair_share = max(folders.listed_bytes(text) // spark.sparkContext.defaultParallelism, NEVER_OUTSIZED_BYTES)
+    outsized = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > fair_share)
+    if text.where(outsized).isEmpty():
+        return text.select(*columns)
+    return text.where(~outsized).select(*columns).union(deal_out(text.where(outsized).select(*columns)))
 
 
 def read_tree(spark: SparkSession, root: str) -> DataFrame:
     """``path``, ``file_name`` and ``line`` of every line of every file under ``root``, however deep.
 
-    A filter on ``path`` or ``file_name`` is applied to the listing, so the other files are never opened.
+    A filter on ``path`` or ``file_name`` is applied to the listing, so the other files are not read.
     """
-    return _scan(spark, [root]).select(
-        key_under(spark, root),
-        _decoded(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    columns = [key_under(spark, root), _decoded(F.col("_metadata.file_name")).alias("file_name")]
+    return _scan(spark, [root], columns, lambda lines: lines.hint("rebalance"))
 
 
-def read_files(spark: SparkSession, root: str, paths: Sequence[str], outsized_bytes: int) -> DataFrame:
-    """``path``, ``position`` and ``line`` of the named files; ``position`` rises along a gzip file.
+def read_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """``path``, ``split``, ``position`` and ``line`` of the named files.
 
-    A gzip file can only be unpacked by one task. The lines of files above ``outsized_bytes`` are dealt
-    out in blocks straight away, so that all further work on them is shared. Other lines are not shuffled.
+    ``position`` rises by one from line to line within a ``split``. A gzip file is a single split.
     """
-    text = _scan(spark, [f"{root}/{path}" for path in paths])
-    columns = [key_under(spark, root), F.monotonically_increasing_id().alias("position"), F.col("value").alias("line")]
-    outsized = F.col("_metadata.file_size") > outsized_bytes
-    return text.where(~outsized).select(*columns).unionByName(in_blocks(text.where(outsized).select(*columns)))
+    columns = [
+        key_under(spark, root),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+    ]
+    return _scan(spark, [f"{root}/{path}" for path in paths], columns, in_blocks)
 
 
-def read_numbered_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """``path``, ``line_no`` (from 1) and ``line`` of the named files.
+def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, counted from 1, to rows ``chosen`` from the ``lines`` that :func:`read_files` gave.
 
-    Rows are numbered as a task reads them. A first scan finds the number at which each file split
-    starts, so no file has to be sorted or gathered in one place.
+    A scan that only counts finds where each split starts, so no file is sorted or gathered in one place.
     """
-    lines = _scan(spark, [f"{root}/{path}" for path in paths]).select(
-        key_under(spark, root),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
     so_far = Window.partitionBy("path").orderBy("split")
     offsets = (
         lines.groupBy("path", "split")
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
         .select("path", "split", (F.sum("n_lines").over(so_far) - F.col("last_position")).alias("offset"))
     )
-    numbered = join_hot_keys(lines, offsets, ["path", "split"])
-    return numbered.select("path", (F.col("position") + F.col("offset")).alias("line_no"), "line")
+    numbered = join_hot_keys(chosen, offsets, ["path", "split"])
+    return numbered.select(*chosen.columns, (F.col("position") + F.col("offset")).alias("line_no"))
 
 
 def unreadable_files(spark: SparkSession, root: str, paths: Sequence[str]) -> set[str]:

@@ -3,7 +3,7 @@
 import re
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import temporary_settings
 
@@ -46,6 +46,11 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def listed_bytes(files: DataFrame) -> int:
+    """The stored size of the files behind a DataFrame fresh from a reader, which has listed them already."""
+    return files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+
+
 def listing_by_core(spark: SparkSession) -> AbstractContextManager:
     """Within the block, readers list many locations with one task per core instead of one per location."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -42,22 +42,10 @@ class ReportCounts(StreamJob):
     schema = "n_records bigint, n_users bigint, once_users bigint, n_domains bigint, once_domains bigint"
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        # In a stream, the current time is that of the batch, also when the batch is replayed. The least,
-        # greatest and summed batch times of a key's rows tell whether none, one or more of them came earlier.
-        now = F.unix_millis(F.current_timestamp())
-        stamped = decode_records(stream, []).withColumn("stamp", now)
-        counts = facet_counts(
-            stamped,
-            [],
-            {"records": F.lit("all")} | counted_facets(),
-            F.min("stamp").alias("least"),
-            F.max("stamp").alias("greatest"),
-            F.sum(F.col("stamp").cast("decimal(18, 0)")).alias("summed"),
-        ).withColumn("now", now)
-        span = F.col("greatest") - F.col("least")
-        offset = F.abs(F.col("summed") - F.col("n").cast("decimal(18, 0)") * F.col("now").cast("decimal(18, 0)"))
-        one_earlier = (offset == span) & F.col("now").isin(F.col("least"), F.col("greatest"))
-        return counts.select("facet", "n", F.when(span == 0, 0).when(one_earlier, 1).otherwise(2).alias("earlier"))
+        stamped = decode_records(stream, []).withColumn("stamp", _batch_stamp())
+        stamps = [F.min("stamp").alias("least"), F.max("stamp").alias("greatest"), F.sum("stamp").alias("summed")]
+        counts = facet_counts(stamped, [], {"records": F.lit("all")} | counted_facets(), *stamps)
+        return counts.select("facet", "n", _rows_before_this_batch().alias("earlier"))
 
     def finish(self, batch: DataFrame) -> DataFrame:
         def move(facet: str, condition: Column) -> Column:
@@ -75,3 +63,19 @@ class ReportCounts(StreamJob):
         """One row, all zeros before the first batch."""
         latest = self.output.read_latest(self.schema)
         return latest.agg(*[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in latest.columns])
+
+
+def _batch_stamp() -> Column:
+    """In a stream, the current time is that of the batch, also when the batch is replayed."""
+    return F.unix_millis(F.current_timestamp()).cast("decimal(18, 0)")
+
+
+def _rows_before_this_batch() -> Column:
+    """How many of a key's ``n`` rows came in earlier batches: 0, 1, or 2 for any more.
+
+    Spark emits a key's new count but not its old one, so this is read from the stamps of its rows. If they are all
+    equal, all rows are new. If they sum to one other stamp and the present one for the rest, one row is old.
+    """
+    now, least, greatest = _batch_stamp(), F.col("least"), F.col("greatest")
+    other = F.when(greatest == now, least).when(least == now, greatest)
+    return F.when(least == greatest, 0).when(F.col("summed") == other + (F.col("n") - 1) * now, 1).otherwise(2)

@@ -6,28 +6,28 @@ as a scheduled run, so empty and unreadable files get their ledger entries too.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.paths import LOG_PREFIX
 from footfall.operators.selection import unsettled_files
 from footfall.plans.ingest import Ingest
-from footfall.sources.text_files import listing_columns
-from footfall.streaming.jobs import start_query
+from footfall.sources.text_files import listing_columns, one_task_per_core
+from footfall.storage.folders import listing_by_core
+from footfall.streaming.jobs import run_to_end, start_query
 
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 OLDEST_FILE = "36500d"
 
 
-def start_ingest(ingest: Ingest, progress: str, every: str | None = None) -> StreamingQuery:
-    """Watch the source of ``ingest``, looking at the interval ``every``; without one, stop when caught up.
+def watch_bucket(ingest: Ingest, progress: str, every: str | None = None) -> None:
+    """Ingest what arrives in the source of ``ingest``, at the interval ``every``; without one, stop when caught up.
 
     A file that the ledger has already settled is passed over, which makes a replayed batch harmless.
     """
 
-    def settle(arrivals: DataFrame, batch_id: int) -> None:
-        files = unsettled_files(arrivals, ingest.ledger.read()).where(F.col("reason") != "retry")
-        ingest.settle(files, arrivals)
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        listing = one_task_per_core(batch)
+        ingest.settle(unsettled_files(listing, ingest.ledger.read()).where(F.col("reason") != "retry"), listing)
 
     arrivals = ingest.spark.readStream.load(
         f"{ingest.source}/{LOG_PREFIX}",
@@ -37,4 +37,5 @@ def start_ingest(ingest: Ingest, progress: str, every: str | None = None) -> Str
         maxFilesPerTrigger=ingest.files_per_batch,
         maxFileAge=OLDEST_FILE,
     ).select(*listing_columns(ingest.spark, ingest.source))
-    return start_query(arrivals.writeStream.foreachBatch(settle), progress, every)
+    with listing_by_core(ingest.spark):
+        run_to_end([start_query(arrivals.writeStream.foreachBatch(settle), progress, every)])

@@ -1,11 +1,15 @@
 """What the streaming jobs share: starting and resuming, and writing every batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.storage.commits import Commits
+from footfall.storage.folders import listing_by_core
+
+WATCH_SECONDS = 1
 
 
 def start_query(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
@@ -14,6 +18,17 @@ def start_query(writer: DataStreamWriter, progress: str, every: str | None) -> S
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have stopped. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(WATCH_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 class StreamJob(ABC):
     """A stateful job that keeps its progress and its output under ``root``, and can be stopped at any time.
 
@@ -49,13 +64,8 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Process everything that has arrived and stop or, with an interval, go on until a failure ends the job."""
-        queries = self.start(stream, every)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with listing_by_core(self.spark):
+            run_to_end(self.start(stream, every))
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"

@@ -37,6 +37,32 @@ def test_from_log_files_to_answers(footfall, bucket, tmp_path):
     assert footfall("ingest", "--catch-up", ledger=tmp_path / "copy", **locations) == []
 
 
+def test_from_log_files_to_analyses_of_the_store(footfall, bucket, tmp_path):
+    (tmp_path / "places.csv").write_text('country,city,network,latitude,longitude\nOneland,"A, ""B""",1.2.3.0/24,1,2\n')
+    footfall("prepare-geo", networks=tmp_path / "places.csv", output=tmp_path / "ranges")
+    write_tables(tmp_path, {"agent_rules": AGENT_RULES, "report_requests": [(1, "/users/total/", None, None)]})
+    bucket.upload(f"data/2017/07/03/edge-{MONDAY}.gz", [log_line("2017-07-03")])
+    published = {"target": bucket.target, "ledger": tmp_path / "ledger"}
+    rules, store = tmp_path / "agent_rules.parquet", tmp_path / "page_views"
+    footfall("ingest", source=bucket.source, geo_blocks=tmp_path / "ranges", agent_rules=rules, **published)
+
+    queue = {"records": bucket.target, "requests": tmp_path / "report_requests.parquet"}
+    assert footfall("answer-queue", "--published", **queue) == [{"request_id": 1, "label": "count", "answer": 1}]
+    assert [file["action"] for file in footfall("load-store", store=store, **published)] == ["added"]
+    assert [cell["top_city"] for cell in footfall("query", "location_grid", tables=tmp_path)] == ['A, "B"']
+    assert footfall("reclassify-store", store=store, agent_rules=rules) == []
+    assert footfall("export-store", store=store, records=tmp_path / "export") == [{"n_records": 1}]
+    assert footfall("report", "users_total", "--all-files", records=tmp_path / "export")[0]["n_users"] == 1
+
+
+def test_a_batch_of_views_is_counted_once(spark, footfall, tmp_path):
+    table(spark, "page_views", [view("ann"), view("ann"), view("bob")]).write.parquet(str(tmp_path / "monday"))
+    days = {"first_day": "2017-07-03", "last_day": "2017-07-03"}
+    for _ in range(2):
+        counts = footfall("count-users", summary=tmp_path / "summary", merge=tmp_path / "monday", **days)
+        assert counts == [{"n_users": 2, "n_once": 1}]
+
+
 def test_a_query_can_be_written_as_parquet(spark, footfall, sample_tables, tmp_path):
     assert footfall("query", "high_water_mark", tables=sample_tables, output=tmp_path / "out") == []
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["old_mark", "new_mark", "n_new", "n_missed"]

@@ -4,9 +4,11 @@ import json
 import random
 import re
 from collections import defaultdict
+from ipaddress import ip_network
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from footfall.operators import agents, geo, queries, ranking, record_json, repair, sequences, validation
@@ -115,6 +117,24 @@ def test_reversed_and_overlapping_ranges_are_refused(spark, ranges):
         geo.merge_blocks(table(spark, "geo_blocks", [(lo, hi, 0.0, 0.0, None, None) for lo, hi in ranges]))
 
 
+def networks_of(spark, rows):
+    return spark.createDataFrame(rows, "network string, latitude double, longitude double, city string, country string")
+
+
+def test_networks_become_ranges(spark):
+    place = (1.0, 2.0, None, "Oneland")
+    names = ["0.0.0.0/0", "10.1.0.0/16", "255.255.255.255/32"]
+    rows = [*((name, *place) for name in [*names, "2001:db8::/32"]), ("9.0.0.0/8", None, None, None, "Nowhere")]
+    expected = [(int(network[0]), int(network[-1]), *place) for network in map(ip_network, names)]
+    assert_rows(geo.blocks_from_networks(networks_of(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("network", ["10.1.0.0", "10.1.0.0/33", "10.1.0.1/16", "256.0.0.0/8", ""])
+def test_a_malformed_network_is_refused(spark, network):
+    with pytest.raises(SparkRuntimeException, match="not a network"):
+        geo.blocks_from_networks(networks_of(spark, [(network, 1.0, 2.0, None, None)])).collect()
+
+
 @pytest.mark.parametrize("slice_seconds", [1, 7, 10_000])
 def test_steps_pair_up_across_slices(spark, slice_seconds):
     dice = random.Random(2)

@@ -56,6 +56,10 @@ def test_skipping_by_name_can_be_turned_off(spark, folder):
     assert run_report(spark, folder, "users_total", 10, 30, skip_by_name=False).first().n_users == 4
 
 
+def test_domains_can_be_counted_by_host(spark, folder):
+    assert run_report(spark, folder, "domains_total", 10, 30, by_host=True).first().n_domains == 1
+
+
 def test_default_bounds(spark, folder):
     assert_rows(run_report(spark, folder, "users_total"), [(0, 1_000_000_000, 1_500_000_000)])
     assert_rows(run_report(spark, folder, "stats_os"), [("Kite", 5, 100.0, 0, 1_500_000_000)])

@@ -12,7 +12,7 @@ from footfall.plans.user_summary import UserSummary
 from footfall.storage.commits import Commits
 from tests.support.compare import assert_rows
 from tests.support.plans import files_read
-from tests.support.rows import AGENT_RULES, MONDAY, numbered, record_line, table, view
+from tests.support.rows import AGENT_RULES, MONDAY, log_line, numbered, record_line, table, view
 
 
 def test_an_unfinished_update_is_never_seen(spark, tmp_path):
@@ -47,6 +47,25 @@ def test_a_file_uploaded_again_replaces_only_its_own_records(spark, tmp_path):
         RecordStore.create(table(spark, "page_views", []), str(tmp_path / "store"))
 
 
+def test_the_store_loads_only_what_was_published_since_the_last_load(spark, bucket):
+    first, second = "data/2017/07/03/a.gz", "data/annex/2017/07/03/a.gz"
+    store = RecordStore(spark, str(bucket.root / "store"))
+
+    def ingest_and_load():
+        bucket.ingest().run()
+        return store.load_published(bucket.ledger.read(), str(bucket.target))
+
+    bucket.upload(first, [log_line(agent="old"), log_line(agent="old")])
+    bucket.upload(second, [log_line(addresses="5.0.0.1", agent="O'Owl")])
+    bucket.upload("data/2017/07/03/failed.gz", [log_line(agent=None)])
+    assert_rows(ingest_and_load(), [(first, "added"), (second, "added")])
+    bucket.upload(first, [log_line(addresses="-", agent="new")], MONDAY + 1)
+    assert_rows(ingest_and_load(), [(first, "replaced")])
+    assert ingest_and_load().isEmpty()
+    stored = store.read().select("source_path", "user_agent.string", "location.country")
+    assert_rows(stored, [(first, "new", None), (second, "O'Owl", "Côte d'Five")])
+
+
 def test_reclassifying_changes_nothing_but_the_classes(spark, tmp_path):
     place = (1.0, 2.0, "Onetown", None)
     textless = view(agent=(True, None, "Kept", None))

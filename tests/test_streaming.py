@@ -5,11 +5,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from footfall.functions.times import ALLOWED_DELAY, DAY, HOUR
 from footfall.streaming.counters import LineQuality, ReportCounts
 from footfall.streaming.feeds import read_feed
-from footfall.streaming.ingest import start_ingest
+from footfall.streaming.ingest import watch_bucket
+from footfall.streaming.jobs import run_to_end, start_query
 from footfall.streaming.windows import DistinctViews, HourlyShares, Sessions, TrendingDomains
 from tests.support.compare import assert_rows
 from tests.support.rows import MONDAY, USER, log_line, numbered, record_line, table, view
@@ -74,6 +76,19 @@ def test_an_hour_is_written_once_no_timely_view_can_reach_it(deliver):
     assert job.read().count() == 12
 
 
+def test_a_failing_query_stops_those_that_run_beside_it(spark, tmp_path):
+    def fail(batch, batch_id):
+        raise ConnectionError
+
+    table(spark, "page_views", [view()]).write.parquet(str(tmp_path / "feed"))
+    feed = read_feed(spark, str(tmp_path / "feed"), "page_views")
+    writers = {"healthy": feed.writeStream.format("noop"), "failing": feed.writeStream.foreachBatch(fail)}
+    queries = [start_query(writer, str(tmp_path / name), "1 second") for name, writer in writers.items()]
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
+        run_to_end(queries)
+    assert not any(query.isActive for query in queries)
+
+
 def test_trending_domains_keep_the_first_five_of_each_window(deliver):
     deliver(TrendingDomains, [view(url=f"http://{name}/x") for name in "gfedcb"])
     job = deliver(TrendingDomains, [view(at=MONDAY + 2 * HOUR, url="http://g/y")])
@@ -111,7 +126,7 @@ def test_streaming_ingest_takes_each_file_once(bucket):
     progress = bucket.root / "progress"
 
     def catch_up():
-        start_ingest(bucket.ingest(), str(progress)).awaitTermination()
+        watch_bucket(bucket.ingest(), str(progress))
 
     bucket.upload("data/2017/07/03/a.gz", [log_line()])
     bucket.upload("data/2017/07/03/bad.gz", [log_line(agent=None)])

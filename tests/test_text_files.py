@@ -1,12 +1,14 @@
 """Writing and reading text files: names, order and bytes survive. The odd names and lines are made up."""
 
+import random
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from footfall.session import temporary_settings
 from footfall.sinks.text_files import in_blocks, write_text_files
-from footfall.sources.text_files import list_objects, read_numbered_lines, read_tree
+from footfall.sources.text_files import list_objects, read_files, read_tree, with_line_numbers
 from tests.support.compare import assert_rows
 from tests.support.plans import files_read
 from tests.support.rows import MONDAY, files_under, numbered, table, write_file
@@ -47,7 +49,22 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         write_file(tmp_path / name, lines)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert_rows(read_numbered_lines(spark, str(tmp_path), list(files)), numbered(files))
+        lines = read_files(spark, str(tmp_path), list(files))
+        assert_rows(with_line_numbers(lines, lines).select("path", "line_no", "line"), numbered(files))
+        chosen = with_line_numbers(lines.where(F.col("line").isin("", "line 2500")), lines)
+        assert_rows(chosen.select("path", "line_no"), [("packed.gz", 2), ("plain.txt", 2501)])
+
+
+def test_the_lines_of_an_outsized_gzip_file_are_shared_by_many_tasks(spark, tmp_path, no_coalescing):
+    dice = random.Random(1)
+    files = {"giant.gz": [dice.randbytes(100).hex() for _ in range(45_000)], "small.gz": ["a"]}
+    for name, lines in files.items():
+        write_file(tmp_path / name, lines)
+    tree = read_tree(spark, str(tmp_path))
+    assert max(n for _, n in tree.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+    assert_rows(tree.select("path", "line"), [(name, line) for name, _, line in numbered(files)])
+    lines = read_files(spark, str(tmp_path), list(files))
+    assert_rows(with_line_numbers(lines, lines).select("path", "line_no", "line"), numbered(files))
 
 
 def test_a_filter_on_the_name_skips_files_unopened(spark, tmp_path):

@@ -53,10 +53,11 @@ def health(listing: DataFrame, lines: DataFrame) -> DataFrame:
     """
     files = _uploads(listing).select("path", "collector", modified_epoch().alias("uploaded"))
     delay = F.col("uploaded") - F.col("event_epoch")
+    is_ahead, is_stale = delay < 0, delay > ALLOWED_DELAY
     counts = (
         judge_lines(join_hot_keys(lines, files.drop("collector"), ["path"]))
         .groupBy("path")
-        .agg(*state_counts(), F.count_if(delay < 0).alias("n_ahead"), F.count_if(delay > ALLOWED_DELAY).alias("n_stale"))
+        .agg(*state_counts(), F.count_if(is_ahead).alias("n_ahead"), F.count_if(is_stale).alias("n_stale"))
     )
     n_bad = F.sum(F.col("n_rejected") + F.col("n_poison"))
     n_lines = n_bad + F.sum("n_valid")

@@ -56,26 +56,23 @@ def concurrent_sessions(views: DataFrame) -> DataFrame:
     )
 
 
-def _with_share_of_moves(transitions: DataFrame) -> DataFrame:
-    transitions = materialize(transitions)
-    leaving = transitions.groupBy("from_domain").agg(F.sum("n_moves").alias("n_leaving"))
-    joined = join_hot_keys(transitions, leaving, ["from_domain"])
-    return joined.withColumn("share_pct", percent("n_moves", "n_leaving")).drop("n_leaving")
-
-
 def domain_transitions(views: DataFrame) -> DataFrame:
     """The moves from each domain to each other, their users, and their share of all moves leaving the first."""
-    moves = domain_moves(views).groupBy("from_domain", "to_domain")
-    return _with_share_of_moves(moves.agg(F.count("*").alias("n_moves"), F.count_distinct("user_id").alias("n_users")))
+    transitions = materialize(
+        domain_moves(views)
+        .groupBy("from_domain", "to_domain")
+        .agg(F.count("*").alias("n_moves"), F.count_distinct("user_id").alias("n_users"))
+    )
+    leaving = transitions.groupBy("from_domain").agg(F.sum("n_moves").alias("n_leaving"))
+    joined = join_hot_keys(transitions, leaving, ["from_domain"])
+    return joined.select(*transitions.columns, percent("n_moves", "n_leaving").alias("share_pct"))
 
 
 def domain_rank(views: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every domain, with the moves of users as weighted links."""
-    moves = domain_moves(views).groupBy("from_domain", "to_domain").agg(F.count("*").alias("n_moves"))
-    edges = _with_share_of_moves(moves).select("from_domain", "to_domain", F.col("share_pct") / 100)
-    nodes = views.where(has_domain()).select(url_domain()).distinct()
-    scores = page_rank(nodes.toDF("node"), edges.toDF("node", "target", "fraction"), iterations, damping)
-    return scores.toDF("domain", "score")
+    edges = domain_moves(views).groupBy("from_domain", "to_domain").count().toDF("node", "target", "weight")
+    nodes = views.where(has_domain()).select(url_domain().alias("node")).distinct()
+    return page_rank(nodes, edges, iterations, damping).toDF("domain", "score")
 
 
 def impossible_travel(views: DataFrame, least_km: float = 500, top_speed_kmh: float = 1000) -> DataFrame:
@@ -109,7 +106,11 @@ def peak_rates(views: DataFrame, seconds: int = MINUTE) -> DataFrame:
         .withColumn("span_views", F.sum("n").over(span))
         .where(F.col("slice") == own_slice)
         .groupBy("user_id")
-        .agg(peak["span_views"].alias("peak_views"), (-peak["earliness"]).alias("peak_epoch"), F.sum("n").alias("n_views"))
+        .agg(
+            peak["span_views"].alias("peak_views"),
+            (-peak["earliness"]).alias("peak_epoch"),
+            F.sum("n").alias("n_views"),
+        )
     )
 
 

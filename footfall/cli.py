@@ -199,6 +199,7 @@ class _Commands:
         self.subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(self, command: Command, *locations: str) -> argparse.ArgumentParser:
+        """Add a command that requires the named ``LOCATIONS``."""
         name = command.__name__.replace("_", "-")
         parser = self.subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         parser.set_defaults(command=command)

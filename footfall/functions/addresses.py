@@ -16,10 +16,12 @@ def address_chain(addresses: Column) -> Column:
 
 
 def first_address(addresses: Column) -> Column:
+    """The client as it named itself; null if the line names no address."""
     return F.when(addresses != NO_ADDRESS, without_spaces(F.substring_index(addresses, ",", 1)))
 
 
 def last_address(addresses: Column) -> Column:
+    """The nearest hop, which decides the location; null if the line names no address."""
     return F.when(addresses != NO_ADDRESS, without_spaces(F.substring_index(addresses, ",", -1)))
 
 

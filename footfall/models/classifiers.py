@@ -77,6 +77,7 @@ def _standing_on(user_days: DataFrame, today: int) -> DataFrame:
     age = today - F.col("day")
     past_age = F.when(age > 0, age)
     history_views = F.sum(F.when(age > 0, F.col("n")))
+    comes_back = F.some(age.between(-6, 0))
     features = F.array(
         F.log(history_views),
         F.log(F.count(past_age)),
@@ -88,7 +89,7 @@ def _standing_on(user_days: DataFrame, today: int) -> DataFrame:
     )
     return (
         user_days.groupBy("user_id")
-        .agg(history_views.alias("history_views"), F.some(age.between(-6, 0)).alias("label"), features.alias("features"))
+        .agg(history_views.alias("history_views"), comes_back.alias("label"), features.alias("features"))
         .where(F.col("history_views").isNotNull())
         .withColumn("features", array_to_vector("features"))
     )

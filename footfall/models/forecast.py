@@ -66,7 +66,9 @@ def _weekday_scales(history: DataFrame) -> list[float]:
         .collect()
     )
     all_days, all_views = sum(row.days for row in weekdays), sum(row.views for row in weekdays)
-    factors = {row.weekday: (row.views * all_days / all_views + PRIOR_DAYS) / (row.days + PRIOR_DAYS) for row in weekdays}
+    factors = {
+        row.weekday: (row.views * all_days / all_views + PRIOR_DAYS) / (row.days + PRIOR_DAYS) for row in weekdays
+    }
     return [factors.get(weekday, 1.0) / (all_days or 1) for weekday in range(7)]
 
 
@@ -79,7 +81,8 @@ def _daily_curves(history: DataFrame) -> DataFrame:
     world = dict(spread.groupBy("hour_of_day").agg(F.sum("views")).orderBy("hour_of_day").collect())
     world_shares = [world.get(hour, 0.0) / (sum(world.values()) or 1) for hour in range(24)]
 
-    prior = history.select("country").distinct().select("*", F.posexplode(F.lit(world_shares)).alias("hour_of_day", "share"))
+    countries = history.select("country").distinct()
+    prior = countries.select("country", F.posexplode(F.lit(world_shares)).alias("hour_of_day", "share"))
     total = F.sum("views").over(Window.partitionBy("country"))
     own_share = (F.col("views") + PRIOR_VIEWS * F.col("share")) / (total + PRIOR_VIEWS)
     return (

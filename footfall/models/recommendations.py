@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import event_epoch
 from footfall.functions.urls import has_domain, url_domain
-from footfall.operators.joins import join_hot_keys
+from footfall.operators.joins import join_hot_keys, spread
 from footfall.operators.ranking import rank_all, top_per_group
 from footfall.storage.scratch import materialize
 
@@ -47,7 +47,8 @@ def recommend_domains(views: DataFrame, cutoff: int, size: int = 10, iterations:
     )
     domains = materialize(
         visits.groupBy("domain").agg(
-            (F.sum("say") / F.lit(total_say)).alias("share"), (PRIOR_VISITS * F.count("*") / F.lit(n_pairs)).alias("prior")
+            (F.sum("say") / F.lit(total_say)).alias("share"),
+            (PRIOR_VISITS * F.count("*") / F.lit(n_pairs)).alias("prior"),
         )
     )
 
@@ -84,7 +85,8 @@ def _regrouped(visits: DataFrame, members: DataFrame, domains: DataFrame) -> Dat
     sizes = tastes.groupBy("community").agg(F.sum("say").alias("size"))
     compared = join_hot_keys(join_hot_keys(tastes, sizes, ["community"]), domains, ["domain"])
     homes = _best(compared, "domain", F.col("say") - F.col("size") * F.col("share"))
-    votes = join_hot_keys(visits, homes, ["domain"]).groupBy("user_id", "community").agg(F.sum("telling").alias("votes"))
+    ballots = join_hot_keys(visits, homes, ["domain"])
+    votes = ballots.groupBy("user_id", "community").agg(F.sum("telling").alias("votes"))
     return _best(votes, "user_id", F.col("votes"))
 
 
@@ -96,9 +98,9 @@ def _first_unvisited(members: DataFrame, rankings: DataFrame, pairs: DataFrame,
     """
     depth = F.col("n_visited") + size
     page_end = F.least(F.col("page") + RANKS_PER_PAGE - 1, depth)
+    pages = members.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_PAGE))))
     wanted = (
-        members.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_PAGE))))
-        .repartition("user_id", "page")
+        spread(pages, "user_id", "page")
         .withColumn("community", F.explode(F.array("community", F.lit(EVERYONE))))
         .select("user_id", "community", F.explode(F.sequence("page", page_end)).alias("rank"))
     )

@@ -73,7 +73,7 @@ def _excess(signal: Column, quartiles: list[float] | None) -> Column:
 
 
 def _signals(views: DataFrame) -> DataFrame:
-    epoch = F.col("epoch")
+    epoch = event_epoch()
     is_unknown = (F.col("user_agent.browser_family") == OTHER) | (F.col("user_agent.os_family") == OTHER)
     counted = {
         "minutes": period_number(epoch, MINUTE),
@@ -84,7 +84,7 @@ def _signals(views: DataFrame) -> DataFrame:
     }
     n_views = facets.total("days")
     activity = (
-        facets.facet_counts(views.withColumn("epoch", event_epoch()), ["user_id"], counted, F.count_if(is_unknown).alias("unknown"))
+        facets.facet_counts(views, ["user_id"], counted, F.count_if(is_unknown).alias("unknown"))
         .groupBy("user_id")
         .agg(
             n_views.alias("n_views"),
@@ -95,13 +95,13 @@ def _signals(views: DataFrame) -> DataFrame:
             (facets.total("days", "unknown") / n_views).alias("unknown_agents"),
         )
     )
-    log_pause = F.log("pause")
+    haste, regularity = -F.avg(F.log("pause")), -F.stddev_pop(F.log("pause"))
     rhythm = (
         consecutive_steps(views.select("user_id", event_epoch()), slice_seconds=DAY)
         .select("user_id", (F.col("after.epoch") - F.col("before.epoch")).alias("pause"))
         .where(F.col("pause") <= SESSION_GAP)
         .groupBy("user_id")
-        .agg((-F.avg(log_pause)).alias("haste"), (-F.stddev_pop(log_pause)).alias("regularity"), F.count("*").alias("n"))
+        .agg(haste.alias("haste"), regularity.alias("regularity"), F.count("*").alias("n"))
         .where(F.col("n") >= LEAST_VIEWS - 1)
     )
     return activity.join(rhythm, "user_id", "left")

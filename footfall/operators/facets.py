@@ -33,6 +33,7 @@ def total(facet: str, measure: str = "n") -> Column:
 
 
 def different(facet: str) -> Column:
+    """The number of different values."""
     return F.count_if(_of(facet))
 
 

@@ -1,70 +1,76 @@
 """Iterative graph algorithms. Progress is stored reliably as they go, so a lost executor costs little."""
 
-from collections.abc import Sequence
-from itertools import batched, count
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_hot_keys
 from footfall.storage.scratch import materialize
 
-HOPS_PER_JOB = 5
+POOL = -1
+ITERATIONS_PER_CHECKPOINT = 5
+CONTRACTIONS_PER_ORDER = 3
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of every ``node`` after a fixed number of iterations; scores sum to 1.
 
-    ``edges`` has ``node``, ``target`` and the ``fraction`` of the node's score that the target gets. A node
-    without edges hands its score to all nodes evenly.
+    ``edges`` has ``node``, ``target`` and ``weight``. A node hands out its score in proportion to the weights of its
+    edges, or evenly to all nodes if it has none. The iterations run on numbers, not on the names of the nodes.
+    """
+    numbers = materialize(nodes.select("node", F.monotonically_increasing_id().alias("number")))
+    links = materialize(_links_with_pool(materialize(_renamed(edges, numbers, "node", "target")), numbers))
+
+    from_pool = F.col("node") == POOL
+    handed_out = damping * F.col("score") + F.when(from_pool, 1 - damping).otherwise(0)
+    scores = links.where(from_pool).select("target", "fraction").toDF("node", "score")
+    for iteration in range(iterations):
+        if iteration and iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+        received = join_hot_keys(links, scores, ["node"]).groupBy("target").agg(F.sum(F.col("fraction") * handed_out))
+        scores = received.toDF("node", "score")
+    return numbers.join(scores.toDF("number", "score"), "number").select("node", "score")
+
 
-    Each iteration gives all nodes an equal base and moves the earlier bases one more hop along the edges. So
-    it is enough to follow one unit per node hop by hop, and to weigh the hops by their bases at the end. No
-    hop waits for a global sum, and several share one job and one shuffle of the edges.
+def _links_with_pool(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The ``fraction`` that each ``node`` hands to each ``target``, with one more node that links to all evenly.
+
+    That pool stands in for the dead ends: it receives whatever they receive, and so always holds the sum of their
+    scores. No iteration has to wait for that sum to be taken.
     """
-    links = materialize(edges.union(nodes.select("node", "node", F.lit(0.0))))
-    reach = links.where(F.col("node") == F.col("target")).select("node", F.lit(1.0).alias("hop_0")).distinct()
-    arrivals = _by_hop(reach, [0])
-    for hops in batched(range(1, iterations + 1), HOPS_PER_JOB):
-        for hop in hops:
-            kept = [F.expr(f"max(if(node = target, hop_{done}, NULL)) AS hop_{done}") for done in range(hops[0], hop)]
-            moved = F.sum(damping * F.col("fraction") * F.col(f"hop_{hop - 1}")).alias(f"hop_{hop}")
-            reach = join_hot_keys(links, reach, ["node"]).groupBy("target").agg(*kept, moved)
-            reach = reach.withColumnRenamed("target", "node")
-        reach = materialize(reach)
-        arrivals = arrivals.union(_by_hop(reach, hops))
-
-    mass = dict(arrivals.groupBy("hop").sum("amount").collect())
-    bases: list[float] = []
-    for _ in range(iterations + 1):
-        on_the_way = sum(base * mass.get(hop, 0) for hop, base in enumerate(bases, start=1))
-        bases.insert(0, (1 - on_the_way) / mass.get(0, 1))
-    return arrivals.groupBy("node").agg(F.sum(F.col("amount") * F.get(F.lit(bases), "hop")).alias("score"))
-
-
-def _by_hop(reach: DataFrame, hops: Sequence[int]) -> DataFrame:
-    pairs = ", ".join(f"{hop}, hop_{hop}" for hop in hops)
-    return reach.selectExpr("node", f"stack({len(hops)}, {pairs}) AS (hop, amount)")
+    leaving = edges.groupBy("node").agg(F.sum("weight").alias("leaving"))
+    links = (
+        join_hot_keys(edges, leaving, ["node"])
+        .select("node", "target", (F.col("weight") / F.col("leaving")).alias("fraction"))
+        .union(numbers.select(F.lit(POOL), "number", F.lit(1 / max(numbers.count(), 1))))
+    )
+    to_dead_ends = join_hot_keys(links, leaving.toDF("target", "leaving"), ["target"], "left_anti")
+    return links.union(to_dead_ends.groupBy("node").agg(F.lit(POOL), F.sum("fraction")))
+
+
+def _renamed(edges: DataFrame, names: DataFrame, *ends: str) -> DataFrame:
+    """Replace the nodes in the columns ``ends``. ``names`` has two columns: the old name and the new one."""
+    for end in ends:
+        edges = join_hot_keys(edges, names.toDF(end, "_new"), [end]).drop(end).withColumnRenamed("_new", end)
+    return edges
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another by ``edges`` (``a``, ``b``) the ``root`` of its component.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node takes the name of its neighbour
-    with the least hash, itself included, and the edges are renamed. The graph shrinks by a constant factor
-    each time, so even a long chain needs a logarithmic number of iterations. No neighbour list is gathered.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node takes the name of its least neighbour,
+    itself included, and the edges are renamed. Keeping one order for a few contractions swallows stars at once.
+    Drawing a new one then shrinks any graph by a constant factor, so even a long chain needs only a logarithmic
+    number of contractions. No neighbour list is gathered.
     """
     renamings = []
     edges = _simplified(edges)
-    for seed in count():
+    for contraction in count():
         if edges.isEmpty():
             break
-        names = materialize(_least_neighbours(edges, seed))
-        renamings.append(names)
-        for end in ("a", "b"):
-            edges = join_hot_keys(edges, names.withColumnRenamed("node", end), [end])
-            edges = edges.drop(end).withColumnRenamed("root", end)
-        edges = _simplified(edges)
+        renamings.append(materialize(_least_neighbours(edges, seed=contraction // CONTRACTIONS_PER_ORDER)))
+        edges = _simplified(_renamed(edges, renamings[-1], "a", "b"))
 
     roots = edges.toDF("node", "root")
     for names in reversed(renamings):
@@ -75,14 +81,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
+    return materialize(ordered.toDF("a", "b").distinct())
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lesser_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in "ab"])
+    """Seed 0 orders the nodes by name, any other at random."""
+
+    def ordered(end: str) -> Column:
+        lot = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(lot.alias("lot"), F.col(end).alias("name"))
+
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("candidate"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ordered("a"), ordered("b")).alias("lesser"))
         .groupBy("node")
-        .agg(F.min("candidate")["name"].alias("root"))
+        .agg(F.min("lesser")["name"].alias("root"))
     )

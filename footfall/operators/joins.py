@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_OVERHEAD_BYTES = 32
@@ -25,6 +25,10 @@ def join_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     which fails next to any aggregation by the same keys. Adding the keys' hash as one more join key gives
     the join a partitioning of its own.
     """
-    spread = F.xxhash64(*keys)
-    joined = rows.withColumn("_spread", spread).join(table.withColumn("_spread", spread), [*keys, "_spread"], how)
-    return joined.drop("_spread")
+    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return rows.join(table, [*keys, "_hash"], how).drop("_hash")
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out by ``keys`` ahead of a step that multiplies them. Spark would size its tasks by their input."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -44,10 +44,12 @@ SHARE_FIELDS = {"browser": "user_agent.browser_family", "os": "user_agent.os_fam
 
 
 def counted_facets() -> dict[str, Column]:
+    """What the four count reports count."""
     return {"users": F.col("user_id"), "domains": url_domain()}
 
 
 def report_facets() -> dict[str, Column]:
+    """Everything that the seven reports group by."""
     return counted_facets() | agent_labels()
 
 

@@ -93,4 +93,5 @@ def judge_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def good_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The files with a valid line and no poison line, judged as by :func:`judge_files`."""
     return judge_files(files, lines).where(F.col("outcome") == "processed")

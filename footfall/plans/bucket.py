@@ -98,6 +98,5 @@ def quarantine_results(entries: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 def flat_records(published: DataFrame) -> DataFrame:
     """The published records as plain columns, with their day folder."""
-    return published.select(
-        day_folder(F.col("output")).alias("folder"), "user_id", "url", F.col("event_epoch").cast("long"), *flat_members()
-    )
+    folder = day_folder(F.col("output")).alias("folder")
+    return published.select(folder, "user_id", "url", F.col("event_epoch").cast("long"), *flat_members())

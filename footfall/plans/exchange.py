@@ -78,6 +78,7 @@ class CompactRecords:
             rows.hint("rebalance", "kind", *DAY_FOLDERS).write.partitionBy("kind", *DAY_FOLDERS).parquet(folder)
 
     def read(self) -> DataFrame:
+        """All records, with their ``event_day``."""
         records = self.commits.read_latest(COMPACT_SCHEMA, "kind=records")
         return records.withColumn("event_day", F.make_date(*DAY_FOLDERS)).drop(*DAY_FOLDERS)
 
@@ -85,9 +86,11 @@ class CompactRecords:
         """The records from ``start`` to ``end``, both included. Only the days of that range are opened."""
         check_range(start, end)
         first_day, last_day = (utc_date(F.lit(min(max(bound, 0), LAST_EPOCH))) for bound in (start, end))
-        return self.read().where(F.col("event_day").between(first_day, last_day) & F.col("event_epoch").between(start, end))
+        days = self.read().where(F.col("event_day").between(first_day, last_day))
+        return days.where(F.col("event_epoch").between(start, end))
 
     def read_quarantine(self) -> DataFrame:
+        """The lines that the last rebuild could not file under a day."""
         return self.commits.read_latest("file_name string, line string", "kind=quarantine").select("file_name", "line")
 
 

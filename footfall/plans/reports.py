@@ -25,6 +25,7 @@ class ReversedRange(ValueError):
 
 
 def check_range(start: int, end: int) -> None:
+    """Raise :class:`ReversedRange` if the range starts after its end."""
     if start > end:
         raise ReversedRange(f"start_date {start} lies after end_date {end}")
 

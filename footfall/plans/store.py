@@ -66,6 +66,7 @@ class RecordStore:
         return store
 
     def read(self) -> DataFrame:
+        """All stored page views."""
         return self.table.read().drop("source_day")
 
     def replace_files(self, records: DataFrame) -> DataFrame:

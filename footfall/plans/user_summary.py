@@ -12,10 +12,13 @@ SUMMARY_SCHEMA = "user_id string, n_views bigint, first_epoch bigint, last_epoch
 
 
 class UserSummary:
+    """The summary stored at ``root``, partitioned by event day."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.table = DailyTable(spark, root, SUMMARY_SCHEMA, "event_day")
 
     def read(self) -> DataFrame:
+        """The views of each day and user, with their first and last time."""
         return self.table.read().select("event_day", "user_id", "n_views", "first_epoch", "last_epoch")
 
     def merge(self, views: DataFrame, batch_id: str) -> None:

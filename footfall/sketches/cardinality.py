@@ -47,7 +47,8 @@ def range_totals(sketches: DataFrame) -> DataFrame:
             "first_day",
             F.col("event_day").alias("last_day"),
             F.sum("n_views").over(running).alias("n_views"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name).over(running)).alias(f"est_{name}") for name in counted_facets()],
+            F.hll_sketch_estimate(F.hll_union_agg("users").over(running)).alias("est_users"),
+            F.hll_sketch_estimate(F.hll_union_agg("domains").over(running)).alias("est_domains"),
         )
     )
 
@@ -60,7 +61,8 @@ def once_only(views: DataFrame, sampled_keys: int = SAMPLED_KEYS) -> DataFrame:
     """
     keys = counted_facets()
     totals = views.agg(*[F.hll_sketch_estimate(_sketch(value)).alias(name) for name, value in keys.items()]).first()
-    sampled = {name: F.when(in_sample(sampled_keys / max(totals[name], 1), value), value) for name, value in keys.items()}
+    rates = {name: sampled_keys / max(totals[name], 1) for name in keys}
+    sampled = {name: F.when(in_sample(rates[name], value), value) for name, value in keys.items()}
 
     def estimates(name: str) -> Column:
         total = F.lit(totals[name]).cast("long")

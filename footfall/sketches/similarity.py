@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.domains import audiences
-from footfall.operators.joins import join_hot_keys
+from footfall.operators.joins import join_hot_keys, spread
 from footfall.storage.scratch import materialize
 
 # A pair with similarity 0.5 agrees in at least one of these bands 99 times in 100.
@@ -14,26 +14,53 @@ LEAST_USERS_PER_BAND = 3
 USER_TAG_MASK = (1 << 16) - 1
 THETA_BITS = 10
 DOMAINS_PER_TILE = 256
+USERS_PER_PART = 1000
 
 
 def similar_domains(views: DataFrame, least_users: int = 10, least_similarity: float = 0.4) -> DataFrame:
     """Pairs of domains whose audiences have about ``least_similarity`` (Jaccard) or more.
 
-    Only domains that agree in a whole band of MinHashes are compared. The comparison uses theta sketches,
-    which are exact up to a thousand users and never exceed 16 kB.
+    Domains with the very same audience are compared as one, and only with those that agree in a whole band of
+    MinHashes. The comparison uses theta sketches, which are exact up to a thousand users and never exceed 16 kB.
     """
     members = materialize(audiences(views).select("domain", F.xxhash64("user_id").alias("user")))
-    large = members.groupBy("domain").count().where(F.col("count") >= least_users)
-    members = join_hot_keys(members, large, ["domain"], "left_semi")
-    sketches = materialize(members.groupBy("domain").agg(F.theta_sketch_agg("user", THETA_BITS).alias("sketch")))
+    twins = materialize(_with_leaders(members, least_users))
+    leaders = join_hot_keys(members, twins.where(F.col("domain") == F.col("leader")), ["domain"])
+    part = F.pmod("user", F.ceil(F.col("n_users") / USERS_PER_PART))
+    pairs = _estimated_pairs(spread(leaders, "domain", part).select("domain", "user"))
+    return _with_twins(pairs.where(F.col("est_similarity") >= least_similarity), twins.select("leader", "domain"))
+
+
+def _with_leaders(members: DataFrame, least_users: int) -> DataFrame:
+    """Each domain with enough users, and its ``leader``: the least domain that has the very same audience."""
+    domains = (
+        members.groupBy("domain")
+        .agg(F.count("*").alias("n_users"), F.bit_xor("user").alias("audience"))
+        .where(F.col("n_users") >= least_users)
+    )
+    return join_hot_keys(domains, domains.groupBy("audience").agg(F.min("domain").alias("leader")), ["audience"])
+
 
+def _estimated_pairs(members: DataFrame) -> DataFrame:
+    sketches = materialize(members.groupBy("domain").agg(F.theta_sketch_agg("user", THETA_BITS).alias("sketch")))
     pairs = candidate_pairs(members)
     for side in ("a", "b"):
         pairs = join_hot_keys(pairs, sketches.toDF(f"domain_{side}", side), [f"domain_{side}"])
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_BITS + 1))
-    estimated = pairs.select("domain_a", "domain_b", F.least(both / either, F.lit(1.0)).alias("est_similarity"))
-    return estimated.where(F.col("est_similarity") >= least_similarity)
+    return pairs.select("domain_a", "domain_b", F.least(both / either, F.lit(1.0)).alias("est_similarity"))
+
+
+def _with_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
+    """Spell the result out: what holds for a leader holds for its twins, and twins are wholly alike."""
+    alike = twins.where(F.col("domain") != F.col("leader")).select("leader", "leader", F.lit(1.0)).distinct()
+    pairs = pairs.union(alike).toDF("leader_a", "leader_b", "est_similarity")
+    half_spelled = spread(join_hot_keys(pairs, twins.toDF("leader_a", "a"), ["leader_a"]), "a")
+    return (
+        join_hot_keys(half_spelled, twins.toDF("leader_b", "b"), ["leader_b"])
+        .where((F.col("leader_a") != F.col("leader_b")) | (F.col("a") < F.col("b")))
+        .select(F.least("a", "b").alias("domain_a"), F.greatest("a", "b").alias("domain_b"), "est_similarity")
+    )
 
 
 def candidate_pairs(members: DataFrame, domains_per_tile: int = DOMAINS_PER_TILE) -> DataFrame:
@@ -43,14 +70,14 @@ def candidate_pairs(members: DataFrame, domains_per_tile: int = DOMAINS_PER_TILE
     unrelated domains into one huge bucket. Each hash therefore carries a tag of its user in its low bits, and
     a band counts only if enough different users won its minima.
     """
-    tag = f"(user & {USER_TAG_MASK})"
-    minima = ", ".join(f"min(xxhash64(user, band, {row}) & ~{USER_TAG_MASK}L | {tag})" for row in range(HASHES_PER_BAND))
+    tag = F.col("user").bitwiseAND(USER_TAG_MASK)
+    hashes = [F.xxhash64("user", "band", F.lit(row)) for row in range(HASHES_PER_BAND)]
+    minima = [F.min(hashed.bitwiseAND(~USER_TAG_MASK).bitwiseOR(tag)) for hashed in hashes]
     winners = F.array_distinct(F.transform("minima", lambda minimum: minimum.bitwiseAND(USER_TAG_MASK)))
     buckets = materialize(
-        members.hint("rebalance", "domain")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
         .groupBy("domain", "band")
-        .agg(F.expr(f"array({minima})").alias("minima"))
+        .agg(F.array(*minima).alias("minima"))
         .where(F.size(winners) >= LEAST_USERS_PER_BAND)
         .select(F.xxhash64("band", "minima").alias("bucket"), "domain")
     )

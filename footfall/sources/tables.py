@@ -54,4 +54,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables, each as :func:`read_table` gives it."""
     return [read_table(spark, folder, name) for name in names]

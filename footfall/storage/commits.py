@@ -1,10 +1,12 @@
 """All-or-nothing updates of Parquet tables.
 
 Overwriting a Parquet folder in place loses data when the job dies halfway. Here every update goes to a
-new numbered subfolder, which counts only once a marker file stands in it. Nothing is ever removed, so
-readers that started earlier are not disturbed. A table takes one writer at a time.
+new numbered subfolder, which counts only once it has a marker file. The markers share one folder, so a single
+listing finds them all. Nothing is ever removed, so readers that started earlier are not disturbed. A table takes one
+writer at a time.
 """
 
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from footfall.storage import folders
 
-MARKER = "_committed"
+MARKERS = "_committed"
+DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -28,23 +31,23 @@ class Commits:
 
     def finished(self) -> list[str]:
         """The folders of all finished updates, oldest first."""
-        markers = folders.matching(self.spark, self.root, f"commit=*/{MARKER}*")
-        return [marker.rpartition("/")[0] for marker in markers]
+        markers = folders.matching(self.spark, f"{self.root}/{MARKERS}", "commit=*")
+        return [f"{self.root}/{posixpath.basename(marker).partition('-')[0]}" for marker in markers]
 
     def has(self, label: str) -> bool:
         """Whether an update with this label has finished; the test for a replayed batch."""
-        return bool(folders.matching(self.spark, self.root, f"commit=*/{_marker_name(label)}"))
+        return bool(folders.matching(self.spark, f"{self.root}/{MARKERS}", _marker_name("?" * DIGITS, label)))
 
     @contextmanager
     def open(self, label: str = "") -> Iterator[str]:
         """Give a new folder to write to, and mark it finished if the block ends without an error."""
         begun = folders.matching(self.spark, self.root, "commit=*")
-        number = int(begun[-1].rpartition("=")[2]) + 1 if begun else 1
-        folder = f"{self.root}/commit={number:09d}"
-        yield folder
-        folders.make_marker(self.spark, f"{folder}/{_marker_name(label)}")
+        number = str(int(begun[-1][-DIGITS:]) + 1 if begun else 1).zfill(DIGITS)
+        yield f"{self.root}/commit={number}"
+        folders.make_marker(self.spark, f"{self.root}/{MARKERS}/{_marker_name(number, label)}")
 
     def write(self, rows: DataFrame, label: str = "") -> None:
+        """Add an update that holds these rows."""
         with self.open(label) as folder:
             rows.write.parquet(folder)
 
@@ -62,8 +65,8 @@ class Commits:
             return self.spark.read.schema(schema).parquet(*map(folders.literal, locations))
 
 
-def _marker_name(label: str) -> str:
-    return f"{MARKER}-{quote(label, safe='')}" if label else MARKER
+def _marker_name(number: str, label: str) -> str:
+    return f"commit={number}-{quote(label, safe='')}"
 
 
 class DailyTable:

@@ -1,7 +1,8 @@
 """Ingesting log files continuously as they arrive, each exactly once.
 
 The stream carries the listing of the bucket, not its lines. Each batch of files goes through the same ingest
-as a scheduled run, so empty and unreadable files get their ledger entries too.
+as a scheduled run, so empty and unreadable files get their ledger entries too. A stream sees each key once: a file
+that is uploaded again under its old key is left to a catch-up run.
 """
 
 from pyspark.sql import DataFrame

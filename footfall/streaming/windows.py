@@ -102,11 +102,12 @@ class DistinctViews(StreamJob):
     schema = "user_id string, url string, event_epoch bigint, source_path string"
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
+        is_new = F.min("batch_time") == F.max("batch_time")
         return (
             timely_views(stream)
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("user_id", "url", "event_time")
-            .agg(F.min("source_path").alias("source_path"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg(F.min("source_path").alias("source_path"), is_new.alias("is_new"))
         )
 
     def finish(self, batch: DataFrame) -> DataFrame:

@@ -124,7 +124,9 @@ def _log_files(dice: random.Random) -> dict[str, list[str]]:
     crowd = [
         log_line(
             user=f"{dice.randrange(40):040d}",
-            addresses=dice.choice([f"10.0.0.{dice.randrange(90)}, 5.0.0.1", "-", f"10.1.0.{dice.randrange(60)},7.7.7.7"]),
+            addresses=dice.choice(
+                [f"10.0.0.{dice.randrange(90)}, 5.0.0.1", "-", f"10.1.0.{dice.randrange(60)},7.7.7.7"]
+            ),
             agent=dice.choice(["Fox/3", "hoot", "NewApp/1.2 wisp/3", "OldApp/7 wisp/4", "box (v12)", "box (v3)", "-"]),
         )
         for _ in range(120)
@@ -164,7 +166,9 @@ def _views(dice: random.Random) -> list[tuple]:
         at = dice.choice(starts) - dice.randrange(3)
         for _ in range(dice.randrange(1, 6)):
             at += dice.choice(pauses)
-            source = dice.choice(["data/2017/07/18/good.gz", "data/2017/07/18/damaged.gz", "data/2017/07/01/good.gz", "x"])
+            source = dice.choice(
+                ["data/2017/07/18/good.gz", "data/2017/07/18/damaged.gz", "data/2017/07/01/good.gz", "x"]
+            )
             loaded = max(at + dice.choice(delays), MONDAY - 12 * DAY)
             rows.append(view(user, at, dice.choice(urls), dice.choice(places), dice.choice(agents), source, loaded))
     burst = [view("robot", MONDAY + 3570 + 3 * step, "http://spike/x") for step in range(25)]
@@ -174,7 +178,12 @@ def _views(dice: random.Random) -> list[tuple]:
 def awkward_rows() -> dict[str, list[tuple]]:
     dice = random.Random(11)
     log_files = _log_files(dice)
-    without_lines = ["data/2017/07/21/empty.gz", "data/2017/07/22/empty.gz", "data/2017/07/20/x.gz.md5", "data/index.json"]
+    without_lines = [
+        "data/2017/07/21/empty.gz",
+        "data/2017/07/22/empty.gz",
+        "data/2017/07/20/x.gz.md5",
+        "data/index.json",
+    ]
     modified = {path: MARK + 1 + index for index, path in enumerate([*log_files, *without_lines, "tools/late.gz"])}
     modified |= {"data/2017/07/20/at-the-mark.gz": MARK, "data/2017/07/20/retry.gz": 999_999_999}
     bounds = [None, " 5 ", "-7", str(MONDAY), str(MONDAY + 1), "9" * 18, "9" * 19, "", "+5", "\t5"]
@@ -208,7 +217,12 @@ def awkward_rows() -> dict[str, list[tuple]]:
             }
         ),
         "page_views": _views(dice),
-        "geo_blocks": [(0, 0, 0.0, 0.0, "Zero", None), *GEO_BLOCKS, *neighbours, (2**32 - 1, 2**32 - 1, 1.0, 1.0, "", "")],
+        "geo_blocks": [
+            (0, 0, 0.0, 0.0, "Zero", None),
+            *GEO_BLOCKS,
+            *neighbours,
+            (2**32 - 1, 2**32 - 1, 1.0, 1.0, "", ""),
+        ],
         "agent_rules": [*AGENT_RULES, ("os", 20, "^never$", "Dead"), ("os", 5, r"Pocket ..\x00", "Odd ${line} ends")],
         "report_requests": [
             (number, dice.choice(routes), dice.choice(bounds), dice.choice(bounds[:6])) for number in range(300)

@@ -1,7 +1,6 @@
 """The models beat their baselines on held-out data, and nothing held out leaks into them."""
 
 import math
-import random
 import re
 from collections import Counter, defaultdict
 
@@ -73,7 +72,8 @@ def test_agents_are_labelled_and_split(spark, tables):
 
 
 def test_mobile_flag_is_learned_without_the_test_labels(spark, large_tables):
-    tested = {row.agent: row for row in queries.mobile_classifier(spark, large_tables).where("split = 'test'").collect()}
+    scored = queries.mobile_classifier(spark, large_tables)
+    tested = {row.agent: row for row in scored.where("split = 'test'").collect()}
     assert len(tested) >= 100
     assert np.mean([row.predicted == row.label for row in tested.values()]) >= 0.93
 
@@ -134,7 +134,9 @@ def test_recommendations_beat_popularity(spark, real_tables):
     audience = Counter(domain for domains in visited.values() for domain in domains)
     popular = sorted(audience, key=lambda domain: (-audience[domain], domain))
     later = sets_by(
-        (v.user, v.domain) for v in views if v.user in visited and v.domain in audience and v.domain not in visited[v.user]
+        (v.user, v.domain)
+        for v in views
+        if v.user in visited and v.domain in audience and v.domain not in visited[v.user]
     )
     offered = sets_by((row.user_id, row.domain) for row in queries.domain_recommendations(spark, real_tables).collect())
     hits = sum(bool(new & offered[user]) for user, new in later.items())

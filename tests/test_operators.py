@@ -97,7 +97,9 @@ def test_the_matching_rule_of_lowest_priority_wins(spark, rules_per_pass):
     assert_rows(classed, [(text, *classes(text)) for text in texts])
 
 
-@pytest.mark.parametrize(("broadcast_bytes", "join"), [(geo.BROADCAST_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "join"), [(geo.BROADCAST_BYTES, "BroadcastHashJoin"), (0, "SortMergeJoin")]
+)
 def test_an_address_takes_only_the_range_that_holds_it(spark, broadcast_bytes, join):
     blocks = [*GEO_BLOCKS, (4095, 4096, 1.0, 1.0, "Border", None), (4097, 4097, 2.0, 2.0, "Next", None)]
     numbers = [edge + step for block in blocks for edge in block[:2] for step in (-1, 0, 1)] + [4096] * 50
@@ -138,11 +140,15 @@ def test_a_malformed_network_is_refused(spark, network):
 @pytest.mark.parametrize("slice_seconds", [1, 7, 10_000])
 def test_steps_pair_up_across_slices(spark, slice_seconds):
     dice = random.Random(2)
-    steps = [(dice.choice(["hot", "hot", f"u{dice.randrange(40)}"]), dice.randrange(-50, 200), dice.choice("ab")) for _ in range(600)]
+    steps = [
+        (dice.choice(["hot", "hot", f"u{dice.randrange(40)}"]), dice.randrange(-50, 200), dice.choice("ab"))
+        for _ in range(600)
+    ]
     timelines = defaultdict(set)
     for user, *step in steps:
         timelines[user].add(tuple(step))
-    pairs = sequences.consecutive_steps(spark.createDataFrame(steps, "user_id string, epoch bigint, url string"), slice_seconds)
+    rows = spark.createDataFrame(steps, "user_id string, epoch bigint, url string")
+    pairs = sequences.consecutive_steps(rows, slice_seconds)
     assert_rows(pairs, [(user, *pair) for user, found in timelines.items() for pair in pairwise(sorted(found))])
 
 
@@ -167,7 +173,13 @@ def test_a_large_group_is_ranked_by_many_tasks(spark, no_coalescing):
         ],
         [
             (line, None)
-            for line in ("", log_line(agent=None), log_line(user="-"), log_line(date="2015-02-29"), log_line(time="17:01"))
+            for line in (
+                "",
+                log_line(agent=None),
+                log_line(user="-"),
+                log_line(date="2015-02-29"),
+                log_line(time="17:01"),
+            )
         ],
     ],
     ids=["plain meaning", "beyond repair"],

@@ -11,7 +11,8 @@ from tests.support.rows import record_line, write_file
 
 
 def record(user, timestamp, url, mobile, family):
-    return record_line(user, timestamp, url, user_agent={"mobile": mobile, "browser_family": family, "os_family": "Kite"})
+    agent = {"mobile": mobile, "browser_family": family, "os_family": "Kite"}
+    return record_line(user, timestamp, url, user_agent=agent)
 
 
 @pytest.fixture(scope="module")
@@ -72,5 +73,6 @@ def test_bounds_are_compared_as_numbers(spark, folder):
 
 
 def test_answers_do_not_depend_on_how_ranges_are_bundled(spark, sample_tables):
-    answers = answer_requests(*read_tables(spark, sample_tables, "report_requests", "record_lines"), ranges_per_bundle=2)
+    requests, lines = read_tables(spark, sample_tables, "report_requests", "record_lines")
+    answers = answer_requests(requests, lines, ranges_per_bundle=2)
     assert_matches_sql(answers, REPORT_REQUEST_ANSWERS, sample_tables)

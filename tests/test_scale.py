@@ -21,7 +21,8 @@ LONGEST_COMPILED_METHOD = 8000
 SINGLE_PLAN_QUERIES = [
     name
     for name, query in QUERIES.items()
-    if query.__module__ in (operators.__name__, analytics.__name__) and name not in ("domain_rank", "visitor_components")
+    if query.__module__ in (operators.__name__, analytics.__name__)
+    and name not in ("domain_rank", "visitor_components")
 ]
 
 
@@ -39,7 +40,8 @@ def test_enrichment_shuffles_no_line(spark, large_tables):
 
 
 def test_a_report_parses_each_line_once_and_only_for_its_own_members(spark, sample_tables):
-    plan = plan_text(reports.report_on_lines(read_table(spark, sample_tables, "record_lines"), "stats_device"), "simple")
+    lines = read_table(spark, sample_tables, "record_lines")
+    plan = plan_text(reports.report_on_lines(lines, "stats_device"), "simple")
     assert plan.count("from_json(") == 1
     assert "mobile" in plan and "latitude" not in plan and "os_family" not in plan
 
@@ -57,7 +59,8 @@ def test_generated_code_is_short_enough_to_be_compiled(spark, sample_tables, nam
 
 
 def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark):
-    rows = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 60_000, 1, 8).select(key.alias("key"), "id")
     sizes = rows.groupBy("key").agg(F.count("*").alias("n"))
     joined = join_hot_keys(rows, sizes, ["key"]).groupBy("key").agg(F.struct(F.max("n"), F.sum("id")))
     as_if_large = {

@@ -11,7 +11,7 @@ from footfall.operators.sql import DECODED_RECORDS
 from footfall.sketches import cardinality, frequencies, queries, similarity
 from footfall.sources.tables import read_table
 from tests.support.brute import load_views, sets_by
-from tests.support.compare import run_sql
+from tests.support.compare import assert_rows, run_sql
 from tests.support.rows import numbered, record_line, table, view
 
 
@@ -139,6 +139,14 @@ def test_users_who_are_everywhere_make_no_candidates(spark):
 
 
 def test_mirror_sites_are_all_paired_when_their_bucket_is_cut_up(spark):
-    members = spark.createDataFrame([(f"d{n:02}", user) for n in range(30) for user in range(50)], "domain string, user bigint")
+    rows = [(f"d{n:02}", user) for n in range(30) for user in range(50)]
+    members = spark.createDataFrame(rows, "domain string, user bigint")
     pairs = similarity.candidate_pairs(members, domains_per_tile=4).collect()
     assert sorted(pairs) == list(combinations([f"d{n:02}" for n in range(30)], 2))
+
+
+def test_domains_with_one_audience_pair_with_each_other_and_with_their_likes(spark):
+    audiences = {name: range(20) for name in "ace"} | {name: range(5, 25) for name in "bd"} | {"f": range(90, 110)}
+    rows = [view(str(user), url=f"http://{name}/x") for name, users in audiences.items() for user in users]
+    expected = [(a, b, 1.0 if audiences[a] == audiences[b] else 0.6) for a, b in combinations("abcde", 2)]
+    assert_rows(similarity.similar_domains(table(spark, "page_views", rows)), expected)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.storage import file_tasks, folders
 from footfall.storage.scratch import checkpoint
 
-BLOCK_BITS = 14
+BLOCK_BITS = 12
 
 
 def _block() -> Column:
@@ -22,7 +22,7 @@ def _block() -> Column:
 
 
 def in_blocks(lines: DataFrame) -> DataFrame:
-    """Deal lines out over the cluster in ordered blocks of 16,384 positions of one ``path``."""
+    """Deal lines out over the cluster in ordered blocks of 4,096 positions of one ``path``."""
     return lines.repartition("path", _block()).sortWithinPartitions("path", "position")
 
 

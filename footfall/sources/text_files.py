@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from footfall.functions.paths import LOG_PREFIX
 from footfall.operators.joins import join_hot_keys
@@ -18,7 +19,7 @@ from footfall.sinks.text_files import in_blocks
 from footfall.storage import file_tasks, folders
 from footfall.storage.scratch import materialize
 
-NEVER_OUTSIZED_BYTES = 4 << 20
+NEVER_OUTSIZED_BYTES = 1 << 20
 
 
 def _decoded(uri_text: Column) -> Column:
@@ -110,8 +111,13 @@ def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
     return numbered.select(*chosen.columns, (F.col("position") + F.col("offset")).alias("line_no"))
 
 
-def unreadable_files(spark: SparkSession, root: str, paths: Sequence[str]) -> set[str]:
-    """Those of the named files that are gone or are broken gzip files, found by unpacking them in tasks."""
-    files = spark.createDataFrame([(path,) for path in paths], "path string")
-    probe = partial(file_tasks.keep_unreadable, root=folders.qualified(spark, root))
-    return {row.path for row in files.mapInArrow(probe, files.schema).collect()}
+def check_readable(files: DataFrame, root: str) -> DataFrame:
+    """Add ``readable``: false for a file that is gone, is a broken gzip file, or has a name that Spark passes over.
+
+    One broken file would fail the scan of all others, and Spark's option to ignore it would keep its first lines.
+    Unpacking every file once beforehand costs little beside parsing its lines.
+    """
+    spark = files.sparkSession
+    probe = partial(file_tasks.flag_readable, root=folders.qualified(spark, root))
+    schema = StructType([*files.schema, StructField("readable", BooleanType())])
+    return files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(probe, schema)

@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_LEVEL = 3
 READ_BYTES = 1 << 20
+# Spark reads no file whose name starts like this.
+HIDDEN_PREFIXES = (".", "_")
 
 
 def _is_gzip(name: str) -> bool:
@@ -102,15 +104,17 @@ def _write_whole(filesystem: fs.FileSystem, folder: str, name: str, data: Iterab
     filesystem.move(draft, target)
 
 
-def keep_unreadable(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Keep the rows whose ``path`` is missing or is a broken gzip file. Other I/O errors are raised."""
+def flag_readable(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Add whether the file at each ``path`` can be read. I/O errors that may pass are raised, so the task retries."""
     filesystem, folder = _open_root(root)
     for batch in batches:
-        broken = [not _is_readable(filesystem, f"{folder}/{path}") for path in batch["path"].to_pylist()]
-        yield batch.filter(pa.array(broken, pa.bool_()))
+        readable = [_is_readable(filesystem, f"{folder}/{path}") for path in batch["path"].to_pylist()]
+        yield batch.append_column("readable", pa.array(readable, pa.bool_()))
 
 
 def _is_readable(filesystem: fs.FileSystem, location: str) -> bool:
+    if posixpath.basename(location).startswith(HIDDEN_PREFIXES):
+        return False
     try:
         with filesystem.open_input_stream(location, compression=None) as stream:
             if _is_gzip(location):

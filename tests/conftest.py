@@ -10,13 +10,13 @@ from tests.support.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """The time zone is far from UTC on purpose: no result may depend on it."""
+    """The time zone is far from UTC on purpose: no result may depend on it. A failed task is tried again."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -19,6 +19,8 @@ def location_clusters(views: DataFrame, n_clusters: int = 12, seed: int = 7) ->
         .groupBy("location.latitude", "location.longitude")
         .agg(F.count("*").alias("n_views"))
     )
+    if points.isEmpty():
+        return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(unit_vector(F.col("latitude"), F.col("longitude"))))
     model = KMeans(k=n_clusters, weightCol="n_views", predictionCol="cluster_id", seed=seed, initSteps=5, maxIter=50)
     return model.fit(vectors).transform(vectors).drop("features")

@@ -45,6 +45,8 @@ def heavy_urls(views: DataFrame, one_in: int = 1000) -> DataFrame:
         views.select("url", tier)
         .groupBy("tier")
         .agg(F.expr(f"approx_top_k_accumulate(url, {counters})").alias("sketch"), F.count("*").alias("n"))
+        # Without a key, a task with no rows would emit an empty sketch, which Spark cannot combine.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total_views"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_views")
         .where(4 * one_in * F.col("count") >= 3 * F.col("total_views"))

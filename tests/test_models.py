@@ -55,6 +55,11 @@ def test_no_cluster_stays_empty_when_locations_are_close_and_uneven(spark):
     assert {row.cluster_id for row in clustered.collect()} == set(range(12))
 
 
+def test_a_single_location_is_a_single_cluster(spark):
+    clustered = clusters.location_clusters(table(spark, "page_views", [view(place=(1.0, 2.0, None, None))]))
+    assert_rows(clustered, [(1.0, 2.0, 1, 0)])
+
+
 def test_agents_are_labelled_and_split(spark, tables):
     by_agent = defaultdict(list)
     for v in load_views(tables):

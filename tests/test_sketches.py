@@ -91,6 +91,10 @@ def test_heavy_urls(spark, tables):
         assert abs(row.est_views - counts[row.url]) <= math.ceil(total / 2000)
 
 
+def test_heavy_urls_when_some_merging_tasks_get_no_sketch(spark, no_coalescing):
+    assert_rows(frequencies.heavy_urls(table(spark, "page_views", [view(url="a")] * 2)), [("a", 2, 2)])
+
+
 def test_gap_quantiles(spark, tables):
     gaps = defaultdict(list)
     for times in sets_by((v.user, v.epoch) for v in load_views(tables)).values():

@@ -13,14 +13,15 @@ def location_clusters(views: DataFrame, n_clusters: int = 12, seed: int = 7) ->
     """Give every different location its ``n_views`` and a ``cluster_id``.
 
     It is k-means on the unit sphere, weighted by views, so regions may span the date line and the poles.
+    With no more locations than clusters, each location is its own.
     """
     points = materialize(
         views.where(on_globe(F.col("location")))
         .groupBy("location.latitude", "location.longitude")
         .agg(F.count("*").alias("n_views"))
     )
-    if points.isEmpty():
-        return points.withColumn("cluster_id", F.lit(0))
+    if points.count() <= n_clusters:
+        return points.coalesce(1).withColumn("cluster_id", F.monotonically_increasing_id().cast("int"))
     vectors = points.withColumn("features", array_to_vector(unit_vector(F.col("latitude"), F.col("longitude"))))
     model = KMeans(k=n_clusters, weightCol="n_views", predictionCol="cluster_id", seed=seed, initSteps=5, maxIter=50)
     return model.fit(vectors).transform(vectors).drop("features")

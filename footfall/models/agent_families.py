@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.agents import rule_matches
-from footfall.operators.joins import join_hot_keys
+from footfall.operators.joins import as_lookup, join_hot_keys
 from footfall.operators.ranking import rank_all
 from footfall.storage.scratch import materialize
 
@@ -34,7 +34,8 @@ def agent_families(agents: DataFrame, rules: DataFrame) -> DataFrame:
         .where(~F.col("known"))
     )
     preference = F.struct((-F.col("spread")).alias("rarity"), F.instr("agent", F.col("product")).alias("at"), "product")
-    chosen = join_hot_keys(mentions, new_products, ["product"]).groupBy("agent").agg(F.min(preference).alias("best"))
+    new_mentions = join_hot_keys(mentions, as_lookup(new_products), ["product"])
+    chosen = new_mentions.groupBy("agent").agg(F.min(preference).alias("best"))
 
     product, agent = F.col("best.product"), F.col("agent")
     template = F.when(agent == "", "(empty)").otherwise(F.regexp_replace(agent, "[0-9]+", "#"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import event_epoch
 from footfall.functions.urls import has_domain, url_domain
-from footfall.operators.joins import join_hot_keys, spread
+from footfall.operators.joins import as_lookup, join_hot_keys, spread
 from footfall.operators.ranking import rank_all, top_per_group
 from footfall.storage.scratch import materialize
 
@@ -104,7 +104,7 @@ def _first_unvisited(members: DataFrame, rankings: DataFrame, pairs: DataFrame,
         .withColumn("community", F.explode(F.array("community", F.lit(EVERYONE))))
         .select("user_id", "community", F.explode(F.sequence("page", page_end)).alias("rank"))
     )
-    offered = join_hot_keys(wanted, rankings, ["community", "rank"]).select("user_id", "domain", "score")
+    offered = join_hot_keys(wanted, as_lookup(rankings), ["community", "rank"]).select("user_id", "domain", "score")
     visited = pairs.select("user_id", "domain", F.lit(float("inf")).alias("score"))
     unvisited = (
         offered.unionByName(visited)

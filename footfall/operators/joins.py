@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_OVERHEAD_BYTES = 32
+LOOKUP_BYTES = 64 << 20
 
 
 def fits_in_bytes(table: DataFrame, limit: int) -> bool:
@@ -17,6 +18,14 @@ def fits_in_bytes(table: DataFrame, limit: int) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def as_lookup(table: DataFrame, limit: int = LOOKUP_BYTES) -> DataFrame:
+    """Prepare a table for a join with exploded rows: broadcast if it measures small, else shuffled with them.
+
+    Spark rates exploded rows by their size before the explode, and left to itself might broadcast those instead.
+    """
+    return F.broadcast(table) if fits_in_bytes(table, limit) else table.hint("merge")
+
+
 def join_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, in which a key may be hot, with ``table``.
 

@@ -20,6 +20,7 @@ from footfall.storage import file_tasks, folders
 from footfall.storage.scratch import materialize
 
 NEVER_OUTSIZED_BYTES = 1 << 20
+TASKS_PER_CORE = 2
 
 
 def _decoded(uri_text: Column) -> Column:
@@ -47,9 +48,14 @@ def tasks_sized_for_gzip(spark: SparkSession) -> AbstractContextManager:
     """Within the block, files are packed into tasks by what they cost to work through.
 
     By default Spark rates opening a file like reading 4 MB. That much compressed text is seconds of work, so many
-    small files would be packed by their number, and the largest ones would all share a task.
+    small files would be packed by their number, and the largest ones would all share a task. A few tasks per core
+    even out what the sizes do not tell.
     """
-    return temporary_settings(spark, {"spark.sql.files.openCostInBytes": "16k"})
+    settings = {
+        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.files.minPartitionNum": str(TASKS_PER_CORE * spark.sparkContext.defaultParallelism),
+    }
+    return temporary_settings(spark, settings)
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:

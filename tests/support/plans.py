@@ -1,6 +1,7 @@
 """Looking at how Spark runs a DataFrame."""
 
 import io
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
@@ -16,3 +17,19 @@ def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
 def files_read(rows: DataFrame) -> int:
     """How many files the one scan of a collected DataFrame without shuffles has opened."""
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
+def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
+    """Run a DataFrame, and give the bytes of each partition of each of its shuffles."""
+
+    def below(node) -> Iterator[list[int]]:
+        if node.nodeName() == "ShuffleQueryStage":
+            yield list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return list(below(execution.executedPlan().executedPlan()))

@@ -6,15 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.analytics import domains, journeys, traffic, users
 from footfall.analytics import queries as analytics
 from footfall.cli import QUERIES
 from footfall.operators import queries as operators
-from footfall.operators.joins import join_hot_keys
+from footfall.operators import sequences
+from footfall.operators.joins import LOOKUP_BYTES, as_lookup, join_hot_keys
 from footfall.plans import reports
 from footfall.session import temporary_settings
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import shared_folder
-from tests.support.plans import plan_text
+from tests.support.plans import plan_text, shuffle_sizes
 
 # The JVM never compiles a longer method, which makes a stage many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -74,6 +76,61 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark):
         assert "skew=true" in plan_text(joined)
 
 
+@pytest.fixture
+def hot_views(spark):
+    """Made-up views of which one user has a third, and one domain another third, shuffled into 16 partitions."""
+
+    def name(salt: int, choices: int, hot_third: int | None = None):
+        chosen = F.when(F.col("id") % 3 == hot_third, -1).otherwise(F.pmod(F.hash("id", F.lit(salt)), F.lit(choices)))
+        return F.sha1(chosen.cast("string"))
+
+    views = spark.range(0, 60_000, 1, 4).select(
+        name(1, 20_000, hot_third=0).alias("user_id"),
+        F.format_string("http://%s/%s", name(2, 20_000, hot_third=1), name(3, 60_000)).alias("url"),
+        F.timestamp_seconds(F.col("id")).alias("event_time"),
+        F.struct((F.rand(1) * 90).alias("latitude"), F.rand(2).alias("longitude"), F.lit("A").alias("country")),
+        F.struct(F.lit(True).alias("mobile")),
+    )
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        yield views.toDF("user_id", "url", "event_time", "location", "user_agent")
+
+
+def greatest_share(rows) -> float:
+    """The largest partition of any shuffle, as a part of the largest whole shuffle."""
+    shuffles = shuffle_sizes(rows)
+    return max(map(max, shuffles)) / max(map(sum, shuffles))
+
+
+def test_the_hot_keys_would_overload_a_task(hot_views):
+    assert greatest_share(hot_views.repartition("user_id")) > 0.25
+    assert greatest_share(hot_views.repartition(F.substring_index("url", "/", 3))) > 0.25
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        sequences.sessions,
+        sequences.domain_moves,
+        journeys.burst_users,
+        journeys.impossible_travel,
+        users.user_profiles,
+        users.rolling_active_users,
+        domains.domain_audience,
+        domains.top_pages_by_domain,
+        domains.top_domains_by_country,
+        traffic.daily_traffic,
+    ],
+)
+def test_no_task_is_left_with_a_hot_user_or_domain(hot_views, analysis):
+    assert greatest_share(analysis(hot_views)) < 0.125
+
+
+@pytest.mark.parametrize(("limit", "join"), [(LOOKUP_BYTES, "BroadcastHashJoin .* BuildRight"), (0, "SortMergeJoin")])
+def test_exploded_rows_are_never_broadcast(spark, limit, join):
+    exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(100_000))).alias("id"))
+    assert re.search(join, plan_text(join_hot_keys(exploded, as_lookup(spark.range(50), limit), ["id"]), "simple"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,7 +16,7 @@ from footfall.operators.validation import good_files, valid_lines
 from footfall.plans.ingest import FILES_PER_BATCH
 from footfall.sources.tables import store_table
 from footfall.sources.text_files import read_files, tasks_sized_for_gzip
-from footfall.storage.commits import Commits
+from footfall.storage.commits import Commits, no_rows
 from footfall.storage.scratch import materialize
 
 # Files from folders that do not name a day are stored under this one.
@@ -102,7 +102,7 @@ class RecordStore:
             with tasks_sized_for_gzip(spark):
                 actions.append(self.replace_files(_as_views(records)))
         if not actions:
-            return spark.createDataFrame([], "source_path string, action string")
+            return no_rows(spark, "source_path string, action string")
         self.loads.write(files.agg(F.max("run_id").alias("run_id")))
         return reduce(DataFrame.union, actions)
 

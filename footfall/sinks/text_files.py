@@ -26,6 +26,11 @@ def in_blocks(lines: DataFrame) -> DataFrame:
     return lines.repartition("path", _block()).sortWithinPartitions("path", "position")
 
 
+def totals_schema(tallies: Sequence[str]) -> str:
+    """The columns that :func:`write_text_files` returns."""
+    return ", ".join(["path string", *(f"{name} bigint" for name in ("n_written", *tallies))])
+
+
 def write_text_files(
     lines: DataFrame,
     root: str,
@@ -48,9 +53,9 @@ def write_text_files(
     Returns, once all files are in place, each path with its tallies and the number of lines ``n_written``.
     """
     lines = lines.withColumn("n_written", F.col("line").isNotNull())
+    schema = totals_schema(tallies)
     tallies = ["n_written", *tallies]
     withheld = F.col(withheld_by) > 0 if withheld_by else F.lit(False)
-    tally_schema = "".join(f", {tally} bigint" for tally in tallies)
     pieces = lines.select(
         "path",
         "position",
@@ -58,10 +63,7 @@ def write_text_files(
         F.lit(compressed).alias("compressed"),
         F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).cast("binary").alias("text"),
         *[F.zeroifnull(F.col(tally).cast("long")).alias(tally) for tally in tallies],
-    ).mapInArrow(
-        partial(file_tasks.pack_pieces, tallies=tallies),
-        f"path string, position bigint, data binary{tally_schema}",
-    )
+    ).mapInArrow(partial(file_tasks.pack_pieces, tallies=tallies), f"{schema}, position bigint, data binary")
     ordered = (
         pieces.withColumn("name", F.col("path") if name is None else name)
         .withColumn("withheld", withheld)
@@ -71,5 +73,5 @@ def write_text_files(
     root = folders.qualified(lines.sparkSession, root)
     folders.make_folder(lines.sparkSession, root)
     write = partial(file_tasks.write_pieces, root=root, tallies=tallies, skip_empty=skip_empty)
-    totals = ordered.mapInArrow(write, f"path string{tally_schema}")
+    totals = ordered.mapInArrow(write, schema)
     return checkpoint(totals.withColumn("n_written", F.when(withheld, 0).otherwise(F.col("n_written"))))

@@ -7,7 +7,7 @@ writer at a time.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -53,16 +53,24 @@ class Commits:
 
     def read_all(self, schema: StructType | str) -> DataFrame:
         """The rows of all updates: an append-only log."""
-        return self._read(schema, self.finished())
+        return _read(self.spark, schema, self.finished())
 
     def read_latest(self, schema: StructType | str, subfolder: str = "") -> DataFrame:
         """The rows of the newest update: a table that is replaced whole."""
         locations = [f"{folder}/{subfolder}" for folder in self.finished()[-1:]]
-        return self._read(schema, [location for location in locations if folders.exists(self.spark, location)])
+        return _read(self.spark, schema, [location for location in locations if folders.exists(self.spark, location)])
 
-    def _read(self, schema: StructType | str, locations: list[str]) -> DataFrame:
-        with folders.listing_by_core(self.spark):
-            return self.spark.read.schema(schema).parquet(*map(folders.literal, locations))
+
+def _read(spark: SparkSession, schema: StructType | str, locations: Collection[str], **options: str) -> DataFrame:
+    if not locations:
+        return no_rows(spark, schema)
+    with folders.listing_by_core(spark):
+        return spark.read.schema(schema).options(**options).parquet(*map(folders.literal, locations))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def _marker_name(number: str, label: str) -> str:
@@ -81,15 +89,11 @@ class DailyTable:
         """Every day as the newest finished update that holds it wrote it."""
         spark = self.commits.spark
         current = {
-            location.rpartition("/")[2]: folders.literal(location)
+            posixpath.basename(location): location
             for commit in self.commits.finished()
             for location in folders.matching(spark, commit, f"{self.partition}=*")
         }
-        reader = spark.read.schema(self.schema)
-        if current:
-            reader = reader.option("basePath", self.commits.root)
-        with folders.listing_by_core(spark):
-            return reader.parquet(*current.values()).drop("commit")
+        return _read(spark, self.schema, current.values(), basePath=self.commits.root).drop("commit")
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that occur in ``rows``. The other days are not opened."""

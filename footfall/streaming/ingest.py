@@ -13,7 +13,7 @@ from footfall.operators.selection import unsettled_files
 from footfall.plans.ingest import Ingest
 from footfall.sources.text_files import listing_columns, one_task_per_core
 from footfall.storage.folders import listing_by_core
-from footfall.streaming.jobs import run_to_end, start_query
+from footfall.streaming.jobs import for_each_batch, run_to_end, start_query
 
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -39,4 +39,4 @@ def watch_bucket(ingest: Ingest, progress: str, every: str | None = None) -> Non
         maxFileAge=OLDEST_FILE,
     ).select(*listing_columns(ingest.spark, ingest.source))
     with listing_by_core(ingest.spark):
-        run_to_end([start_query(arrivals.writeStream.foreachBatch(settle), progress, every)])
+        run_to_end([start_query(for_each_batch(arrivals, settle), progress, every)])

@@ -1,17 +1,28 @@
 """What the streaming jobs share: starting and resuming, and writing every batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.session import temporary_settings
 from footfall.storage.commits import Commits
 from footfall.storage.folders import listing_by_core
 
 WATCH_SECONDS = 1
 
 
+def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Give each batch to ``write``, with adaptive execution, which Spark turns off for the stream itself."""
+
+    def write_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(write_adaptively)
+
+
 def start_query(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Resume from the checkpoint at ``progress``. Without ``every``, take what has arrived and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -59,7 +70,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start in the background, with a batch at the interval ``every``, such as ``"1 minute"``."""
-        writer = self.aggregate(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._write_once)
+        writer = for_each_batch(self.aggregate(stream), self._write_once).outputMode(self.output_mode)
         return [start_query(writer, self.progress, every)]
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.session import temporary_settings
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
@@ -20,29 +21,29 @@ def literal(location: str) -> str:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme and without a final slash."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.makeQualified(path).toString().rstrip("/")
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.exists(path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     filesystem.mkdirs(path)
 
 
 def make_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     filesystem.create(path, False).close()
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted locations under a folder that match a glob pattern; none if the folder is missing."""
-    filesystem, path = _resolve(spark, f"{literal(folder)}/{pattern}")
+    filesystem, path = resolve(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 

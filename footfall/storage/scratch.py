@@ -2,10 +2,18 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import temporary_settings
+from footfall.storage import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a table is written, nothing reads the shuffles that made it. Spark would keep them until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,5 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table: later steps know its size and read only their columns."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with temporary_settings(spark, FREE_SHUFFLES):
+        rows.write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned. Nothing derived from them can be run afterwards."""
+    for table in tables:
+        filesystem, path = folders.resolve(table.sparkSession, _table_folders.pop(table))
+        filesystem.delete(path, True)

@@ -1,6 +1,6 @@
 """Scoring users by how unlike a person they behave, to keep undeclared robots out of the reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, HOUR, MINUTE, event_epoch, period_number
@@ -14,7 +14,8 @@ from footfall.storage.scratch import materialize
 
 # All visitors who refuse tracking share this id. It looks like a robot but is many people.
 OPT_OUT_ID = "0" * 40
-LEAST_VIEWS = 10
+# A signal counts half when it rests on this many observations, and no user weighs more than the second number of them.
+HALF_EVIDENCE, MOST_EVIDENCE = 3, 50
 LEAST_SPREAD = 0.25
 # Signals by aspect. Each is on a scale on which more is more robot-like.
 ASPECTS = {
@@ -27,16 +28,17 @@ ASPECTS = {
 def robot_scores(views: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Per user: a score for timing, breadth and agents, their length ``robot_score``, and ``is_robot``.
 
-    An aspect scores the most unusual of its signals, in robust standard deviations above the median of the
-    users with ten views or more. Users with fewer views give too little evidence and score 0.
+    An aspect scores the most unusual of its signals, in robust standard deviations above the median of all users.
+    Every user is scored, but a signal is shrunk towards 0 the fewer observations it rests on.
     """
     signals = materialize(_signals(views))
-    judged = F.col("n_views") >= LEAST_VIEWS
     names = [name for aspect in ASPECTS.values() for name in aspect]
-    quartiles = signals.where(judged).agg(*[F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in names]).first()
-    excess = {name: _excess(F.col(name), found) for name, found in zip(names, quartiles)}
+    excess = {
+        name: _excess(F.col(name), quartiles) * _evidence(name) / (_evidence(name) + HALF_EVIDENCE)
+        for name, quartiles in zip(names, signals.agg(*map(_quartiles, names)).first())
+    }
     scores = {
-        f"{aspect}_score": F.greatest(F.lit(0.0), *[F.when(judged, excess[name]) for name in aspect_names])
+        f"{aspect}_score": F.greatest(F.lit(0.0), *[excess[name] for name in aspect_names])
         for aspect, aspect_names in ASPECTS.items()
     }
     return (
@@ -54,7 +56,8 @@ def without_robots(views: DataFrame, scores: DataFrame) -> DataFrame:
 def cleaned_reports(views: DataFrame, scores: DataFrame) -> DataFrame:
     """All seven reports as stored (``answer``) and as people alone would give them (``clean_answer``).
 
-    The clean answer leaves out robots, the opt-out id, and views that were delivered more than once.
+    The clean answer leaves out robots, the opt-out id, and views that were delivered more than once. A family that
+    only they use has the clean share 0. Shares are null only if no view at all is left.
     """
     people = without_robots(views.where(F.col("user_id") != OPT_OUT_ID), scores)
     agent = F.struct("user_agent.browser_family", "user_agent.os_family", "user_agent.mobile")
@@ -63,7 +66,20 @@ def cleaned_reports(views: DataFrame, scores: DataFrame) -> DataFrame:
         all_reports(rows.withColumn("event_epoch", event_epoch())).select("report", "label", "answer")
         for rows in (views, distinct_views)
     )
-    return stored.join(clean.withColumnRenamed("answer", "clean_answer"), ["report", "label"], "left")
+    both = stored.join(clean.withColumnRenamed("answer", "clean_answer"), ["report", "label"], "left")
+    has_clean_rows = F.count("clean_answer").over(Window.partitionBy("report")) > 0
+    return both.withColumn("clean_answer", F.coalesce("clean_answer", F.when(has_clean_rows, 0.0)))
+
+
+def _evidence(signal: str) -> Column:
+    """How many observations a signal rests on. A single view shows no behaviour, and a single pause no rhythm."""
+    n_pauses = F.col("n_pauses")
+    return {"haste": n_pauses, "regularity": F.greatest(n_pauses - 1, F.lit(0))}.get(signal, F.col("n_views") - 1)
+
+
+def _quartiles(signal: str) -> Column:
+    """Rounding leaves a few thousand different values at most, which bounds the state of the exact percentile."""
+    return F.percentile(F.round(signal, 2), [0.25, 0.5, 0.75], F.least(_evidence(signal), F.lit(MOST_EVIDENCE)))
 
 
 def _excess(signal: Column, quartiles: list[float] | None) -> Column:
@@ -101,7 +117,6 @@ def _signals(views: DataFrame) -> DataFrame:
         .select("user_id", (F.col("after.epoch") - F.col("before.epoch")).alias("pause"))
         .where(F.col("pause") <= SESSION_GAP)
         .groupBy("user_id")
-        .agg(haste.alias("haste"), regularity.alias("regularity"), F.count("*").alias("n"))
-        .where(F.col("n") >= LEAST_VIEWS - 1)
+        .agg(haste.alias("haste"), regularity.alias("regularity"), F.count("*").alias("n_pauses"))
     )
-    return activity.join(rhythm, "user_id", "left")
+    return activity.join(rhythm, "user_id", "left").fillna({"n_pauses": 0})

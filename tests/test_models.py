@@ -180,6 +180,35 @@ def test_robots_stand_out_from_real_traffic(spark, sample_views):
     assert robots.without_robots(views, scored).count() == views.count() - sum(row.n_views for row in flagged)
 
 
+def test_a_few_views_are_enough_to_tell_a_robot_but_one_is_not(spark, sample_views):
+    bot = [view("bot", MONDAY + n, f"http://site{n}/x", agent=(False, f"a{n}", "Other", "Other")) for n in range(9)]
+    moments = [0, 40, 300, 330, 900, DAY, DAY + 70, DAY + 500, DAY + 520]
+    person = [view("person", MONDAY + at, agent=(False, "Fox/3", "Kite", "Fox")) for at in moments]
+    scored = robots.robot_scores(sample_views.unionByName(table(spark, "page_views", bot + person)))
+    scores = {row.user_id: row for row in scored.collect()}
+    assert scores["bot"].is_robot and scores["bot"].robot_score > 3 * scores["person"].robot_score
+    assert not scores["person"].is_robot and not any(row.is_robot for row in scores.values() if row.n_views == 1)
+
+
+def test_a_family_of_robots_has_the_clean_share_zero(spark):
+    fox, owl, bot = (True, "a", "Kite", "Fox"), (False, "b", "Kite", "Owl"), (False, "c", "Other", "Bot")
+    rows = [view("ann", MONDAY + n, agent=fox) for n in (0, 0, 1, 2)] + [view("bob", agent=owl)]
+    views = table(spark, "page_views", rows + [view("robot", MONDAY + n, agent=bot) for n in range(5)])
+    scores = spark.createDataFrame([("robot", True), ("ann", False)], "user_id string, is_robot boolean")
+    assert_rows(
+        robots.cleaned_reports(views, scores).where("label <> 'count'"),
+        [
+            ("stats_browser", "Fox", 40.0, 75.0),
+            ("stats_browser", "Owl", 10.0, 25.0),
+            ("stats_browser", "Bot", 50.0, 0.0),
+            ("stats_os", "Kite", 50.0, 100.0),
+            ("stats_os", "Other", 50.0, 0.0),
+            ("stats_device", "mobile", 40.0, 75.0),
+            ("stats_device", "not_mobile", 60.0, 25.0),
+        ],
+    )
+
+
 def test_every_user_gets_a_robot_score(spark, tables):
     scored = queries.robot_scores(spark, tables)
     assert_rows(scored.select("user_id", "n_views"), Counter(v.user for v in load_views(tables)).items())

@@ -1,27 +1,23 @@
-"""Finding domains with much the same audience by MinHash banding, without comparing all pairs."""
+"""Finding domains with much the same audience by prefix filtering, without comparing all pairs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.domains import audiences
 from footfall.operators.joins import join_hot_keys, spread
+from footfall.operators.ranking import rank_all
 from footfall.storage.scratch import materialize
 
-# A pair with similarity 0.5 agrees in at least one of these bands 99 times in 100.
-BANDS = 80
-HASHES_PER_BAND = 4
-LEAST_USERS_PER_BAND = 3
-USER_TAG_MASK = (1 << 16) - 1
 THETA_BITS = 10
 DOMAINS_PER_TILE = 256
 USERS_PER_PART = 1000
 
 
 def similar_domains(views: DataFrame, least_users: int = 10, least_similarity: float = 0.4) -> DataFrame:
-    """Pairs of domains whose audiences have about ``least_similarity`` (Jaccard) or more.
+    """Pairs of domains that share half of their users or more (Jaccard), and some down to ``least_similarity``.
 
-    Domains with the very same audience are compared as one, and only with those that agree in a whole band of
-    MinHashes. The comparison uses theta sketches, which are exact up to a thousand users and never exceed 16 kB.
+    Domains with the very same audience are compared as one, and only with their :func:`candidate_pairs`. The
+    comparison uses theta sketches, which are exact up to a thousand users and never exceed 16 kB.
     """
     members = materialize(audiences(views).select("domain", F.xxhash64("user_id").alias("user")))
     twins = materialize(_with_leaders(members, least_users))
@@ -64,43 +60,36 @@ def _with_twins(pairs: DataFrame, twins: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(members: DataFrame, domains_per_tile: int = DOMAINS_PER_TILE) -> DataFrame:
-    """The pairs of domains that agree in some band.
+    """Pairs of domains, among them all whose similarity is one half or more (Xiao, Wang, Lin and Yu, 2008).
 
-    The opt-out id and crawlers are in nearly every audience, and a band that they alone decide would put
-    unrelated domains into one huge bucket. Each hash therefore carries a tag of its user in its low bits, and
-    a band counts only if enough different users won its minima.
+    Two such domains share a third of their summed audiences. With users ordered from the rarest to the commonest, the
+    first one that they share is therefore in the first third of the smaller audience and the first half of the larger.
+    Only those users make candidates. Crawlers and the opt-out id come last in every audience, and so make none.
     """
-    tag = F.col("user").bitwiseAND(USER_TAG_MASK)
-    hashes = [F.xxhash64("user", "band", F.lit(row)) for row in range(HASHES_PER_BAND)]
-    minima = [F.min(hashed.bitwiseAND(~USER_TAG_MASK).bitwiseOR(tag)) for hashed in hashes]
-    winners = F.array_distinct(F.transform("minima", lambda minimum: minimum.bitwiseAND(USER_TAG_MASK)))
-    buckets = materialize(
-        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .groupBy("domain", "band")
-        .agg(F.array(*minima).alias("minima"))
-        .where(F.size(winners) >= LEAST_USERS_PER_BAND)
-        .select(F.xxhash64("band", "minima").alias("bucket"), "domain")
+    for key, name in (("domain", "size"), ("user", "n_domains")):
+        members = materialize(join_hot_keys(members, members.groupBy(key).agg(F.count("*").alias(name)), [key]))
+    prefixes = materialize(
+        rank_all(members, ["domain"], ["n_domains", "user"])
+        .withColumn("rest", F.col("size") - F.col("rank") + 1)
+        .where((F.col("n_domains") > 1) & (2 * F.col("rest") >= F.col("size")))
+        .select("user", F.struct("size", "domain", "rest").alias("side"))
     )
-    return _bucket_mates(buckets, domains_per_tile)
-
-
-def _bucket_mates(buckets: DataFrame, domains_per_tile: int) -> DataFrame:
-    """The different pairs of domains that share a bucket.
-
-    A large bucket holds mirror sites, whose pairs all belong to the result. It is cut into parts, and each two
-    parts meet under a join key of their own, so that many tasks share it.
-    """
-    shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
+    # The domains of a user are cut into parts, and each two parts meet under a join key of their own.
     n_parts = F.ceil(F.col("count") / domains_per_tile)
-    placed = materialize(
-        join_hot_keys(buckets, shared, ["bucket"]).select(
-            "bucket",
-            "domain",
-            F.pmod(F.xxhash64("domain"), n_parts).alias("own_part"),
-            F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("other_part"),
-        )
+    in_first_third = 3 * F.col("side.rest") >= 2 * F.col("side.size")
+    useful = prefixes.groupBy("user").agg(F.count("*").alias("count"), F.some(in_first_third).alias("useful"))
+    placed = join_hot_keys(prefixes, useful.where("useful"), ["user"]).select(
+        "user",
+        "side",
+        F.pmod(F.xxhash64("side.domain"), n_parts).alias("own_part"),
+        F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("other_part"),
+    )
+    smaller = placed.where(in_first_third).toDF("user", "a", "part_a", "part_b")
+    larger = placed.toDF("user", "b", "part_b", "part_a").hint("merge")
+    can_suffice = 3 * F.least("a.rest", "b.rest") >= F.col("a.size") + F.col("b.size")
+    return (
+        smaller.join(larger, ["user", "part_a", "part_b"])
+        .where((F.col("a") < F.col("b")) & can_suffice)
+        .select(F.least("a.domain", "b.domain").alias("domain_a"), F.greatest("a.domain", "b.domain").alias("domain_b"))
+        .distinct()
     )
-    side_a = placed.toDF("bucket", "domain_a", "part_a", "part_b")
-    side_b = placed.toDF("bucket", "domain_b", "part_b", "part_a").hint("merge")
-    mates = side_a.join(side_b, ["bucket", "part_a", "part_b"]).where(F.col("domain_a") < F.col("domain_b"))
-    return mates.select("domain_a", "domain_b").distinct()

@@ -1,6 +1,7 @@
 """Each estimate stays within its stated error of a brute-force count."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from itertools import combinations, combinations_with_replacement, pairwise
@@ -134,14 +135,24 @@ def test_pairs_right_at_one_half_are_found(spark):
         for user in users
     ]
     found = similarity.similar_domains(table(spark, "page_views", rows)).collect()
-    assert len(found) >= 95 and {row.est_similarity for row in found} == {0.5}
+    assert len(found) == 100 and {row.est_similarity for row in found} == {0.5}
 
 
-def test_users_who_are_everywhere_make_no_candidates(spark):
-    members = [(f"d{domain}", user) for domain in range(400) for user in (-1, -2, *range(8 * domain, 8 * domain + 8))]
+@pytest.mark.parametrize("n_domains", [1_000, 4_000])
+def test_crawlers_in_every_audience_make_no_candidates(spark, n_domains):
+    members = [(f"d{n}", user) for n in range(n_domains) for user in (*range(-5, 0), *range(10 * n, 10 * n + 10))]
     assert similarity.candidate_pairs(spark.createDataFrame(members, "domain string, user bigint")).isEmpty()
 
 
+def test_candidates_hold_every_pair_at_one_half_or_more(spark):
+    dice = random.Random(2)
+    audiences = {f"d{n:03}": set(dice.sample(range(24), dice.randrange(3, 20))) for n in range(150)}
+    members = [(domain, user) for domain, users in audiences.items() for user in users]
+    found = similarity.candidate_pairs(spark.createDataFrame(members, "domain string, user bigint")).collect()
+    pairs = combinations(audiences.items(), 2)
+    assert {(a, b) for (a, one), (b, other) in pairs if 2 * len(one & other) >= len(one | other)} <= set(found)
+
+
 def test_mirror_sites_are_all_paired_when_their_bucket_is_cut_up(spark):
     rows = [(f"d{n:02}", user) for n in range(30) for user in range(50)]
     members = spark.createDataFrame(rows, "domain string, user bigint")

@@ -7,8 +7,9 @@ from footfall.functions.labels import percent
 from footfall.functions.paths import base_name
 from footfall.functions.times import ALLOWED_DELAY
 from footfall.operators.joins import join_hot_keys
-from footfall.operators.selection import log_files, modified_epoch
+from footfall.operators.selection import log_files, modified_epoch, next_mark
 from footfall.operators.validation import judge_lines, state_counts
+from footfall.storage.scratch import checkpoint
 
 UPLOAD_NAME = r"^(.+)-([0-9]{1,18})\.gz\z"
 
@@ -24,25 +25,27 @@ def _uploads(files: DataFrame) -> DataFrame:
 def upload_gaps(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The stretches in which a collector skipped uploads, which no report would ever show as missing.
 
-    A collector's ``cadence`` is the commonest step between its file names. Files that have left the bucket are
-    known from the ledger.
+    A collector's ``cadence`` is the commonest step between its file names; for one with a single file, the commonest
+    step of all. A collector that has fallen silent has an open gap, without a ``first_after``, up to the newest file
+    name of any collector. Files that have left the bucket are known from the ledger.
     """
     of_collector = Window.partitionBy("collector")
-    step = F.col("name_epoch") - F.col("last_before")
-    return (
+    step = F.col("first_after") - F.col("last_before")
+    uploads = checkpoint(
         _uploads(listing.select("path").union(ledger.select("path")))
-        .select("collector", "name_epoch")
+        .select("collector", F.col("name_epoch").alias("last_before"))
         .distinct()
-        .withColumn("last_before", F.lag("name_epoch").over(of_collector.orderBy("name_epoch")))
-        .withColumn("cadence", F.mode(step, deterministic=True).over(of_collector))
-        .where(step >= 2 * F.col("cadence"))
-        .select(
-            "collector",
-            "last_before",
-            F.col("name_epoch").alias("first_after"),
-            "cadence",
-            (F.call_function("div", step, F.col("cadence")) - 1).alias("n_missing"),
-        )
+        .withColumn("first_after", F.lead("last_before").over(of_collector.orderBy("last_before")))
+    )
+    usual_step = F.mode(step, deterministic=True)
+    # A name from a clock that runs ahead must not make all other collectors look silent.
+    now = F.least(uploads.agg(F.max("last_before")).scalar(), listing.agg(F.floor(next_mark())).scalar())
+    silence = F.coalesce("first_after", now) - F.col("last_before")
+    return (
+        uploads.withColumn("cadence", usual_step.over(of_collector))
+        .withColumn("cadence", F.coalesce("cadence", uploads.agg(usual_step).scalar()))
+        .withColumn("n_missing", F.call_function("div", silence, F.col("cadence")) - 1)
+        .where(F.col("n_missing") > 0)
     )
 
 

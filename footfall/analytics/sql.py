@@ -206,13 +206,20 @@ WITH uploads AS (
     FROM (SELECT path FROM bucket_objects UNION SELECT path FROM ingest_ledger) WHERE starts_with(path, 'data/')
 ), steps AS (
     SELECT a.collector, a.e AS last_before, min(b.e) AS first_after, min(b.e) - a.e AS step
-    FROM uploads a JOIN uploads b ON a.collector = b.collector AND a.e < b.e WHERE a.collector <> '' GROUP BY 1, 2
+    FROM uploads a LEFT JOIN uploads b ON a.collector = b.collector AND a.e < b.e WHERE a.collector <> '' GROUP BY 1, 2
 ), cadences AS (
     SELECT collector, first(step ORDER BY n DESC, step) AS cadence
-    FROM (SELECT collector, step, count(*) AS n FROM steps GROUP BY 1, 2) GROUP BY collector
+    FROM (SELECT collector, step, count(*) AS n FROM steps WHERE step > 0 GROUP BY 1, 2) GROUP BY collector
+), timed AS (
+    SELECT collector, last_before, first_after,
+           coalesce(cadence, (SELECT step FROM steps WHERE step > 0 GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS c,
+           least((SELECT max(last_before) FROM steps),
+                 (SELECT max(epoch(modified_at))::BIGINT FROM bucket_objects WHERE starts_with(path, 'data/'))) AS now
+    FROM steps LEFT JOIN cadences USING (collector)
 )
-SELECT collector, last_before, first_after, cadence, step // cadence - 1 AS n_missing
-FROM steps JOIN cadences USING (collector) WHERE n_missing > 0"""
+SELECT collector, last_before, first_after, c AS cadence,
+       (coalesce(first_after, now) - last_before) // c - 1 AS n_missing
+FROM timed WHERE n_missing > 0"""
 
 COLLECTOR_HEALTH = rf"""WITH {JUDGED_LINES}, {LISTED_FILES}, {JUDGED_FILES}
 SELECT regexp_extract(base_name, '^(.+)-[0-9]{{1,18}}\.gz$', 1) AS collector, count(DISTINCT path) AS n_files,

@@ -45,9 +45,8 @@ def top_domains_by_country(views: DataFrame, size: int = 10) -> DataFrame:
 
 def top_pages_by_domain(views: DataFrame, size: int = 3) -> DataFrame:
     """The most viewed urls of every domain, with their share of all its views."""
-    with_domain = views.where(has_domain())
-    pages = with_domain.groupBy("url").agg(F.count("*").alias("n_views")).select(url_domain(), "*")
-    totals = with_domain.groupBy(url_domain()).agg(F.count("*").alias("domain_views"))
+    pages = views.where(has_domain()).groupBy("url").agg(F.count("*").alias("n_views")).select(url_domain(), "*")
+    totals = pages.groupBy("domain").agg(F.sum("n_views").alias("domain_views"))
     top = top_per_group(pages, ["domain"], [F.desc("n_views"), "url"], size).join(totals, "domain")
     return top.select("domain", "place", "url", "n_views", percent("n_views", "domain_views").alias("share_pct"))
 

@@ -22,13 +22,13 @@ def consecutive_steps(steps: DataFrame, slice_seconds: int = SLICE_SECONDS) -> D
     """
     details = [name for name in steps.columns if name not in ("user_id", "epoch")]
     sliced = (
-        steps.distinct()
-        .select(
+        steps.select(
             "user_id",
             period_number(F.col("epoch"), slice_seconds).alias("slice"),
             F.struct("epoch", *details).alias("step"),
         )
         .repartition("user_id", "slice")
+        .distinct()
     )
     within = sliced.select(
         "user_id",

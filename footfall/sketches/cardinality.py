@@ -7,6 +7,7 @@ from footfall.functions.sampling import in_sample
 from footfall.functions.times import event_day
 from footfall.functions.urls import has_domain, url_domain
 from footfall.operators import facets
+from footfall.operators.joins import spread
 from footfall.operators.reports import counted_facets
 
 # 2**14 HyperLogLog buckets: at most 16 kB per sketch, for a standard error of 0.8%.
@@ -40,7 +41,8 @@ def range_totals(sketches: DataFrame) -> DataFrame:
     days = sketches.agg(F.collect_list("event_day")).scalar()
     running = Window.partitionBy("first_day").orderBy("event_day").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sketches.withColumn("days", days)
+        spread(sketches, "event_day")
+        .withColumn("days", days)
         .withColumn("first_day", F.explode("days"))
         .where(F.col("first_day") <= F.col("event_day"))
         .select(

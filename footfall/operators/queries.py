@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.starter_agents import starter_classes
 from footfall.operators import agents, geo, record_json, repair, selection, validation
 from footfall.operators.enrichment import enrich
 from footfall.sources.tables import read_table, read_tables
@@ -44,11 +45,16 @@ def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Every bad line with the rule that it breaks and, where nothing has to be guessed, its mended form."""
+    """Every bad line with the rule that it breaks and, where it can be mended, how and to what."""
     judged = validation.judge_lines(read_table(spark, folder, "log_lines"))
     return repair.mend_lines(judged.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line"))
 
 
+def starter_agent_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every agent text of the valid lines, classed by the shipped starter rules instead of a rule table."""
+    return agents.classify(agents.agent_counts(_valid_lines(spark, folder)), starter_classes)
+
+
 def client_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Every hop of the proxy chain of every valid line."""
     hops = geo.unfold_addresses(_valid_lines(spark, folder))

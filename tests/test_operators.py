@@ -159,34 +159,24 @@ def test_a_large_group_is_ranked_by_many_tasks(spark, no_coalescing):
     assert_rows(ranking.rank_all(rows, ["key"], [F.desc("id")]), expected)
 
 
-@pytest.mark.parametrize(
-    "cases",
-    [
-        [
-            (log_line(date=" 2014/10/12", time="17:01:01.5 "), log_line()),
-            (log_line(time="7:01:60") + "\textra", log_line(time="07:01:59")),
-            (log_line(url=URL.replace("http", "HTTP") + "?at=A:B"), log_line(url=URL + "?at=A:B")),
-            (log_line(addresses="unknown, 5.6.7.8:80,::1, 1.2.3.4:443,"), log_line(addresses="5.6.7.8,1.2.3.4")),
-            (log_line(addresses="1.2.3.4, ::1"), log_line(addresses="-")),
-            (log_line(addresses="1.2.3.4444"), log_line(addresses="-")),
-            (log_line(addresses=""), log_line(addresses="-")),
-        ],
-        [
-            (line, None)
-            for line in (
-                "",
-                log_line(agent=None),
-                log_line(user="-"),
-                log_line(date="2015-02-29"),
-                log_line(time="17:01"),
-            )
-        ],
-    ],
-    ids=["plain meaning", "beyond repair"],
-)
-def test_mending(spark, cases):
-    mended = repair.mend_lines(lines_of(spark, [line for line, _ in cases]))
-    assert_rows(mended, [("f", number, line) for number, (_, line) in enumerate(cases, start=1)])
+def test_every_repair_is_named_and_lossy_ones_are_marked(spark):
+    chain = "unknown, 5.6.7.8:80,::1, 1.2.3.4:443,"
+    mendable = [
+        ({"date": " 2014/10/12"}, {}, "date_padding,date_slashes", True),
+        ({"time": "17:01:01.5 "}, {}, "time_padding,second_fraction", True),
+        ({"time": "7:01:60", "agent": "Fox/3\textra"}, {"time": "07:01:59"}, "short_hour,leap_second", False),
+        ({"url": URL.replace("http", "HTTP") + "?at=A:B"}, {"url": URL + "?at=A:B"}, "scheme_case", True),
+        ({"addresses": chain}, {"addresses": "5.6.7.8,1.2.3.4"}, "address_port,address_commas,earlier_hops", True),
+        ({"addresses": "::ffff:1.2.3.4"}, {}, "address_mapped", True),
+        ({"addresses": ""}, {"addresses": "-"}, "address_empty", True),
+    ]
+    for addresses in ("1.2.3.4, ::1", "1.2.3.4444", "garbage"):
+        mendable.append(({"addresses": addresses}, {"addresses": "-"}, "address_dropped", False))
+    hopeless = ["", log_line(agent=None), log_line(user="-"), log_line(date="2015-02-29"), log_line(time="17:01")]
+    cases = [(log_line(**bad), log_line(**good), *verdict) for bad, good, *verdict in mendable]
+    cases += [(line, None, None, None) for line in hopeless]
+    mended = repair.mend_lines(lines_of(spark, [line for line, *_ in cases]))
+    assert_rows(mended, [("f", number, *result) for number, (_, *result) in enumerate(cases, start=1)])
 
 
 def test_every_bad_line_is_listed_and_every_mended_one_is_valid(spark, tables):

@@ -1,15 +1,19 @@
 """Answering a queue of report calls, each with its own route and bounds, in one scan of the records.
 
-The different ranges asked of a facet are packed into bundles. A record meets the bundle, not each call, and
-adds to one counter per range, so the shuffle holds each user or domain once per bundle.
+Records are counted by value and by cell, the stretch of time between two neighbouring bounds. Only those counts meet
+the ranges, and only the ranges that cover their cell. A range costs nothing for the records that it misses.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from footfall.functions.ranges import Ranges
 from footfall.operators.facets import stack_facets
-from footfall.operators.joins import join_hot_keys
-from footfall.operators.ranking import rank_all
 from footfall.operators.record_json import decode_records
 from footfall.operators.reports import (
     DEFAULT_END,
@@ -20,9 +24,12 @@ from footfall.operators.reports import (
     report_facets,
 )
 from footfall.plans.reports import NAME_SLACK_SECONDS, selected_by_name, with_name_epoch
-from footfall.storage.scratch import checkpoint, materialize
+from footfall.storage.commits import no_rows
+from footfall.storage.scratch import checkpoint
 
-RANGES_PER_BUNDLE = 12
+# The ranges travel with the tasks. A queue with more different ones takes one scan for each so many.
+RANGES_PER_SCAN = 100_000
+NAME_STRETCHES = 16
 
 
 def _bound(text: str, default: Column) -> Column:
@@ -48,43 +55,36 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return routed.withColumn("fault", fault)
 
 
-def answer_requests(requests: DataFrame, lines: DataFrame, ranges_per_bundle: int = RANGES_PER_BUNDLE) -> DataFrame:
+def answer_requests(requests: DataFrame, lines: DataFrame, ranges_per_scan: int = RANGES_PER_SCAN) -> DataFrame:
     """``request_id``, ``label`` and ``answer``. A bad request gets its fault as the label and no answer."""
     checked = checkpoint(check_requests(requests))
     calls = checked.where(F.col("fault").isNull())
-    counts = _counts_per_range(lines, calls.select("facet", "start", "end").distinct(), ranges_per_bundle)
+    asked = batched(calls.select("start", "end", "facet").distinct().toLocalIterator(), ranges_per_scan)
+    nothing = no_rows(lines.sparkSession, "start bigint, end bigint, facet string, value string, n bigint")
+    counts = reduce(DataFrame.unionByName, (_counts_per_range(lines, part) for part in asked), nothing)
     answered = answer_calls(calls, label_figures(counts, ["start", "end"]), ["start", "end"])
     refused = checked.where(F.col("fault").isNotNull()).select("request_id", F.col("fault").alias("label"))
     return answered.select("request_id", "label", "answer").unionByName(refused, allowMissingColumns=True)
 
 
-def _counts_per_range(lines: DataFrame, ranges: DataFrame, width: int) -> DataFrame:
-    """The number of records ``n`` for each of the ``ranges`` and each value of its facet."""
-    bundles = materialize(
-        rank_all(ranges, ["facet"], ["start", "end"])
-        .groupBy("facet", F.ceil(F.col("rank") / width).alias("bundle"))
-        .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    )
-    earliest, latest = bundles.agg(F.min(F.array_min("starts")), F.max(F.array_max("ends"))).first()
-    wanted = with_name_epoch(lines).where(selected_by_name(F.lit(earliest), F.lit(latest)))
+def _counts_per_range(lines: DataFrame, asked: Sequence[Row]) -> DataFrame:
+    """The number of records ``n`` for each ``start``, ``end`` and ``facet`` asked, and each value of that facet."""
+    facets = report_facets()
+    ranges = Ranges([(start, end, list(facets).index(facet)) for start, end, facet in asked])
+    selected = reduce(or_, (selected_by_name(*stretch) for stretch in ranges.stretches(NAME_STRETCHES)))
     # A range takes a record if it holds its time and selects its file, which comes down to two comparisons.
-    records = decode_records(wanted, list(SHARE_FIELDS.values())).withColumns(
-        {
-            "latest_start": F.least(F.floor("event_epoch"), F.col("name_epoch") + NAME_SLACK_SECONDS),
-            "earliest_end": F.greatest(F.ceil("event_epoch"), F.col("name_epoch") - NAME_SLACK_SECONDS),
-        }
-    )
-    counters = ", ".join(
-        f"sum(if(get(starts, {slot}) <= latest_start AND get(ends, {slot}) >= earliest_end, 1, 0))"
-        for slot in range(width)
-    )
-    counts = (
-        join_hot_keys(stack_facets(records, report_facets()), bundles, ["facet"])
-        .groupBy("facet", "bundle", "value")
-        .agg(F.expr(f"array({counters})").alias("counters"))
-        .select("facet", "bundle", "value", F.posexplode("counters").alias("slot", "n"))
-        .where(F.col("n") > 0)
+    place = ranges.place(
+        F.least(F.floor("event_epoch"), F.col("name_epoch") + NAME_SLACK_SECONDS),
+        F.greatest(F.ceil("event_epoch"), F.col("name_epoch") - NAME_SLACK_SECONDS),
     )
-    return join_hot_keys(counts, bundles, ["facet", "bundle"]).select(
-        F.get("starts", "slot").alias("start"), F.get("ends", "slot").alias("end"), "facet", "value", "n"
+    records = decode_records(with_name_epoch(lines).where(selected), list(SHARE_FIELDS.values()))
+    group = F.array_position(F.lit(list(facets)), F.col("facet")).cast("int") - 1
+    return (
+        stack_facets(records.withColumn("place", place), facets)
+        .where(F.getbit("place.groups", group) == 1)
+        .groupBy("facet", "value", F.col("place.cell").alias("cell"))
+        .agg(F.count("*").alias("n"))
+        .select(F.inline(ranges.covering(F.col("cell"), group)), "facet", "value", "n")
+        .groupBy("start", "end", "facet", "value")
+        .agg(F.sum("n").alias("n"))
     )

@@ -3,11 +3,12 @@
 import pytest
 
 from footfall.plans.reports import ReversedRange, run_report
-from footfall.plans.requests import answer_requests
+from footfall.plans.requests import _counts_per_range, answer_requests
 from footfall.plans.sql import REPORT_REQUEST_ANSWERS
 from footfall.sources.tables import read_tables
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.rows import record_line, write_file
+from tests.support.plans import shuffle_sizes
+from tests.support.rows import numbered, record_line, table, write_file
 
 
 def record(user, timestamp, url, mobile, family):
@@ -72,7 +73,16 @@ def test_bounds_are_compared_as_numbers(spark, folder):
         run_report(spark, folder, "users_total", "100", "9")
 
 
-def test_answers_do_not_depend_on_how_ranges_are_bundled(spark, sample_tables):
+def test_answers_do_not_depend_on_how_ranges_are_batched(spark, sample_tables):
     requests, lines = read_tables(spark, sample_tables, "report_requests", "record_lines")
-    answers = answer_requests(requests, lines, ranges_per_bundle=2)
+    answers = answer_requests(requests, lines, ranges_per_scan=20)
     assert_matches_sql(answers, REPORT_REQUEST_ANSWERS, sample_tables)
+
+
+def test_ranges_that_miss_a_record_shuffle_nothing_for_it(spark):
+    lines = table(spark, "record_lines", numbered({"relay-0": [record_line(f"user{n}", n) for n in range(3_000)]}))
+    hit = [(0, 99, "users")]
+    misses = [(-n, -1, "users") for n in range(1, 3_000)] + [(n, n + 600, "users") for n in range(5_000, 8_000)]
+    few, many = (sum(map(sum, shuffle_sizes(_counts_per_range(lines, asked)))) for asked in (hit, hit + misses))
+    assert many < 1.2 * few
+    assert _counts_per_range(lines, hit + misses).count() == 100

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics import queries as analytics_queries
+from footfall.functions.starter_agents import starter_classes
 from footfall.models import queries as model_queries
 from footfall.operators import queries as operator_queries
 from footfall.operators.agents import AgentRules
@@ -76,7 +77,7 @@ def _table(spark: SparkSession, location: str | None, name: str) -> DataFrame |
 
 
 def _agent_rules(spark: SparkSession, options: argparse.Namespace) -> AgentRules:
-    return options.agent_parser or _table(spark, options.agent_rules, "agent_rules")
+    return options.agent_parser or _table(spark, options.agent_rules, "agent_rules") or starter_classes
 
 
 def prepare_geo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -98,6 +99,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         _table(spark, options.inventory, "bucket_objects"),
         options.quarantine,
         options.zone,
+        mend=options.mend,
     )
     if options.watch:
         watch_bucket(job, options.watch, options.every)
@@ -109,9 +111,9 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one of the seven reports from a folder of JSON-lines files."""
-    lines = reports.read_record_files(spark, options.records, options.published)
-    return reports.report_on_lines(
-        lines, options.name, options.start, options.end, skip_by_name=not options.all_files, by_host=options.by_host
+    flags = {name: getattr(options, name) for name in ("published", "by_host", "open_bounds")}
+    return reports.run_report(
+        spark, options.records, options.name, options.start, options.end, skip_by_name=not options.all_files, **flags
     )
 
 
@@ -140,9 +142,19 @@ def range_overview(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 def export_ledger(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write a ledger as one JSON document of processed files, failed files and the mark."""
-    entries = Ledger(spark, options.ledger).read()
-    write_document(entries, options.document)
-    return run_history(entries)
+    ledger = Ledger(spark, options.ledger)
+    write_document(ledger.read(), options.document, ledger.head().mark)
+    return run_history(ledger.read())
+
+
+def list_published(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the last good upload of each file, which is what the target holds, and say if a later one failed."""
+    return Ledger(spark, options.ledger).published()
+
+
+def list_expired(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the ledger folders that a snapshot has replaced, and that may be deleted."""
+    return spark.createDataFrame(zip(Ledger(spark, options.ledger).expired()), "folder string")
 
 
 def import_ledger(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -210,8 +222,8 @@ class _Commands:
 
 
 def _add_agent_options(parser: argparse.ArgumentParser) -> None:
-    choice = parser.add_mutually_exclusive_group(required=True)
-    choice.add_argument("--agent-rules", help="Parquet table of agent rules")
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--agent-rules", help="Parquet table of agent rules; by default the starter rules apply")
     choice.add_argument(
         "--agent-parser",
         type=resolve_name,
@@ -226,6 +238,7 @@ def _add_ingest_commands(commands: _Commands) -> None:
     _add_agent_options(parser)
     parser.add_argument("--inventory", help="Parquet listing of the bucket, which saves listing it")
     parser.add_argument("--quarantine", help="publish the valid lines of damaged files too, and keep bad lines here")
+    parser.add_argument("--mend", action="store_true", help="also publish bad lines that can be mended without loss")
     parser.add_argument("--zone", default="UTC", help="time zone of the dates and times in the logs")
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--catch-up", action="store_true", help="also take missed, failed and changed files")
@@ -234,6 +247,8 @@ def _add_ingest_commands(commands: _Commands) -> None:
     parser.add_argument("--every", help=f"with --watch: {EVERY}")
     commands.add(export_ledger, "ledger", "document")
     commands.add(import_ledger, "ledger", "document", "source")
+    commands.add(list_published, "ledger")
+    commands.add(list_expired, "ledger")
 
 
 def _add_report_commands(commands: _Commands) -> None:
@@ -241,6 +256,7 @@ def _add_report_commands(commands: _Commands) -> None:
     single.add_argument("name", choices=REPORTS)
     single.add_argument("--start", type=int, help="first epoch second; by default 1000000000, or 0 for OS and device")
     single.add_argument("--end", type=int, help="last epoch second; by default 1500000000")
+    single.add_argument("--open-bounds", action="store_true", help="a bound that is not given limits nothing")
     single.add_argument("--all-files", action="store_true", help="read files whatever the epoch in their name")
     single.add_argument("--by-host", action="store_true", help="take the host of a url as its domain")
     for parser in (single, queue):

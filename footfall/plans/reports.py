@@ -19,6 +19,8 @@ from footfall.storage.commits import save_table
 
 NAME_SLACK_SECONDS = 1
 
+Bounds = tuple[int | None, int | None]
+
 
 class ReversedRange(ValueError):
     """A report was asked for a range that starts after its end."""
@@ -39,13 +41,29 @@ def with_name_epoch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("name_epoch", name_epoch(F.col("file_name")))
 
 
-def read_record_files(spark: SparkSession, folder: str, published: bool = False) -> DataFrame:
-    """``file_name`` and ``line`` of the files under ``folder``.
+def read_record_files(
+    spark: SparkSession, folder: str, published: bool = False, named_within: Bounds = (None, None)
+) -> DataFrame:
+    """``file_name`` and ``line`` of the files under ``folder`` that the range ``named_within`` selects by name.
 
     Set ``published`` if the folder is the target of an ingest, where ``.gz`` follows the epoch in each name.
     """
-    lines = read_tree(spark, folder)
-    return lines.withColumn("file_name", without_gz(F.col("file_name"))) if published else lines
+    name = without_gz(F.col("file_name")) if published else F.col("file_name")
+    wanted = _within(name_epoch(name), named_within, NAME_SLACK_SECONDS)
+    return read_tree(spark, folder, wanted).withColumn("file_name", name)
+
+
+def _within(epoch: Column, bounds: Bounds, slack: int = 0) -> Column:
+    start, end = bounds
+    return F.lit(start is None or epoch >= start - slack) & F.lit(end is None or epoch <= end + slack)
+
+
+def _bounds(name: str, start: int | None, end: int | None, open_bounds: bool) -> Bounds:
+    defaults = (None, None) if open_bounds else (REPORTS[name].default_start, DEFAULT_END)
+    start, end = (default if given is None else int(given) for given, default in zip((start, end), defaults))
+    if None not in (start, end):
+        check_range(start, end)
+    return start, end
 
 
 def report_on_lines(
@@ -56,22 +74,21 @@ def report_on_lines(
     *,
     skip_by_name: bool = True,
     by_host: bool = False,
+    open_bounds: bool = False,
 ) -> DataFrame:
     """One report over ``file_name`` and ``line`` rows. Both bounds are included, and echoed in the answer.
 
-    With ``by_host``, a domain is the host of the url instead of its second-to-last piece.
+    With ``by_host``, a domain is the host of the url instead of its second-to-last piece. With ``open_bounds``, a
+    bound that is not given does not get its default: it limits nothing, and is echoed as null.
     """
-    report = REPORTS[name]
-    start = report.default_start if start is None else int(start)
-    end = DEFAULT_END if end is None else int(end)
-    check_range(start, end)
+    report, bounds = REPORTS[name], _bounds(name, start, end, open_bounds)
     if skip_by_name:
-        lines = with_name_epoch(lines).where(selected_by_name(start, end))
+        lines = lines.where(_within(name_epoch(F.col("file_name")), bounds, NAME_SLACK_SECONDS))
     records = decode_records(lines, [SHARE_FIELDS[report.facet]] if report.measure == "share" else [])
     if by_host:
         records = records.withColumn("url", host_only())
-    answer = single_report(records.where(F.col("event_epoch").between(start, end)), report)
-    return answer.withColumns({"start_date": F.lit(start).cast("long"), "end_date": F.lit(end).cast("long")})
+    answer = single_report(records.where(_within(F.col("event_epoch"), bounds)), report)
+    return answer.withColumns(dict(zip(("start_date", "end_date"), (F.lit(bound).cast("long") for bound in bounds))))
 
 
 def run_report(
@@ -82,10 +99,14 @@ def run_report(
     end: int | None = None,
     *,
     published: bool = False,
-    **options: bool,
+    skip_by_name: bool = True,
+    by_host: bool = False,
+    open_bounds: bool = False,
 ) -> DataFrame:
-    """:func:`report_on_lines` over the files under ``folder``. Files that are skipped by name are not read."""
-    return report_on_lines(read_record_files(spark, folder, published), name, start, end, **options)
+    """:func:`report_on_lines` over the files under ``folder``. Files that are skipped by name are not opened."""
+    bounds = _bounds(name, start, end, open_bounds)
+    lines = read_record_files(spark, folder, published, bounds if skip_by_name else (None, None))
+    return report_on_lines(lines, name, *bounds, skip_by_name=False, by_host=by_host, open_bounds=True)
 
 
 def reports_on_views(views: DataFrame, start: int, end: int) -> DataFrame:

@@ -66,7 +66,7 @@ def write_text_files(
     ).mapInArrow(partial(file_tasks.pack_pieces, tallies=tallies), f"{schema}, position bigint, data binary")
     ordered = (
         pieces.withColumn("name", F.col("path") if name is None else name)
-        .withColumn("withheld", withheld)
+        .withColumns({"withheld": withheld, "compressed": F.lit(compressed)})
         .repartition("path")
         .sortWithinPartitions("path", F.desc("withheld"), "position")
     )

@@ -1,4 +1,8 @@
-"""Listing a bucket and reading text files in place. Names that end in ``.gz`` are decompressed on the fly.
+"""Listing folders and reading text files in place, whatever they are called.
+
+Spark's own listing passes over empty files and over names that start with ``.`` or ``_``, and its reader trusts the
+suffix of a name. So folders are listed in tasks, and gzip is told by a file's first bytes. Ordinary files then go to
+Spark's reader, and the few others are streamed as Arrow batches.
 
 A gzip file can only be unpacked by one task. If a file is larger than a core's fair share of the input, its lines
 are dealt out straight away, so that all further work on them is shared. Other lines are not shuffled.
@@ -6,19 +10,25 @@ are dealt out straight away, so that all further work on them is shared. Other l
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from footfall.functions.paths import LOG_PREFIX
+from footfall.functions.paths import LOG_PREFIX, base_name
 from footfall.operators.joins import join_hot_keys
 from footfall.session import temporary_settings
 from footfall.sinks.text_files import in_blocks
 from footfall.storage import file_tasks, folders
-from footfall.storage.scratch import materialize
+from footfall.storage.commits import no_rows
+from footfall.storage.scratch import checkpoint
 
+LINES = "path string, split bigint, position bigint, line string"
+FOLDERS_PER_TASK = 256
+BYTES_PER_TASK = 64 << 20
 NEVER_OUTSIZED_BYTES = 1 << 20
 TASKS_PER_CORE = 2
 
@@ -34,16 +44,6 @@ def key_under(spark: SparkSession, root: str) -> Column:
     return F.substr(_decoded(F.col("_metadata.file_path")), F.length(prefix) + 1).alias("path")
 
 
-def listing_columns(spark: SparkSession, root: str) -> list[Column]:
-    """``path``, ``modified_at`` and ``size_bytes`` of the rows of a ``binaryFile`` source."""
-    return [key_under(spark, root), F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes")]
-
-
-def one_task_per_core(listing: DataFrame) -> DataFrame:
-    """A listing opens no file, but Spark would size its tasks by the bytes of the files all the same."""
-    return listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)
-
-
 def tasks_sized_for_gzip(spark: SparkSession) -> AbstractContextManager:
     """Within the block, files are packed into tasks by what they cost to work through.
 
@@ -58,48 +58,114 @@ def tasks_sized_for_gzip(spark: SparkSession) -> AbstractContextManager:
     return temporary_settings(spark, settings)
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The objects under ``<root>/data/`` as they are now, without opening them.
+def _dealt(spark: SparkSession, paths: Sequence[str], sizes: Sequence[int] = ()) -> DataFrame:
+    """The paths as rows, dealt out in turn from the largest file down, so that all tasks get about as many bytes."""
+    if len(paths) == 1:
+        return spark.range(0, 1, 1, 1).select(F.lit(paths[0]).alias("path"))
+    n_tasks = min(max(spark.sparkContext.defaultParallelism, sum(sizes) // BYTES_PER_TASK), len(paths))
+    ordered = [path for _, path in sorted(zip(sizes, paths), reverse=True)] or paths
+    table = pa.table({"path": ordered, "task": pa.array((turn % n_tasks for turn in range(len(paths))), pa.int32())})
+    return spark.createDataFrame(table).repartitionById(n_tasks, "task").drop("task")
 
-    Like every Spark listing, it passes over files of zero bytes and names that start with ``.`` or ``_``.
-    """
-    files = spark.read.load(folders.literal(f"{root}/{LOG_PREFIX}"), format="binaryFile", recursiveFileLookup=True)
-    return materialize(one_task_per_core(files.select(*listing_columns(spark, root))))
 
+def _entries(listed_folders: DataFrame, root: str, budget: int = FOLDERS_PER_TASK) -> DataFrame:
+    walk = partial(file_tasks.list_folders, root=folders.qualified(listed_folders.sparkSession, root), budget=budget)
+    return listed_folders.mapInArrow(walk, from_arrow_schema(file_tasks.ENTRY))
 
-def _scan(
-    spark: SparkSession, locations: Sequence[str], columns: Sequence[Column], deal_out: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    with folders.listing_by_core(spark):
-        text = spark.read.text([folders.literal(location) for location in locations], recursiveFileLookup=True)
-    columns = [*columns, F.col("value").alias("line")]
-    fair_share = max(folders.listed_bytes(text) // spark.sparkContext.defaultParallelism, NEVER_OUTSIZED_BYTES)
-    outsized = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > fair_share)
-    if text.where(outsized).isEmpty():
-        return text.select(*columns)
-    return text.where(~outsized).select(*columns).union(deal_out(text.where(outsized).select(*columns)))
 
+def _inspected(files: DataFrame, root: str, as_gzip: bool) -> DataFrame:
+    inspect = partial(file_tasks.inspect_files, root=folders.qualified(files.sparkSession, root), as_gzip=as_gzip)
+    return files.mapInArrow(inspect, StructType([*files.schema, *from_arrow_schema(file_tasks.FINDINGS)]))
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``file_name`` and ``line`` of every line of every file under ``root``, however deep.
 
-    A filter on ``path`` or ``file_name`` is applied to the listing, so the other files are not read.
+def list_objects(spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+    """``path``, ``modified_at`` and ``size_bytes`` of every object under ``<root>/data/`` as it is now.
+
+    A task enters a bounded number of folders and hands back the rest, which all tasks then share.
     """
-    columns = [key_under(spark, root), _decoded(F.col("_metadata.file_name")).alias("file_name")]
-    return _scan(spark, [root], columns, lambda lines: lines.hint("rebalance"))
+    passes = [checkpoint(_entries(_dealt(spark, [LOG_PREFIX]), root, folders_per_task))]
+    while not (waiting := passes[-1].where("is_folder").select("path")).isEmpty():
+        shared = waiting.repartition(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, "path")
+        passes.append(checkpoint(_entries(shared, root, folders_per_task)))
+    return reduce(DataFrame.union, passes).where("NOT is_folder").drop("is_folder")
 
 
-def read_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    """``path``, ``split``, ``position`` and ``line`` of the named files.
+def inspect_files(
+    spark: SparkSession, root: str, paths: Sequence[str], sizes: Sequence[int] = (), as_gzip: bool = False
+) -> DataFrame:
+    """Each ``path`` with its ``fault`` (``missing``, ``zero_bytes`` or ``bad_gzip``) and how it is to be read.
+
+    One broken file would fail the scan of all others, and Spark's option to ignore it would keep its first lines. So
+    with ``as_gzip`` every file is unpacked once beforehand, which costs little beside parsing its lines.
+    """
+    return _inspected(_dealt(spark, paths, sizes), root, as_gzip)
+
+
+def read_inspected(
+    spark: SparkSession, root: str, files: Sequence[Row], deal_out: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """``path``, ``split``, ``position`` and ``line`` of files that :func:`inspect_files` has seen.
 
-    ``position`` rises by one from line to line within a ``split``. A gzip file is a single split.
+    ``position`` rises by one from line to line within a ``split``. A gzip file is a single split. A caller that needs
+    no order gives its own way to ``deal_out`` the lines of outsized files, and gets only ``path`` and ``line``.
     """
-    columns = [
+    if broken := next((file for file in files if file.fault not in (None, "zero_bytes")), None):
+        raise OSError(f"cannot read {root}/{broken.path}: {broken.fault}")
+    files = [file for file in files if not file.fault]
+    cores = spark.sparkContext.defaultParallelism
+    fair_share = max(sum(file.stored_bytes for file in files) // cores, NEVER_OUTSIZED_BYTES)
+
+    groups = {}
+    for file in files:
+        outsized = file.stored_bytes > fair_share and (file.is_gzip or not file.ordinary)
+        groups.setdefault((file.ordinary, outsized), []).append(file)
+    unwanted = ("split", "position") if deal_out else ()
+    scans = []
+    for (ordinary, outsized), group in groups.items():
+        lines = (_scan if ordinary else _stream)(spark, root, group).drop(*unwanted)
+        scans.append((deal_out or in_blocks)(lines) if outsized else lines)
+    return reduce(DataFrame.union, scans) if scans else no_rows(spark, LINES).drop(*unwanted)
+
+
+def _scan(spark: SparkSession, root: str, files: Sequence[Row]) -> DataFrame:
+    with folders.listing_by_core(spark):
+        text = spark.read.text([folders.literal(f"{root}/{file.path}") for file in files], recursiveFileLookup=True)
+    return text.select(
         key_under(spark, root),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-    ]
-    return _scan(spark, [f"{root}/{path}" for path in paths], columns, in_blocks)
+        F.col("value").alias("line"),
+    )
+
+
+def _stream(spark: SparkSession, root: str, files: Sequence[Row]) -> DataFrame:
+    paths = _dealt(spark, [file.path for file in files], [file.stored_bytes for file in files])
+    return paths.mapInArrow(partial(file_tasks.read_lines, root=folders.qualified(spark, root)), LINES)
+
+
+def read_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """The lines of the named files, as :func:`read_inspected` gives them."""
+    return read_inspected(spark, root, inspect_files(spark, root, paths).collect())
+
+
+def read_tree(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """``path``, ``file_name`` and ``line`` of every line of every file under ``root``, however deep.
+
+    ``wanted`` is a condition on ``path`` or ``file_name``; other files are not opened. Spark plans a scan from a list,
+    so the names of the wanted files are collected.
+    """
+    if not folders.exists(spark, root):
+        raise FileNotFoundError(root)
+    file_name = base_name(F.col("path")).alias("file_name")
+    files, waiting = [], [""]
+    while waiting:
+        entries = _entries(_dealt(spark, waiting), root).select("path", file_name, "is_folder")
+        chosen = entries if wanted is None else entries.where(F.col("is_folder") | wanted)
+        shared = chosen.select("path", "is_folder").repartition(spark.sparkContext.defaultParallelism, "path")
+        found = _inspected(shared, root, as_gzip=False).collect()
+        files += [entry for entry in found if not entry.is_folder]
+        waiting = [entry.path for entry in found if entry.is_folder]
+    return read_inspected(spark, root, files, lambda lines: lines.hint("rebalance")).select("path", file_name, "line")
 
 
 def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
@@ -115,15 +181,3 @@ def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:
     )
     numbered = join_hot_keys(chosen, offsets, ["path", "split"])
     return numbered.select(*chosen.columns, (F.col("position") + F.col("offset")).alias("line_no"))
-
-
-def check_readable(files: DataFrame, root: str) -> DataFrame:
-    """Add ``readable``: false for a file that is gone, is a broken gzip file, or has a name that Spark passes over.
-
-    One broken file would fail the scan of all others, and Spark's option to ignore it would keep its first lines.
-    Unpacking every file once beforehand costs little beside parsing its lines.
-    """
-    spark = files.sparkSession
-    probe = partial(file_tasks.flag_readable, root=folders.qualified(spark, root))
-    schema = StructType([*files.schema, StructField("readable", BooleanType())])
-    return files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(probe, schema)

@@ -10,7 +10,7 @@ import posixpath
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,13 @@ class Commits:
 
     def finished(self) -> list[str]:
         """The folders of all finished updates, oldest first."""
+        return [folder for folder, _ in self.labelled()]
+
+    def labelled(self) -> list[tuple[str, str]]:
+        """The folder and the label of each finished update, oldest first."""
         markers = folders.matching(self.spark, f"{self.root}/{MARKERS}", "commit=*")
-        return [f"{self.root}/{posixpath.basename(marker).partition('-')[0]}" for marker in markers]
+        names = (posixpath.basename(marker).partition("-") for marker in markers)
+        return [(f"{self.root}/{name}", unquote(label)) for name, _, label in names]
 
     def has(self, label: str) -> bool:
         """Whether an update with this label has finished; the test for a replayed batch."""
@@ -53,15 +58,18 @@ class Commits:
 
     def read_all(self, schema: StructType | str) -> DataFrame:
         """The rows of all updates: an append-only log."""
-        return _read(self.spark, schema, self.finished())
+        return read_folders(self.spark, schema, self.finished())
 
     def read_latest(self, schema: StructType | str, subfolder: str = "") -> DataFrame:
         """The rows of the newest update: a table that is replaced whole."""
         locations = [f"{folder}/{subfolder}" for folder in self.finished()[-1:]]
-        return _read(self.spark, schema, [location for location in locations if folders.exists(self.spark, location)])
+        return read_folders(self.spark, schema, [location for location in locations if folders.exists(self.spark, location)])
 
 
-def _read(spark: SparkSession, schema: StructType | str, locations: Collection[str], **options: str) -> DataFrame:
+def read_folders(
+    spark: SparkSession, schema: StructType | str, locations: Collection[str], **options: str
+) -> DataFrame:
+    """The rows of some Parquet folders, or of none."""
     if not locations:
         return no_rows(spark, schema)
     with folders.listing_by_core(spark):
@@ -93,7 +101,7 @@ class DailyTable:
             for commit in self.commits.finished()
             for location in folders.matching(spark, commit, f"{self.partition}=*")
         }
-        return _read(spark, self.schema, current.values(), basePath=self.commits.root).drop("commit")
+        return read_folders(spark, self.schema, current.values(), basePath=self.commits.root).drop("commit")
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that occur in ``rows``. The other days are not opened."""

@@ -3,7 +3,9 @@
 The module imports nothing from the package and is shipped with each task, so executors need only PyArrow.
 """
 
+import codecs
 import gzip
+import io
 import posixpath
 import re
 import sys
@@ -11,7 +13,8 @@ import uuid
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from contextlib import contextmanager
+from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +26,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_LEVEL = 3
 READ_BYTES = 1 << 20
-# Spark reads no file whose name starts like this.
-HIDDEN_PREFIXES = (".", "_")
-
-
-def _is_gzip(name: str) -> bool:
-    return name.lower().endswith(".gz")
+ENTRIES_PER_BATCH = 10_000
+GZIP_MAGIC = b"\x1f\x8b"
+# How the checksum files begin that Hadoop keeps beside local files, as .<name>.crc.
+CHECKSUM_MAGIC = b"crc\0"
+DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.draft")
+# Spark's reader passes over such keys or fails on them.
+REFUSED_KEY = re.compile(r"(?:^|/)[._]|[:\\\x00-\x1f]|\._COPYING_\Z")
+# It also unpacks by these suffixes, whatever a file holds.
+CODEC_SUFFIXES = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".lzo", ".snappy", ".zst", ".zstd", ".passthrough")
+
+ENTRY = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64(), "is_folder": pa.bool_()}
+)
+FINDINGS = pa.schema({"fault": pa.string(), "is_gzip": pa.bool_(), "ordinary": pa.bool_(), "stored_bytes": pa.int64()})
 
 
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -76,7 +87,7 @@ def write_pieces(
         chunks = filter(None, _tallied(chain([first], group), totals))
         opening = next(chunks, b"")
         if not first["withheld"] and (opening or not skip_empty):
-            _write_whole(filesystem, folder, first["name"], chain([opening], chunks))
+            _write_whole(filesystem, folder, first["name"], first["compressed"], chain([opening], chunks))
         # The pieces of a file that is not written still count towards its totals.
         deque(chunks, maxlen=0)
         yield pa.RecordBatch.from_pylist([{"path": path, **totals}])
@@ -89,7 +100,7 @@ def _tallied(pieces: Iterable[dict], totals: dict[str, int]) -> Iterator[bytes]:
         yield piece["data"]
 
 
-def _write_whole(filesystem: fs.FileSystem, folder: str, name: str, data: Iterable[bytes]) -> None:
+def _write_whole(filesystem: fs.FileSystem, folder: str, name: str, compressed: bool, data: Iterable[bytes]) -> None:
     """Write under a hidden name and rename, so that readers and retried tasks never meet half a file."""
     if ".." in name.split("/"):
         raise ValueError(f"file name {name!r} leaves the target folder")
@@ -99,28 +110,100 @@ def _write_whole(filesystem: fs.FileSystem, folder: str, name: str, data: Iterab
     with filesystem.open_output_stream(draft, compression=None) as stream:
         for chunk in data:
             stream.write(chunk)
-        if not stream.tell() and _is_gzip(name):
+        if not stream.tell() and compressed:
             stream.write(gzip.compress(b"", mtime=0))
     filesystem.move(draft, target)
 
 
-def flag_readable(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Add whether the file at each ``path`` can be read. I/O errors that may pass are raised, so the task retries."""
+def list_folders(batches: Iterable[pa.RecordBatch], root: str, budget: int) -> Iterator[pa.RecordBatch]:
+    """The files in and below the folder at each ``path``. Subfolders beyond the task's ``budget`` are handed back."""
+    filesystem, top = _open_root(root)
+
+    def entries() -> Iterator[tuple]:
+        waiting = deque(chain.from_iterable(batch["path"].to_pylist() for batch in batches))
+        n_entered = 0
+        while waiting:
+            folder = waiting.popleft()
+            for info in filesystem.get_file_info(fs.FileSelector(f"{top}/{folder}", allow_not_found=True)):
+                name = info.path.rpartition("/")[2]
+                if info.type == fs.FileType.Directory:
+                    n_entered += 1
+                    if n_entered <= budget:
+                        waiting.append(f"{folder}{name}/")
+                    else:
+                        yield f"{folder}{name}/", None, None, True
+                elif info.is_file and not _is_bookkeeping(filesystem, info.path, name):
+                    yield folder + name, info.mtime_ns // 1000, info.size, False
+
+    for rows in batched(entries(), ENTRIES_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*rows))), schema=ENTRY)
+
+
+def _is_bookkeeping(filesystem: fs.FileSystem, location: str, name: str) -> bool:
+    """Whether a file is a draft of this module or a checksum of Hadoop. Nothing else is passed over."""
+    if name.startswith(".") and name.endswith(".crc"):
+        with filesystem.open_input_stream(location, compression=None) as stream:
+            return stream.read(len(CHECKSUM_MAGIC)) == CHECKSUM_MAGIC
+    return bool(DRAFT_NAME.fullmatch(name))
+
+
+@contextmanager
+def _opened(filesystem: fs.FileSystem, location: str) -> Iterator[tuple[io.IOBase, bool, int]]:
+    """A file's content, unpacked if its first bytes say that it is gzip; whether they do; and its stored size."""
+    with filesystem.open_input_file(location) as stored:
+        is_gzip = stored.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+        stored.seek(0)
+        buffered = io.BufferedReader(stored, READ_BYTES)
+        yield gzip.GzipFile(fileobj=buffered, mode="rb") if is_gzip else buffered, is_gzip, stored.size()
+
+
+def inspect_files(batches: Iterable[pa.RecordBatch], root: str, as_gzip: bool) -> Iterator[pa.RecordBatch]:
+    """Add the :data:`FINDINGS` on the file at each ``path``. An ``ordinary`` file is one that Spark reads faithfully.
+
+    With ``as_gzip``, a file must be gzip and is unpacked to its end; otherwise only its first bytes are read. I/O
+    errors that may pass are raised, so that the task is tried again.
+    """
     filesystem, folder = _open_root(root)
     for batch in batches:
-        readable = [_is_readable(filesystem, f"{folder}/{path}") for path in batch["path"].to_pylist()]
-        yield batch.append_column("readable", pa.array(readable, pa.bool_()))
+        paths = batch["path"].to_pylist()
+        found = [{} if path.endswith("/") else _inspect(filesystem, folder, path, as_gzip) for path in paths]
+        findings = pa.RecordBatch.from_pylist(found, FINDINGS)
+        yield pa.record_batch([*batch.columns, *findings.columns], [*batch.schema.names, *FINDINGS.names])
 
 
-def _is_readable(filesystem: fs.FileSystem, location: str) -> bool:
-    if posixpath.basename(location).startswith(HIDDEN_PREFIXES):
-        return False
+def _inspect(filesystem: fs.FileSystem, folder: str, path: str, as_gzip: bool) -> dict:
     try:
-        with filesystem.open_input_stream(location, compression=None) as stream:
-            if _is_gzip(location):
-                text = gzip.GzipFile(fileobj=stream, mode="rb")
-                while text.read(READ_BYTES):
-                    pass
-    except (FileNotFoundError, gzip.BadGzipFile, EOFError, zlib.error):
-        return False
-    return True
+        with _opened(filesystem, f"{folder}/{path}") as (content, is_gzip, size):
+            if not size:
+                return {"fault": "zero_bytes"}
+            if as_gzip and not is_gzip:
+                return {"fault": "bad_gzip"}
+            # Spark would drop a byte order mark.
+            has_mark = content.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+            while as_gzip and content.read(READ_BYTES):
+                pass
+    except FileNotFoundError:
+        return {"fault": "missing"}
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        return {"fault": "bad_gzip"}
+    named_rightly = path.endswith(".gz") if is_gzip else not path.lower().endswith(CODEC_SUFFIXES)
+    ordinary = named_rightly and not has_mark and not REFUSED_KEY.search(path)
+    return {"is_gzip": is_gzip, "ordinary": ordinary, "stored_bytes": size}
+
+
+def read_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Stream the file at each ``path`` as one split. Lines end where they do for Spark: at LF, CR or both."""
+    filesystem, folder = _open_root(root)
+    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        with _opened(filesystem, f"{folder}/{path}") as (content, _, _):
+            text, n_read = io.TextIOWrapper(content, "utf-8", "replace"), 0
+            while lines := text.readlines(READ_BYTES):
+                yield pa.record_batch(
+                    {
+                        "path": pa.repeat(path, len(lines)),
+                        "split": np.zeros(len(lines), np.int64),
+                        "position": np.arange(n_read, n_read + len(lines)),
+                        "line": pc.ascii_rtrim(pa.array(lines), "\n"),
+                    }
+                )
+                n_read += len(lines)

@@ -1,24 +1,17 @@
-"""Ingesting log files continuously as they arrive, each exactly once.
+"""Ingesting log files continuously as they arrive, each upload exactly once.
 
-The stream carries the listing of the bucket, not its lines. Each batch of files goes through the same ingest
-as a scheduled run, so empty and unreadable files get their ledger entries too. A stream sees each key once: a file
-that is uploaded again under its old key is left to a catch-up run.
+Spark's file source would list the whole bucket on one machine, remember every name for ever, and still pass over empty
+and oddly named files. So the stream only keeps time. On each trigger the bucket is listed in tasks and compared with
+the ledger, and what is new or changed goes through the same ingest as a scheduled run.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.paths import LOG_PREFIX
 from footfall.operators.selection import unsettled_files
 from footfall.plans.ingest import Ingest
-from footfall.sources.text_files import listing_columns, one_task_per_core
-from footfall.storage.folders import listing_by_core
 from footfall.streaming.jobs import for_each_batch, run_to_end, start_query
 
-LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# By default Spark ignores a file that is a week older than the newest one it has seen.
-OLDEST_FILE = "36500d"
-
 
 def watch_bucket(ingest: Ingest, progress: str, every: str | None = None) -> None:
     """Ingest what arrives in the source of ``ingest``, at the interval ``every``; without one, stop when caught up.
@@ -26,17 +19,9 @@ def watch_bucket(ingest: Ingest, progress: str, every: str | None = None) -> Non
     A file that the ledger has already settled is passed over, which makes a replayed batch harmless.
     """
 
-    def settle(batch: DataFrame, batch_id: int) -> None:
-        listing = one_task_per_core(batch)
+    def settle(tick: DataFrame, batch_id: int) -> None:
+        listing = ingest.listing()
         ingest.settle(unsettled_files(listing, ingest.ledger.read()).where(F.col("reason") != "retry"), listing)
 
-    arrivals = ingest.spark.readStream.load(
-        f"{ingest.source}/{LOG_PREFIX}",
-        format="binaryFile",
-        schema=LISTING_SCHEMA,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=ingest.files_per_batch,
-        maxFileAge=OLDEST_FILE,
-    ).select(*listing_columns(ingest.spark, ingest.source))
-    with listing_by_core(ingest.spark):
-        run_to_end([start_query(for_each_batch(arrivals, settle), progress, every)])
+    ticks = ingest.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    run_to_end([start_query(for_each_batch(ticks, settle), progress, every)])

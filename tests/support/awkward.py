@@ -142,6 +142,13 @@ def _log_files(dice: random.Random) -> dict[str, list[str]]:
         "data/2017/07/20/retry.gz": VALID[:4],
         "data/2017/07/20/a b+c%20é[1]{x,y}*.gz": VALID[:5],
         "data/2017/07/20/part.gz.1": VALID[:2],
+        "data/2017/07/20/_x.gz": VALID[:2] + REJECTED[:2],
+        "data/2017/07/20/.x.gz": VALID + REJECTED,
+        "data/_annex/07/20/x.gz": VALID[:3],
+        "data/2017/07/20/x.gz.bz2": VALID[:1],
+        "data/2017/07/20/y.gz.deflate": VALID[:1] + POISON[:1],
+        "data/2017/07/20/at-12:00.gz": VALID[:2] + REJECTED[:1],
+        "data/2017/07/20/marked.gz": ["\ufeff" + VALID[0], VALID[1]],
         "data/year=2017/shallow.gz": VALID[:2],
         "data/top.gz": VALID[:1],
         "data/2017/07/20/loud.GZ": VALID[:1],

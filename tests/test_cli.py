@@ -55,6 +55,32 @@ def test_from_log_files_to_analyses_of_the_store(footfall, bucket, tmp_path):
     assert footfall("report", "users_total", "--all-files", records=tmp_path / "export")[0]["n_users"] == 1
 
 
+def test_recent_logs_need_neither_agent_rules_nor_bounds(footfall, bucket, tmp_path):
+    write_tables(tmp_path, {"geo_blocks": GEO_BLOCKS})
+    agents = [
+        "Mozilla/5.0 (Linux; Android 14) AppleWebKit/537.36 Chrome/120.0 Mobile Safari/537.36",
+        "Mozilla/5.0 (iPad; CPU OS 17_1 like Mac OS X) Version/17.1 Mobile/15E148 Safari/604.1",
+        "Kit/5.0 (Pocket; Pebble OS 3_1) Engine/2 Fox/3",
+        "curl/8.4.0",
+    ]
+    bucket.upload("data/2024/01/01/edge-1704067200.gz", [log_line("2024-01-01", agent=agent) for agent in agents])
+    places = {"source": bucket.source, "target": bucket.target, "geo_blocks": tmp_path / "geo_blocks.parquet"}
+    footfall("ingest", ledger=tmp_path / "ledger", **places)
+    [records] = bucket.published().values()
+    classes = [[record["user_agent"][name] for name in ("browser_family", "os_family", "mobile")] for record in records]
+    assert classes == [
+        ["Chrome", "Android", True],
+        ["Safari", "iOS", False],
+        ["Fox", "Pebble OS", False],
+        ["Robot", "Other", False],
+    ]
+    assert footfall("report", "users_total", "--published", records=bucket.target)[0]["n_users"] == 0
+    answer = footfall("report", "users_total", "--published", "--open-bounds", records=bucket.target, start=MONDAY)
+    assert answer == [{"n_users": 1, "start_date": MONDAY, "end_date": None}]
+    assert [file["n_records"] for file in footfall("list-published", ledger=tmp_path / "ledger")] == [4]
+    assert footfall("list-expired", ledger=tmp_path / "ledger") == []
+
+
 def test_a_batch_of_views_is_counted_once(spark, footfall, tmp_path):
     table(spark, "page_views", [view("ann"), view("ann"), view("bob")]).write.parquet(str(tmp_path / "monday"))
     days = {"first_day": "2017-07-03", "last_day": "2017-07-03"}

@@ -1,5 +1,6 @@
 """Writing and reading text files: names, order and bytes survive. The odd names and lines are made up."""
 
+import gzip
 import random
 
 import pytest
@@ -70,11 +71,25 @@ def test_the_lines_of_an_outsized_gzip_file_are_shared_by_many_tasks(spark, tmp_
 def test_a_filter_on_the_name_skips_files_unopened(spark, tmp_path):
     for name in ("a/one", "b/two", "b/three"):
         write_file(tmp_path / name, [name])
-    chosen = read_tree(spark, str(tmp_path)).where(F.col("file_name") == "two").select("line")
+    (tmp_path / "b/broken").write_bytes(b"\x1f\x8b")
+    chosen = read_tree(spark, str(tmp_path), F.col("file_name") == "two").select("line")
     assert_rows(chosen, [("b/two",)])
     assert files_read(chosen) == 1
 
 
+def test_content_decides_how_a_file_is_read_and_no_name_hides_it(spark, tmp_path):
+    text = "\ufeffone\r\ntwo\rthree\n\nlast".encode()
+    files = {name: gzip.compress(text) for name in ("_x.gz", ".x.gz", "_folder/x.gz", "x.gz.1", "x.gz.bz2", "a:b.gz")}
+    files |= dict.fromkeys(["plain.gz", "plain.zst", ".x.crc", "marked"], text)
+    for name, data in (files | {"zero.gz": b""}).items():
+        (tmp_path / "data" / name).parent.mkdir(exist_ok=True, parents=True)
+        (tmp_path / "data" / name).write_bytes(data)
+    expected = [(f"data/{name}", line) for name in files for line in ("\ufeffone", "two", "three", "", "last")]
+    assert_rows(read_tree(spark, str(tmp_path)).select("path", "line"), expected)
+    listed = list_objects(spark, str(tmp_path), folders_per_task=0).select("path")
+    assert_rows(listed, [(f"data/{name}",) for name in (*files, "zero.gz")])
+
+
 def test_listing(spark, tmp_path):
     write_file(tmp_path / "data/a b/c.txt", ["12345"], MONDAY)
     write_file(tmp_path / "data2/c.txt", ["elsewhere"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.analytics import collectors, domains, journeys, networks, quality, traffic, users
+from footfall.analytics import collectors, domains, funnels, journeys, networks, quality, traffic, users
 from footfall.operators.sequences import sessions
 from footfall.operators.validation import valid_lines
 from footfall.sources.tables import read_table, read_tables
@@ -133,6 +133,11 @@ def collector_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return collectors.upload_gaps(*read_tables(spark, folder, "bucket_objects", "ingest_ledger"))
 
 
+def page_funnels(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users pass through the three main pages of each domain in order."""
+    return funnels.page_funnels(read_table(spark, folder, "page_views"))
+
+
 def collector_health(spark: SparkSession, folder: str) -> DataFrame:
     """The failed files, bad lines and wrong clocks of each collector."""
     return collectors.health(*read_tables(spark, folder, "bucket_objects", "log_lines"))

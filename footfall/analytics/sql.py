@@ -252,3 +252,24 @@ SHARED_ADDRESSES = f"""WITH {JUDGED_LINES}, {LOCATED_LINES}
 SELECT address_number, count(DISTINCT user_id) AS n_users, count(DISTINCT agent) AS n_agents, count(*) AS n_lines,
        count(*) FILTER (hop > 1) AS n_forwarded, country
 FROM last_hops WHERE address_number IS NOT NULL GROUP BY address_number, country HAVING n_users >= 5"""
+
+PAGE_FUNNELS = """
+WITH steps AS (
+    SELECT string_split(url, '/')[-2] AS domain, url,
+           row_number() OVER (PARTITION BY domain ORDER BY count(*) DESC, url)::INT AS step_no
+    FROM page_views WHERE contains(url, '/') GROUP BY url
+    QUALIFY step_no <= 3 AND count(*) OVER (PARTITION BY domain) >= 3
+), visits AS (
+    SELECT DISTINCT domain, step_no, user_id, epoch(event_time) AS t FROM page_views JOIN steps USING (url)
+), second AS (
+    SELECT domain, user_id, a.t AS began, b.t FROM visits a JOIN visits b USING (domain, user_id)
+    WHERE a.step_no = 1 AND b.step_no = 2 AND b.t > a.t AND b.t <= a.t + 1800
+), reached AS (
+    SELECT domain, step_no, user_id FROM visits WHERE step_no = 1
+    UNION SELECT domain, 2, user_id FROM second
+    UNION SELECT domain, 3, user_id FROM second b JOIN visits c USING (domain, user_id)
+          WHERE c.step_no = 3 AND c.t > b.t AND c.t <= began + 1800
+)
+SELECT domain, step_no, url, count(user_id) AS n_users,
+       count(user_id) * 100 / first(count(user_id)) OVER (PARTITION BY domain ORDER BY step_no) AS conversion_pct
+FROM steps LEFT JOIN reached USING (domain, step_no) GROUP BY domain, step_no, url"""

@@ -174,6 +174,18 @@ def reclassify_store(spark: SparkSession, options: argparse.Namespace) -> DataFr
     return RecordStore(spark, options.store).reclassify(_agent_rules(spark, options))
 
 
+def expire_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fold old views of the record store into daily counts, and list the folders that may then be deleted."""
+    store = RecordStore(spark, options.store)
+    store.expire(options.before)
+    return spark.createDataFrame(zip(store.table.superseded()), "folder string")
+
+
+def daily_shares(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give each day's browser, operating system and device shares, expired days included."""
+    return RecordStore(spark, options.store).daily_shares()
+
+
 def export_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the record store as gzip JSON lines by year, month and day."""
     views = RecordStore(spark, options.store).read()
@@ -272,6 +284,9 @@ def _add_store_commands(commands: _Commands) -> None:
     commands.add(load_store, "store", "target", "ledger")
     _add_agent_options(commands.add(reclassify_store, "store"))
     commands.add(export_store, "store", "records")
+    commands.add(daily_shares, "store")
+    parser = commands.add(expire_store, "store")
+    parser.add_argument("--before", type=date.fromisoformat, required=True, help="first UTC day to keep, as YYYY-MM-DD")
     parser = commands.add(count_users, "summary")
     parser.add_argument("--merge", help="Parquet batch of page views; the same location is merged only once")
     parser.add_argument("--first-day", type=date.fromisoformat, required=True, help="first UTC day, as YYYY-MM-DD")

@@ -1,13 +1,15 @@
 """The typed store of enriched records, and the jobs that keep it right."""
 
+from datetime import date
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.labels import or_not_available
+from footfall.functions.labels import agent_labels, or_not_available, percent
 from footfall.functions.paths import day_folder
+from footfall.functions.times import event_day, midnight
 from footfall.operators.agents import CLASSES, AgentRules, classify
 from footfall.operators.enrichment import enrich, user_agent_struct
 from footfall.operators.joins import join_hot_keys
@@ -21,6 +23,9 @@ from footfall.storage.scratch import materialize
 
 # Files from folders that do not name a day are stored under this one.
 UNDATED = "1970-01-01"
+ARCHIVE = "archive"
+ARCHIVE_KEYS = ("event_day", "browser_family", "os_family", "device")
+ARCHIVE_SCHEMA = "event_day date, browser_family string, os_family string, device string, n bigint"
 
 
 def records_of_good_files(
@@ -49,6 +54,10 @@ def _with_source_day(records: DataFrame) -> DataFrame:
     return records.withColumn("source_day", F.coalesce(day, F.lit(UNDATED).cast("date")))
 
 
+def _daily_counts(views: DataFrame) -> DataFrame:
+    return views.groupBy(event_day(), *agent_labels().values()).count().toDF(*ARCHIVE_KEYS, "n")
+
+
 class RecordStore:
     """Page views, partitioned by the day folder of their source file, so that a file lies in one partition."""
 
@@ -69,6 +78,32 @@ class RecordStore:
         """All stored page views."""
         return self.table.read().drop("source_day")
 
+    def add(self, views: DataFrame) -> None:
+        """Add page views to those stored, in one step."""
+        incoming = _with_source_day(views)
+        self.table.replace_days(self.table.read_days_of(incoming).unionByName(incoming))
+
+    def expire(self, cut_off: date) -> None:
+        """Move the views from before a UTC day out of the store, and into an archive of anonymous daily counts.
+
+        Both happen in one step, so an expiry can be repeated or resumed at will. The store's older versions still hold
+        the views until their folders, which ``table.superseded()`` lists, are deleted.
+        """
+        expired = F.col("event_time") < F.timestamp_seconds(F.lit(midnight(cut_off)))
+        self.table.take_out(expired, ARCHIVE, _daily_counts)
+
+    def daily_shares(self) -> DataFrame:
+        """Each day's views by browser, operating system and device, from the archive and the stored views together."""
+        archived = self.table.read_attached(ARCHIVE, ARCHIVE_SCHEMA).withColumnRenamed("n", "n_archived")
+        raw = _daily_counts(self.read()).withColumnRenamed("n", "n_raw")
+        n_views = F.col("n_archived") + F.col("n_raw")
+        return (
+            archived.unionByName(raw, allowMissingColumns=True)
+            .groupBy(*ARCHIVE_KEYS)
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_archived", "n_raw")))
+            .withColumn("share_pct", percent(n_views, F.sum(n_views).over(Window.partitionBy("event_day"))))
+        )
+
     def replace_files(self, records: DataFrame) -> DataFrame:
         """Put ``records`` in the place of all stored rows from the same source files, in one step.
 

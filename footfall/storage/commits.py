@@ -7,12 +7,12 @@ writer at a time.
 """
 
 import posixpath
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,13 +95,27 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """Every day as the newest finished update that holds it wrote it."""
-        spark = self.commits.spark
-        current = {
-            posixpath.basename(location): location
-            for commit in self.commits.finished()
-            for location in folders.matching(spark, commit, f"{self.partition}=*")
-        }
-        return read_folders(spark, self.schema, current.values(), basePath=self.commits.root).drop("commit")
+        days = self._current(self._written(f"{self.partition}=*"))
+        return read_folders(self.commits.spark, self.schema, days, basePath=self.commits.root).drop("commit")
+
+    def read_attached(self, name: str, schema: str) -> DataFrame:
+        """The rows that all updates attached under this name."""
+        return read_folders(self.commits.spark, schema, self._written(name))
+
+    def superseded(self) -> list[str]:
+        """The day folders that later updates have replaced. They may be deleted."""
+        days = self._written(f"{self.partition}=*")
+        return sorted(set(days) - set(self._current(days)))
+
+    def _written(self, pattern: str) -> list[str]:
+        """The matching subfolders of all finished updates, oldest first."""
+        finished = set(map(posixpath.basename, self.commits.finished()))
+        found = folders.matching(self.commits.spark, self.commits.root, f"commit=*/{pattern}")
+        return [location for location in found if location.split("/")[-2] in finished]
+
+    @staticmethod
+    def _current(days: list[str]) -> list[str]:
+        return list({posixpath.basename(location): location for location in days}.values())
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that occur in ``rows``. The other days are not opened."""
@@ -113,6 +127,22 @@ class DailyTable:
         with self.commits.open(label) as folder:
             rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(folder)
 
+    def take_out(self, condition: Column, name: str, summarise: Callable[[DataFrame], DataFrame]) -> None:
+        """Take out the rows that meet a condition, and attach their summary under ``name``, both in one update."""
+        stored = self.read()
+        day = F.col(self.partition).cast("string")
+        days = [text for (text,) in stored.where(condition).select(day).distinct().collect()]
+        if not days:
+            return
+        touched = stored.where(day.isin(days))
+        with self.commits.open() as folder:
+            kept = touched.where(~condition.eqNullSafe(True))
+            kept.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(folder)
+            # A day without any rows left needs its folder too, or its older version would show again.
+            for text in days:
+                folders.make_folder(self.commits.spark, f"{folder}/{self.partition}={text}")
+            summarise(touched.where(condition)).write.parquet(f"{folder}/{name}")
+
 
 def save_table(rows: DataFrame, root: str) -> DataFrame:
     """Make ``rows`` the newest version of the table at ``root``, and return them as they were written."""

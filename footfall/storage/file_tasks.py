@@ -42,7 +42,7 @@ ENTRY = pa.schema(
 FINDINGS = pa.schema({"fault": pa.string(), "is_gzip": pa.bool_(), "ordinary": pa.bool_(), "stored_bytes": pa.int64()})
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and the folder behind a qualified Hadoop location."""
     scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", root, re.DOTALL).groups()
     if scheme == "file":
@@ -79,7 +79,7 @@ def write_pieces(
     batches: Iterable[pa.RecordBatch], root: str, tallies: list[str], skip_empty: bool
 ) -> Iterator[pa.RecordBatch]:
     """Stream sorted pieces into their files and give each file's totals. A withheld piece must come first."""
-    filesystem, folder = _open_root(root)
+    filesystem, folder = open_root(root)
     pieces = chain.from_iterable(batch.to_pylist() for batch in batches)
     for path, group in groupby(pieces, key=lambda piece: piece["path"]):
         first = next(group)
@@ -100,24 +100,30 @@ def _tallied(pieces: Iterable[dict], totals: dict[str, int]) -> Iterator[bytes]:
         yield piece["data"]
 
 
-def _write_whole(filesystem: fs.FileSystem, folder: str, name: str, compressed: bool, data: Iterable[bytes]) -> None:
-    """Write under a hidden name and rename, so that readers and retried tasks never meet half a file."""
+@contextmanager
+def replacing(filesystem: fs.FileSystem, folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write under a draft name and rename, so that readers and retried tasks never meet half a file."""
     if ".." in name.split("/"):
         raise ValueError(f"file name {name!r} leaves the target folder")
     target = f"{folder}/{name}"
     draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
     filesystem.create_dir(posixpath.dirname(target))
     with filesystem.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    filesystem.move(draft, target)
+
+
+def _write_whole(filesystem: fs.FileSystem, folder: str, name: str, compressed: bool, data: Iterable[bytes]) -> None:
+    with replacing(filesystem, folder, name) as stream:
         for chunk in data:
             stream.write(chunk)
         if not stream.tell() and compressed:
             stream.write(gzip.compress(b"", mtime=0))
-    filesystem.move(draft, target)
 
 
 def list_folders(batches: Iterable[pa.RecordBatch], root: str, budget: int) -> Iterator[pa.RecordBatch]:
     """The files in and below the folder at each ``path``. Subfolders beyond the task's ``budget`` are handed back."""
-    filesystem, top = _open_root(root)
+    filesystem, top = open_root(root)
 
     def entries() -> Iterator[tuple]:
         waiting = deque(chain.from_iterable(batch["path"].to_pylist() for batch in batches))
@@ -163,7 +169,7 @@ def inspect_files(batches: Iterable[pa.RecordBatch], root: str, as_gzip: bool) -
     With ``as_gzip``, a file must be gzip and is unpacked to its end; otherwise only its first bytes are read. I/O
     errors that may pass are raised, so that the task is tried again.
     """
-    filesystem, folder = _open_root(root)
+    filesystem, folder = open_root(root)
     for batch in batches:
         paths = batch["path"].to_pylist()
         found = [{} if path.endswith("/") else _inspect(filesystem, folder, path, as_gzip) for path in paths]
@@ -193,7 +199,7 @@ def _inspect(filesystem: fs.FileSystem, folder: str, path: str, as_gzip: bool) -
 
 def read_lines(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Stream the file at each ``path`` as one split. Lines end where they do for Spark: at LF, CR or both."""
-    filesystem, folder = _open_root(root)
+    filesystem, folder = open_root(root)
     for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
         with _opened(filesystem, f"{folder}/{path}") as (content, _, _):
             text, n_read = io.TextIOWrapper(content, "utf-8", "replace"), 0

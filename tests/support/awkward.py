@@ -220,6 +220,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
                 "relay-1500000002": [record_line("skipped", 1_500_000_000)],
                 f"relay-{MONDAY}.bak": RECORDS[:2],
                 f"{MONDAY}": RECORDS[:1],
+                **{f"{name}-{MONDAY}": [record_line(name)] for name in ("_relay", ".relay", "at:noon")},
                 f"long-{'1' * 19}": NOT_RECORDS[:3],
             }
         ),

@@ -39,7 +39,7 @@ DIGESTS = pa.schema(
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Returns one row per conversation and ``part``.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. Gives a row for each ``part`` of ``n_parts``.
 
     ``segments`` has the pieces of ``text``, each with its ``loss`` flag. ``state`` is where the machine stands after
     the part, ``in_order`` says that no role so far was out of turn, and ``complete`` that the conversation could end
@@ -59,11 +59,18 @@ def format_conversations(
     def in_parts(*fields: str) -> DataFrame:
         return rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", *fields))).alias("turns"))
 
-    earlier = Window.partitionBy("key.conv_id").orderBy("key.part").rowsBetween(Window.unboundedPreceding, -1)
+    conversation = Window.partitionBy("key.conv_id")
+    earlier = conversation.orderBy("key.part").rowsBetween(Window.unboundedPreceding, -1)
     effects = in_parts("role").select("key", machine.effect_of(F.col("turns.role")).alias("effect"))
-    entered = effects.select("key", machine.after_effects(F.collect_list("effect").over(earlier)).alias("entry"))
-    written = in_parts("role", "text").join(entered, "key").select(
+    entered = effects.select(
+        "key",
+        F.count("*").over(conversation).alias("n_parts"),
+        machine.after_effects(F.collect_list("effect").over(earlier)).alias("entry"),
+    )
+    parts = in_parts("role", "text").join(entered, "key")
+    written = parts.select(
         "key.*",
+        "n_parts",
         F.flatten(F.transform("turns", lambda one: _segments(one, template))).alias("segments"),
         machine.name_of(machine.after_roles(F.col("entry"), F.col("turns.role"))).alias("state"),
     )
@@ -124,9 +131,11 @@ def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFr
 
     ``turns_sha256`` covers role and text of every turn, each followed by a line feed, and ``loss_sha256`` the unescaped
     text under loss. A digest must see its bytes in order, so one task streams each conversation, a part at a time.
+    Only conversations of several parts have to be shuffled for that.
     """
-    parts = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return parts.mapInArrow(partial(_digests, template=template), from_arrow_schema(DIGESTS))
+    whole = formatted.where(F.col("n_parts") == 1)
+    divided = formatted.where(F.col("n_parts") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(divided).mapInArrow(partial(_digests, template=template), from_arrow_schema(DIGESTS))
 
 
 def _digests(batches: Iterable[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:

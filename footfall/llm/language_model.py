@@ -34,8 +34,10 @@ from footfall.storage.scratch import materialize, release
 
 BLOCK_BYTES = 6 << 20
 SHARD_TOKENS = 1_500_000
-# A row of a block or of its replies is megabytes long, so only a few are handled at once.
-FEW_ROWS_AT_ONCE = {
+# A row of a block or of its replies is megabytes long, so only a few are handled at once. Packed numbers have few
+# repeats, and shrink only under a codec that also counts bytes.
+PACKED_ROWS = {
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.columnarReaderBatchSize": "4",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
@@ -63,11 +65,11 @@ def score_documents(
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("trains"), "text")
     packed = rows.mapInArrow(partial(_pack_blocks, limit=block_bytes), f"doc_ids array<{id_type}>, {BLOCK}")
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-    n_tokens, n_training = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first())
-    n_shards = max(n_tokens // SHARD_TOKENS + 1, docs.sparkSession.sparkContext.defaultParallelism)
 
-    with temporary_settings(docs.sparkSession, FEW_ROWS_AT_ONCE):
+    with temporary_settings(docs.sparkSession, PACKED_ROWS):
+        blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+        n_tokens, n_training = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("n_training")).first())
+        n_shards = max(n_tokens // SHARD_TOKENS + 1, docs.sparkSession.sparkContext.defaultParallelism)
         replies = []
         for length in range(order, 0, -1):
             asking = _with_replies(blocks, replies[-1:])

@@ -40,7 +40,7 @@ SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def remove_repeats(
-    docs: DataFrame, min_words: int = 50, *, shard_words: int = 250_000, frequent_anchor: int = 5_000
+    docs: DataFrame, min_words: int = 50, *, shard_words: int = 100_000, frequent_anchor: int = 5_000
 ) -> DataFrame:
     """Remove every word that lies in a window of ``min_words`` words which also starts somewhere else.
 
@@ -49,7 +49,7 @@ def remove_repeats(
     as ``text`` the kept words joined by one space.
 
     A null text has no words. A repeated row is a repeat like any other, and ids may be null or used twice. Other
-    columns are ignored. ``shard_words``, the size of an index, and ``frequent_anchor``, the count from which an anchor
+    columns are ignored. ``shard_words``, the size of a shard, and ``frequent_anchor``, the count from which an anchor
     is split up, shape only the plan.
     """
     if min_words < 1:
@@ -139,7 +139,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _repeated_intervals(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     """``start`` and ``end`` of the repeated stretches of each different passage, named by ``route`` and ``digest``."""
-    n_shards = (passages.agg(F.sum("n_words")).first()[0] or 0) // shard_words + 1
+    different_words = passages.agg(F.approx_count_distinct("digest") * F.avg("n_words")).first()[0] or 0
+    n_shards = int(different_words // shard_words) + 1
 
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, min_words)

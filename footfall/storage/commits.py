@@ -63,7 +63,8 @@ class Commits:
     def read_latest(self, schema: StructType | str, subfolder: str = "") -> DataFrame:
         """The rows of the newest update: a table that is replaced whole."""
         locations = [f"{folder}/{subfolder}" for folder in self.finished()[-1:]]
-        return read_folders(self.spark, schema, [location for location in locations if folders.exists(self.spark, location)])
+        present = [location for location in locations if folders.exists(self.spark, location)]
+        return read_folders(self.spark, schema, present)
 
 
 def read_folders(

@@ -18,8 +18,8 @@ from footfall.operators import queries as operator_queries
 from footfall.operators.agents import AgentRules
 from footfall.operators.geo import blocks_from_networks, merge_blocks
 from footfall.operators.reports import REPORTS, all_reports
+from footfall.plans import erasure, reports
 from footfall.plans import queries as plan_queries
-from footfall.plans import reports
 from footfall.plans.exchange import CompactRecords, day_summary, export_json
 from footfall.plans.ingest import Ingest
 from footfall.plans.ledger import Ledger, read_document, run_history, write_document
@@ -64,6 +64,8 @@ LOCATIONS = {
     "requests": "Parquet table of report calls",
     "table": "folder of the compacted table",
     "store": "folder of the record store",
+    "users": "Parquet table with the column user_id",
+    "receipts": "folder that the receipts are added to",
     "summary": "folder of the summary by day and user",
     "feed": "folder that the rows arrive in",
     "state": "folder for the job's progress and output",
@@ -181,6 +183,12 @@ def expire_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(zip(store.table.superseded()), "folder string")
 
 
+def erase_users(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Erase the listed users for good from the record store and a folder of JSON-lines files, and give a receipt."""
+    store = RecordStore(spark, options.store)
+    return erasure.erase_users(spark.read.parquet(options.users), store, options.records, options.receipts)
+
+
 def daily_shares(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Give each day's browser, operating system and device shares, expired days included."""
     return RecordStore(spark, options.store).daily_shares()
@@ -284,6 +292,7 @@ def _add_store_commands(commands: _Commands) -> None:
     commands.add(load_store, "store", "target", "ledger")
     _add_agent_options(commands.add(reclassify_store, "store"))
     commands.add(export_store, "store", "records")
+    commands.add(erase_users, "users", "store", "records", "receipts")
     commands.add(daily_shares, "store")
     parser = commands.add(expire_store, "store")
     parser.add_argument("--before", type=date.fromisoformat, required=True, help="first UTC day to keep, as YYYY-MM-DD")

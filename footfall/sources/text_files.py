@@ -148,24 +148,33 @@ def read_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFram
     return read_inspected(spark, root, inspect_files(spark, root, paths).collect())
 
 
-def read_tree(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
-    """``path``, ``file_name`` and ``line`` of every line of every file under ``root``, however deep.
+def _file_name() -> Column:
+    return base_name(F.col("path")).alias("file_name")
+
+
+def inspect_tree(spark: SparkSession, root: str, wanted: Column | None = None) -> list[Row]:
+    """Every file under ``root``, however deep, as :func:`inspect_files` sees it.
 
     ``wanted`` is a condition on ``path`` or ``file_name``; other files are not opened. Spark plans a scan from a list,
     so the names of the wanted files are collected.
     """
     if not folders.exists(spark, root):
         raise FileNotFoundError(root)
-    file_name = base_name(F.col("path")).alias("file_name")
     files, waiting = [], [""]
     while waiting:
-        entries = _entries(_dealt(spark, waiting), root).select("path", file_name, "is_folder")
+        entries = _entries(_dealt(spark, waiting), root).select("path", _file_name(), "is_folder")
         chosen = entries if wanted is None else entries.where(F.col("is_folder") | wanted)
         shared = chosen.select("path", "is_folder").repartition(spark.sparkContext.defaultParallelism, "path")
         found = _inspected(shared, root, as_gzip=False).collect()
         files += [entry for entry in found if not entry.is_folder]
         waiting = [entry.path for entry in found if entry.is_folder]
-    return read_inspected(spark, root, files, lambda lines: lines.hint("rebalance")).select("path", file_name, "line")
+    return files
+
+
+def read_tree(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """``path``, ``file_name`` and ``line`` of every line of the files that :func:`inspect_tree` finds."""
+    lines = read_inspected(spark, root, inspect_tree(spark, root, wanted), lambda rows: rows.hint("rebalance"))
+    return lines.select("path", _file_name(), "line")
 
 
 def with_line_numbers(chosen: DataFrame, lines: DataFrame) -> DataFrame:

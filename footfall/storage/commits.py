@@ -99,6 +99,11 @@ class DailyTable:
         days = self._current(self._written(f"{self.partition}=*"))
         return read_folders(self.commits.spark, self.schema, days, basePath=self.commits.root).drop("commit")
 
+    def read_every_version(self) -> DataFrame:
+        """The rows of all day folders, also those that were superseded and those of updates that never finished."""
+        days = folders.matching(self.commits.spark, self.commits.root, f"commit=*/{self.partition}=*")
+        return read_folders(self.commits.spark, self.schema, days, basePath=self.commits.root)
+
     def read_attached(self, name: str, schema: str) -> DataFrame:
         """The rows that all updates attached under this name."""
         return read_folders(self.commits.spark, schema, self._written(name))

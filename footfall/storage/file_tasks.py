@@ -14,11 +14,13 @@ import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -30,6 +32,7 @@ ENTRIES_PER_BATCH = 10_000
 GZIP_MAGIC = b"\x1f\x8b"
 # How the checksum files begin that Hadoop keeps beside local files, as .<name>.crc.
 CHECKSUM_MAGIC = b"crc\0"
+BYTES_PER_CHECKSUM = 512
 DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.draft")
 # Spark's reader passes over such keys or fails on them.
 REFUSED_KEY = re.compile(r"(?:^|/)[._]|[:\\\x00-\x1f]|\._COPYING_\Z")
@@ -121,6 +124,42 @@ def _write_whole(filesystem: fs.FileSystem, folder: str, name: str, compressed:
             stream.write(gzip.compress(b"", mtime=0))
 
 
+def filter_parquet(batches: Iterable[pa.RecordBatch], root: str, column: str) -> Iterator[pa.RecordBatch]:
+    """Rewrite the Parquet file at each ``path`` without the rows whose ``column`` holds an ``unwanted`` value.
+
+    Rows are told by value and not by position, so a task may be tried again on a file that it has already rewritten.
+    """
+    filesystem, folder = open_root(root)
+    for batch in batches:
+        for path, unwanted in zip(batch["path"].to_pylist(), batch["unwanted"]):
+            with (
+                _renewing_checksums(filesystem, folder, path),
+                replacing(filesystem, folder, path) as draft,
+                filesystem.open_input_file(f"{folder}/{path}") as stored,
+            ):
+                source = pq.ParquetFile(stored, coerce_int96_timestamp_unit="us")
+                int96 = any(leaf.physical_type == "INT96" for leaf in source.schema)
+                with pq.ParquetWriter(draft, source.schema_arrow, use_deprecated_int96_timestamps=int96) as writer:
+                    for rows in source.iter_batches():
+                        writer.write_batch(rows.filter(pc.invert(pc.is_in(rows[column], unwanted.values))))
+        yield batch.select(["path"])
+
+
+@contextmanager
+def _renewing_checksums(filesystem: fs.FileSystem, folder: str, path: str) -> Iterator[None]:
+    """Keep Hadoop's checksums, if any, true to a file that changes. They are blank meanwhile, which Hadoop accepts."""
+    name = posixpath.join(posixpath.dirname(path), f".{posixpath.basename(path)}.crc")
+    if not filesystem.get_file_info(f"{folder}/{name}").is_file:
+        yield
+        return
+    _write_whole(filesystem, folder, name, False, ())
+    yield
+    with filesystem.open_input_file(f"{folder}/{path}") as stored:
+        chunks = iter(partial(io.BufferedReader(stored, READ_BYTES).read, BYTES_PER_CHECKSUM), b"")
+        numbers = (number.to_bytes(4) for number in chain([BYTES_PER_CHECKSUM], map(zlib.crc32, chunks)))
+        _write_whole(filesystem, folder, name, False, [CHECKSUM_MAGIC, b"".join(numbers)])
+
+
 def list_folders(batches: Iterable[pa.RecordBatch], root: str, budget: int) -> Iterator[pa.RecordBatch]:
     """The files in and below the folder at each ``path``. Subfolders beyond the task's ``budget`` are handed back."""
     filesystem, top = open_root(root)

@@ -7,6 +7,7 @@ from footfall.functions.labels import percent
 from footfall.functions.sphere import distance_km, on_globe
 from footfall.functions.times import HOUR, MINUTE, event_epoch, period_number
 from footfall.functions.urls import has_domain, url_domain
+from footfall.operators.communities import communities
 from footfall.operators.graphs import page_rank
 from footfall.operators.joins import join_hot_keys
 from footfall.operators.sequences import consecutive_steps, domain_moves, sessions
@@ -75,6 +76,24 @@ def domain_rank(views: DataFrame, iterations: int = 20, damping: float = 0.85) -
     return page_rank(nodes, edges, iterations, damping).toDF("domain", "score")
 
 
+def domain_communities(views: DataFrame) -> DataFrame:
+    """Every domain with its moves and its circle of interest: a group that users move within more than by chance.
+
+    A group is named by its least domain. A domain without moves is alone.
+    """
+    edges = materialize(domain_moves(views).groupBy("from_domain", "to_domain").count().toDF("a", "b", "weight"))
+    members = materialize(
+        edges.select(F.explode(F.array("a", "b")).alias("domain"), "weight")
+        .union(views.where(has_domain()).select(url_domain(), F.lit(0)))
+        .groupBy("domain")
+        .agg(F.sum("weight").alias("n_moves"))
+        .join(communities(edges).toDF("domain", "root"), "domain", "left")
+        .withColumn("root", F.coalesce("root", "domain"))
+    )
+    groups = members.groupBy("root").agg(F.min("domain").alias("community"), F.count("*").alias("community_size"))
+    return join_hot_keys(members, groups, ["root"]).drop("root")
+
+
 def impossible_travel(views: DataFrame, least_km: float = 500, top_speed_kmh: float = 1000) -> DataFrame:
     """The users whose consecutive locations lie too far apart for the time between them."""
     located = views.where(on_globe(F.col("location")))

@@ -103,6 +103,11 @@ def domain_rank(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.domain_rank(read_table(spark, folder, "page_views"))
 
 
+def domain_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The circles of domains within which users move."""
+    return journeys.domain_communities(read_table(spark, folder, "page_views"))
+
+
 def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
     """Users who move faster than an airliner."""
     return journeys.impossible_travel(read_table(spark, folder, "page_views"))

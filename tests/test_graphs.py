@@ -1,13 +1,14 @@
-"""PageRank and connected components agree with textbook versions in plain Python."""
+"""PageRank, communities and connected components agree with textbook versions in plain Python."""
 
 import random
-from collections import Counter
-from itertools import pairwise
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
 
 import pytest
 
 from footfall.analytics import queries
 from footfall.analytics.sql import DOMAIN_TRANSITIONS
+from footfall.operators.communities import communities
 from footfall.operators.graphs import connected_components
 from footfall.operators.sql import JUDGED_LINES
 from tests.support.brute import load_views, sets_by
@@ -27,6 +28,53 @@ def components_by_search(edges):
             yield component
 
 
+def modularity(edges, group_of):
+    total, volumes = sum(weight for *_, weight in edges), Counter()
+    for *ends, weight in edges:
+        for end in ends:
+            volumes[group_of[end]] += weight
+    inside = sum(weight for a, b, weight in edges if group_of[a] == group_of[b])
+    return inside / total - sum((volume / 2 / total) ** 2 for volume in volumes.values())
+
+
+def modularity_by_annealing(edges, steps=300_000):
+    draw, ties = random.Random(0), defaultdict(list)
+    for a, b, weight in edges:
+        ties[a] += [b] * weight
+        ties[b] += [a] * weight
+    nodes, total = sorted(ties), sum(map(len, ties.values()))
+    group_of, volumes = {node: node for node in nodes}, {node: len(ties[node]) for node in nodes}
+    for step in range(steps):
+        node = draw.choice(nodes)
+        around = [group_of[other] for other in ties[node]]
+        own, new = group_of[node], draw.choice(around)
+        volumes[own] -= len(around)
+        gain = around.count(new) - around.count(own) - len(around) * (volumes[new] - volumes[own]) / total
+        if gain > -draw.expovariate(2) * (1 - step / steps):
+            group_of[node] = new
+        volumes[group_of[node]] += len(around)
+    return modularity(edges, group_of)
+
+
+def test_domain_communities(spark, tables):
+    edges = sorted(row[:3] for row in run_sql(DOMAIN_TRANSITIONS, tables)[1])
+    found = queries.domain_communities(spark, tables)
+    group_of = {row.domain: row.community for row in found.collect()}
+    loops = {(v.domain, v.domain) for v in load_views(tables) if v.domain is not None}
+    parts = components_by_search([*loops, *((a, b) for a, b, _ in edges if group_of[a] == group_of[b])])
+    n_moves = Counter(end for *ends, weight in edges for end in ends * weight)
+    assert_rows(found, [(domain, n_moves[domain], min(part), len(part)) for part in parts for domain in part])
+    assert not edges or modularity(edges, group_of) > modularity_by_annealing(edges) - 0.02
+
+
+def test_communities_are_the_cliques_of_a_ring_and_a_star_beside_it(spark):
+    cliques, star = [list(range(first, first + 6)) for first in range(0, 48, 6)], list(range(100, 160))
+    edges = [pair for clique in cliques for pair in (*combinations(clique, 2), (clique[0], (clique[0] + 7) % 48))]
+    edges += [(leaf, star[0]) for leaf in star[1:]]
+    roots = communities(spark.createDataFrame([(*pair, 1) for pair in edges], "a bigint, b bigint, weight bigint"))
+    assert sorted(map(sorted, sets_by((row.root, row.node) for row in roots.collect()).values())) == [*cliques, star]
+
+
 def test_domain_rank(spark, tables):
     domains = {v.domain for v in load_views(tables)} - {None}
     links = [(source, target, share / 100) for source, target, _, _, share in run_sql(DOMAIN_TRANSITIONS, tables)[1]]

@@ -19,7 +19,7 @@ from footfall.storage.scratch import materialize, release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects."""
+    """Drop the documents that the co-trained classifier rejects as junk or as toxic."""
     return drop_low_quality(on_all_cores(docs), read_table(spark, sf_dir, "labels"))
 
 

@@ -2,7 +2,8 @@
 
 One classifier reads the text of a document and another its metadata. In every exchange each of them scores all
 unlabelled documents, and hands those it is surest of to the other as further examples. At the end both are calibrated
-and combined on true labels that they were not fitted on.
+and combined on true labels that they were not fitted on. A well-written text may still be toxic, so where the labels
+mark that too, it is learned in the same way from the same views.
 
 The views of all documents are computed once and stay on the cluster. Only a bounded number of examples is collected.
 """
@@ -26,6 +27,8 @@ VIEWS = ("text", "metadata")
 METADATA_FIELDS = ("source", "lang")
 N_FOLDS = 3
 KEPT_FROM = 0.5
+TOXIC_LABEL = "toxic"
+TOXIC_FROM = 0.8
 
 
 @dataclass(frozen=True)
@@ -147,19 +150,32 @@ def _scored(docs: DataFrame, labels: DataFrame, label: str, settings: CoTraining
     views = materialize(document_views(docs))
     model = co_train(views, labels, label, settings)
     undecided = F.struct(*(F.lit(KEPT_FROM).alias(name) for name in ("text_score", "metadata_score", "score")))
-    scores = views.select("row_key", (model.scores() if model else undecided).alias("scores"))
-    scored = materialize(scores.select("row_key", "scores.*").withColumn("kept", F.col("score") >= KEPT_FROM))
+    toxic_score = _toxic_score(views, labels, settings).alias("toxic_score")
+    scores = views.select("row_key", (model.scores() if model else undecided).alias("scores"), toxic_score)
+    kept = (F.col("score") >= KEPT_FROM) & (F.col("toxic_score") < TOXIC_FROM)
+    scored = materialize(scores.select("row_key", "scores.*", "toxic_score").withColumn("kept", kept))
     release(views)
     return scored
 
 
+def _toxic_score(views: DataFrame, labels: DataFrame, settings: CoTraining) -> Column:
+    if TOXIC_LABEL not in labels.columns:
+        return F.lit(0.0)
+    harmless = labels.select("doc_id", (F.col(TOXIC_LABEL).cast("int") == 0).alias("harmless"))
+    model = co_train(views, harmless, "harmless", settings)
+    return 1 - model.scores()["score"] if model else F.lit(0.0)
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, label: str = "quality", settings: CoTraining = CoTraining()
 ) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, the chance of being good by each view and by both, and ``kept``.
 
+    ``toxic_score`` is the chance of being toxic; from 0.8 on, a document is not kept however good it is. That score is
+    0 unless ``labels`` has a column ``toxic`` that shows both classes.
+
     A null text is empty, and a null field is a value of its own. Repeated rows count once in training. If the labels
-    do not show both classes there is nothing to learn: every score is 0.5, and everything is kept. Columns other than
+    do not show both classes there is nothing to learn: every score is 0.5, which rejects nothing. Columns other than
     ``doc_id``, ``text``, ``source`` and ``lang`` are ignored.
     """
     scored = _scored(docs, labels, label, settings)

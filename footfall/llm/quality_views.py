@@ -1,6 +1,6 @@
 """The two views of a document that the quality classifier takes, and the kind of model that reads a view.
 
-A view has ``measures``, a fixed number of floats, and ``terms``, a set of hashed 16-bit codes. The text view sees what
+A view has ``measures``, a fixed number of floats, and ``terms``, a set of hashed 22-bit codes. The text view sees what
 is written. The metadata view sees where the page came from and how it is laid out, but none of its words.
 """
 
@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import as_lists, as_structs, bytes_of, changes, lengths_of, offsets_of, owners, ranges, sums
 from footfall.llm.words import Words, portions, window_hashes, word_hashes
 
-VIEW = "struct<measures: array<float>, terms: array<smallint>>"
-N_TERMS = 1 << 15
+VIEW = "struct<measures: array<float>, terms: array<int>>"
+TERM_BITS = 22
+N_TERMS = 1 << TERM_BITS
+SENTENCE_MARKS = b".,;:?'\"()-"
 # Capitals, digits, sentence marks and other signs. All else counts as a letter.
-BYTE_CLASSES = (bytes(range(65, 91)), b"0123456789", b".,;:?'\"()-", b"!#$%&*+/<=>@[\\]^_`{|}~")
+BYTE_CLASSES = (bytes(range(65, 91)), b"0123456789", SENTENCE_MARKS, b"!#$%&*+/<=>@[\\]^_`{|}~")
 # Shares are taken as if every text had this many more plain words, so that a very short one looks extreme in nothing.
 PLAIN_WORDS = 4
 NEWTON_STEPS = 30
+EVIDENCE_FOLDS = 5
+# A term that lowers the log odds by more than this is an alarm: a few of those count, however long the text is.
+ALARMING = 1.5
 
 
 def text_view(text: Column | str) -> Column:
@@ -39,7 +44,7 @@ def _text_view(words: Words) -> pa.StructArray:
     data, word_offsets = bytes_of(words.flat)
     byte_offsets, word_lengths = word_offsets[words.offsets], np.diff(word_offsets)
     n_words, n_bytes = words.counts + PLAIN_WORDS, np.diff(byte_offsets) + 5 * PLAIN_WORDS
-    hashes = word_hashes(pc.ascii_lower(words.flat))
+    hashes = word_hashes(pc.ascii_trim(pc.ascii_lower(words.flat), SENTENCE_MARKS + b"!"))
     doc = owners(words.counts).view(np.uint64) << 40
 
     def repeats(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -60,11 +65,11 @@ def _text_view(words: Words) -> pa.StructArray:
     ]
     measures = np.column_stack([*shares, np.log(n_words), np.log(n_bytes / n_words)]).astype(np.float32)
 
-    codes = by_word >> 25
+    codes = by_word >> (40 - TERM_BITS)
     new = changes(codes)
     return as_structs(
         measures=as_lists(np.arange(len(measures) + 1) * measures.shape[1], measures.ravel()),
-        terms=as_lists(offsets_of(new)[words.offsets], (codes[new] % N_TERMS).astype(np.int16)),
+        terms=as_lists(offsets_of(new)[words.offsets], (codes[new] % N_TERMS).astype(np.int32)),
     )
 
 
@@ -104,8 +109,17 @@ class Examples:
     def where(self, chosen: np.ndarray) -> "Examples":
         return Examples(self.measures[chosen], self.terms[np.repeat(chosen, self.n_terms)], self.n_terms[chosen])
 
-    def mean_of(self, term_weights: np.ndarray) -> np.ndarray:
-        return sums(term_weights[self.terms], offsets_of(self.n_terms)) / (self.n_terms + PLAIN_WORDS)
+    def look_up(self, codes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For each term the value of its code, or 0."""
+        table = np.zeros(N_TERMS, values.dtype)
+        table[codes] = values
+        return table[self.terms]
+
+    def with_evidence(self, weights: np.ndarray) -> np.ndarray:
+        """The measures, then the mean of the terms' ordinary ``weights``, then the amount of their alarms."""
+        offsets, excess = offsets_of(self.n_terms), np.maximum(-weights - ALARMING, 0)
+        ordinary = sums(weights * (excess == 0), offsets) / (self.n_terms + PLAIN_WORDS)
+        return np.column_stack([self.measures, ordinary, np.log1p(sums(excess, offsets))])
 
 
 def chance(log_odds: np.ndarray) -> np.ndarray:
@@ -146,25 +160,32 @@ class Logistic:
 class ViewClassifier:
     """A logistic regression on the measures of a view and on the naive Bayes evidence of its terms."""
 
+    codes: np.ndarray
     term_weights: np.ndarray
     logistic: Logistic
 
     @classmethod
     def fit(cls, examples: Examples, good: np.ndarray) -> "ViewClassifier":
-        """Each half of the examples gets its evidence from the other, or the regression would trust it too much."""
-        evidence, odd = np.zeros(len(good)), np.arange(len(good)) % 2 == 1
-        halves = [(half, examples.where(half)) for half in (odd, ~odd)]
-        weights = [_term_weights(part, good[half]) for half, part in halves]
-        for (half, part), other_weights in zip(halves, reversed(weights)):
-            evidence[half] = part.mean_of(other_weights)
-        return cls(np.mean(weights, axis=0), Logistic.fit(np.column_stack([examples.measures, evidence]), good))
+        """Each fold of the examples gets its evidence from the others, or the regression would trust it too much."""
+        encoded = pc.dictionary_encode(examples.terms)
+        codes, term = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        fold, owner = np.arange(len(good)) % EVIDENCE_FOLDS, owners(examples.n_terms)
+        cell, n_cells = 2 * fold + good, 2 * EVIDENCE_FOLDS
+        n_examples = np.bincount(cell, minlength=n_cells).reshape(EVIDENCE_FOLDS, 2, 1)
+        counts = np.bincount(cell[owner] * len(codes) + term, minlength=n_cells * len(codes))
+        counts = counts.reshape(EVIDENCE_FOLDS, 2, len(codes))
+
+        all_counts, all_examples = counts.sum(axis=0), n_examples.sum(axis=0)
+        unseen = np.array([_term_weights(all_counts - own, all_examples - n) for own, n in zip(counts, n_examples)])
+        logistic = Logistic.fit(examples.with_evidence(unseen[fold[owner], term]), good)
+        return cls(codes, _term_weights(all_counts, all_examples), logistic)
 
     def log_odds(self, examples: Examples) -> np.ndarray:
-        return self.logistic.log_odds(np.column_stack([examples.measures, examples.mean_of(self.term_weights)]))
+        return self.logistic.log_odds(examples.with_evidence(examples.look_up(self.codes, self.term_weights)))
 
 
-def _term_weights(examples: Examples, good: np.ndarray) -> np.ndarray:
-    """How far each term moves the log odds of being good; 0 for one that was never seen."""
-    prior = (good.sum() + 1) / (len(good) + 2)
-    in_good, in_bad = (np.bincount(examples.where(side).terms, minlength=N_TERMS) for side in (good, ~good))
-    return np.log((in_good / prior + 10) / (in_bad / (1 - prior) + 10)).astype(np.float32)
+def _term_weights(counts: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
+    """How far each term moves the log odds of being good, from its counts in the bad and in the good examples."""
+    shares = (n_examples + 1) / (n_examples.sum() + 2)
+    in_bad, in_good = counts / shares + 10
+    return np.log(in_good / in_bad).astype(np.float32)

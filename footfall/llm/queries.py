@@ -81,7 +81,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The chance that each document is good, by its text, by its metadata and by both."""
+    """The chance that each document is good, by its text, by its metadata and by both, and that it is toxic."""
     return score_quality(read_texts(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
 
 

@@ -17,8 +17,11 @@ def test_scores_are_right_and_calibrated_on_held_out_labels(spark, large_tables)
     labels = read_table(spark, large_tables, "labels")
     scored = score_quality(read_texts(spark, large_tables, "documents"), labels.where("doc_id % 4 = 0"))
     held_out = scored.join(labels.where("doc_id % 4 > 0"), "doc_id")
-    kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.99 and kept[0] < 0.05
+    good = dict(held_out.groupBy("quality").agg(F.avg((F.col("score") >= 0.5).cast("int"))).collect())
+    assert good[1] > 0.99 and good[0] < 0.05
+    kept = dict(held_out.where("quality = 1").groupBy("toxic").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[0] > 0.99 and kept[1] < 0.45
+    assert abs(held_out.agg(F.avg(F.col("toxic_score") - F.col("toxic"))).first()[0]) < 0.03
     for score in ("text_score", "metadata_score", "score"):
         assert abs(held_out.agg(F.avg(F.col(score) - F.col("quality"))).first()[0]) < 0.03
     assert scored.count() == 10_000
@@ -42,6 +45,16 @@ def test_metadata_teaches_the_text_view_a_kind_of_junk_that_no_label_shows(spark
     assert min(together.n_taught.values()) > 0 == max(alone.n_taught.values())
 
 
+def test_a_few_insults_reject_a_text_of_any_length(spark):
+    # The insults are made up for the test.
+    insults = "Snarfwit! (blorgface), dungleworm."
+    rows = [(n, f"{prose(n, 5_000 if n >= 296 else 60 + n)} {'' if n % 4 else insults}") for n in range(304)]
+    marks = [(n, 1, int(n % 4 == 0)) for n in range(200)] + [(201, 1, None)]
+    labels = spark.createDataFrame(marks, "doc_id bigint, quality int, toxic int")
+    kept = drop_low_quality(documents(spark, rows), labels, settings=CoTraining(exchanges=1))
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(304) if n % 4])
+
+
 def test_odd_rows_are_scored_and_filtered_alike(spark):
     rows = [(n, prose(n, 40 + n) if n % 2 else prose(n, 40 + n).replace(" ", "### ")) for n in range(60)] + odd_rows()
     docs = documents(spark, rows, extras=True).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "a"))
@@ -57,7 +70,7 @@ def test_odd_rows_are_scored_and_filtered_alike(spark):
 
 def test_one_class_of_labels_keeps_everything(spark):
     scored = score_quality(documents(spark, [(1, "a"), (2, None)]), labels_of(spark, [(1, 0)]))
-    assert_rows(scored, [(1, 0.5, 0.5, 0.5, True), (2, 0.5, 0.5, 0.5, True)])
+    assert_rows(scored, [(1, 0.5, 0.5, 0.5, 0.0, True), (2, 0.5, 0.5, 0.5, 0.0, True)])
 
 
 def test_empty_tables(spark):

@@ -1,11 +1,12 @@
 """The command line, run as an operator would from raw files to answers."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from footfall.cli import main
-from tests.support.rows import AGENT_RULES, GEO_BLOCKS, MONDAY, log_line, table, view, write_tables
+from tests.support.rows import AGENT_RULES, GEO_BLOCKS, MONDAY, files_under, log_line, table, view, write_tables
 
 
 @pytest.fixture
@@ -104,3 +105,18 @@ def test_a_reversed_range_is_a_usage_error(footfall, tmp_path, capsys):
     with pytest.raises(SystemExit):
         footfall("report", "stats_os", records=tmp_path, start=100, end=9)
     assert "lies after" in capsys.readouterr().err
+
+
+def test_an_erased_user_leaves_the_store_and_the_published_files(spark, footfall, bucket, tmp_path):
+    write_tables(tmp_path, {"geo_blocks": GEO_BLOCKS})
+    bucket.upload(f"data/2017/07/03/edge-{MONDAY}.gz", [log_line("2017-07-03", user=letter * 40) for letter in "aab"])
+    published = {"target": bucket.target, "ledger": tmp_path / "ledger"}
+    footfall("ingest", source=bucket.source, geo_blocks=tmp_path / "geo_blocks.parquet", **published)
+    footfall("load-store", store=tmp_path / "store", **published)
+    spark.createDataFrame([("a" * 40,)], "user_id string").write.parquet(str(tmp_path / "users"))
+
+    locations = {name: tmp_path / name for name in ("users", "store", "receipts")}
+    receipt = footfall("erase-users", records=bucket.target, **locations)
+    assert {row["holder"]: (row["n_erased"], row["n_kept"]) for row in receipt} == {"store": (2, 1), "folder": (2, 1)}
+    [[line]] = files_under(Path(bucket.target)).values()
+    assert json.loads(line)["user_id"] == "b" * 40

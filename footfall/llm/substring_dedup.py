@@ -59,7 +59,7 @@ def remove_repeats(
     intervals = materialize(_repeated_intervals(passages, min_words, shard_words))
     in_document = F.struct(*((F.col("first") + F.col(bound)).alias(bound) for bound in ("start", "end")))
     spans = materialize(
-        passages.join(intervals, ["route", "digest"]).groupBy("row_key").agg(F.collect_list(in_document).alias("spans"))
+        passages.join(intervals, ["route", "digest"]).groupBy("row_key").agg(F.collect_set(in_document).alias("spans"))
     )
     release(passages, intervals)
     cut = docs.join(spans, "row_key", "left").select("row_key.doc_id", _without_spans("text", "spans").alias("cut"))
@@ -76,7 +76,8 @@ def _shared_passages(docs: DataFrame, min_words: int, frequent_anchor: int) -> D
         .select("anchor", (F.col("n_places") >= frequent_anchor).alias("frequent"))
     )
     run = F.struct("anchor", "frequent", "first", "n_windows")
-    wanted = materialize(runs.join(shared, "anchor").groupBy("row_key").agg(F.collect_list(run).alias("runs")))
+    # The copies of a repeated row share a key. As a set, their runs are as few as those of one copy.
+    wanted = materialize(runs.join(shared, "anchor").groupBy("row_key").agg(F.collect_set(run).alias("runs")))
     release(runs, shared)
 
     n_pieces = F.when(F.col("frequent"), F.col("n_windows")).otherwise(1)

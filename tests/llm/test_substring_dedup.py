@@ -69,5 +69,13 @@ def test_a_phrase_in_every_document_crowds_no_shard(spark):
     assert passages.groupBy("route").agg(F.count_distinct("passage").alias("n")).agg(F.max("n")).first()[0] < 20
 
 
+def test_work_grows_only_in_step_with_the_copies_of_a_row(spark):
+    def n_passages(copies):
+        docs = documents(spark, [(None, prose(1, 200))] * copies).select(row_key(), "text")
+        return _shared_passages(docs, 35, frequent_anchor=5_000).count()
+
+    assert n_passages(200) == 100 * n_passages(2)
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

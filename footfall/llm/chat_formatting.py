@@ -1,6 +1,6 @@
 """Formatting conversations for training, by running a template's state machine over their turns.
 
-A conversation is cut into *parts* of a bounded range of turns, so none is ever gathered whole. What a part does to the
+A conversation is cut into *parts* of a bounded number of turns, so none is ever gathered whole. What a part does to the
 machine is a small table from state to state. Chaining those tables gives the state in which each part begins, and all
 parts are then checked and written independently.
 """
@@ -19,6 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.chat_template import ESCAPE, INSTRUCT, ChatTemplate, text_under_loss
 from footfall.llm.words import portion_bounds
+from footfall.operators.ranking import rank_all
+from footfall.storage.scratch import materialize, release
 
 TURNS_PER_PART = 256
 BROKEN = "broken"
@@ -46,30 +48,20 @@ def format_conversations(
     here. A conversation out of order is written all the same, and the caller decides.
 
     Turns go by number, a null number last, and ties by role and text. A null text or role is empty, a repeated row is
-    another turn, and the rows without an id form one conversation. Other columns are ignored.
+    another turn, and the rows without an id form one conversation. Other columns are ignored. Parts are numbered from
+    0, and none has more than ``turns_per_part`` turns, however many share a number.
     """
     machine = _Machine(template)
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
-    rows = turns.select(
-        F.struct("conv_id", F.call_function("div", turn, F.lit(turns_per_part)).alias("part")).alias("key"),
-        turn.alias("turn"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
+    rows = _with_part_keys(turns, turns_per_part)
 
     def in_parts(*fields: str) -> DataFrame:
         return rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", *fields))).alias("turns"))
 
-    conversation = Window.partitionBy("key.conv_id")
-    earlier = conversation.orderBy("key.part").rowsBetween(Window.unboundedPreceding, -1)
     effects = in_parts("role").select("key", machine.effect_of(F.col("turns.role")).alias("effect"))
-    entered = effects.select(
-        "key",
-        F.count("*").over(conversation).alias("n_parts"),
-        machine.after_effects(F.collect_list("effect").over(earlier)).alias("entry"),
-    )
-    parts = in_parts("role", "text").join(entered, "key")
+    parts = in_parts("role", "text").join(_chained(effects), "key")
     written = parts.select(
-        "key.*",
+        "key.conv_id",
+        "part",
         "n_parts",
         F.flatten(F.transform("turns", lambda one: _segments(one, template))).alias("segments"),
         machine.name_of(machine.after_roles(F.col("entry"), F.col("turns.role"))).alias("state"),
@@ -78,6 +70,50 @@ def format_conversations(
     return written.withColumns({"text": F.concat_ws("", "segments.text"), **verdicts})
 
 
+def _with_part_keys(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """A part is a ``stretch`` of turn numbers. Where ties crowd one, it is sorted by range and cut into pieces."""
+
+    def share_of(number: Column) -> Column:
+        return F.call_function("div", number, F.lit(turns_per_part))
+
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
+    rows = turns.select(
+        F.struct("conv_id", share_of(turn).alias("stretch"), F.lit(0).cast("long").alias("piece")).alias("key"),
+        turn.alias("turn"),
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
+    crowded = materialize(rows.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    if crowded.isEmpty():
+        release(crowded)
+        return rows
+    # The split that a row comes from spreads even the copies of one row over many ranges.
+    tied = rows.withColumn("split", F.spark_partition_id()).join(crowded, "key", "semi")
+    ranked = rank_all(tied, ["key"], ["turn", "role", "text", "split"])
+    pieces = ranked.withColumn("key", F.col("key").withField("piece", share_of(F.col("rank") - 1)))
+    return rows.join(crowded, "key", "anti").union(pieces.select(*rows.columns))
+
+
+def _chained(effects: DataFrame) -> DataFrame:
+    """Number the parts of each conversation, and give each its ``entry`` state in one pass over their small tables."""
+    conversation = Window.partitionBy("key.conv_id").orderBy("key")
+    whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = effects.withColumns(
+        {"part": F.row_number().over(conversation).cast("long") - 1, "n_parts": F.count("*").over(whole)}
+    )
+    schema = numbered.drop("effect").schema.toNullable().add("entry", "integer")
+    return numbered.sortWithinPartitions("key").mapInArrow(_with_entries, schema)
+
+
+def _with_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    state = 0
+    for batch in batches:
+        entries = []
+        for part, effect in zip(batch["part"].to_pylist(), batch["effect"].to_pylist()):
+            entries.append(state if part else 0)
+            state = effect[entries[-1]]
+        yield batch.drop_columns(["effect"]).append_column("entry", pa.array(entries, pa.int32()))
+
+
 class _Machine:
     """A template's transitions as expressions. States are numbered from 0, the start; the last one is never left."""
 
@@ -101,9 +137,6 @@ class _Machine:
         """For every state, the state that the roles lead to."""
         return F.transform(F.lit(list(range(len(self.states)))), lambda state: self.after_roles(state, roles))
 
-    def after_effects(self, effects: Column) -> Column:
-        return F.aggregate(effects, F.lit(0), lambda state, effect: F.get(effect, state))
-
     def name_of(self, state: Column) -> Column:
         return F.get(F.lit(self.states), state)
 

@@ -9,6 +9,7 @@ import pytest
 from footfall.llm import queries
 from footfall.llm.chat_formatting import format_conversations, read_back
 from footfall.llm.chat_template import INSTRUCT, ChatTemplate, RoleFormat
+from footfall.session import temporary_settings
 from tests.llm.support import prose, sha256, stored_rows, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -79,6 +80,24 @@ def test_a_long_conversation_is_never_one_row_and_state_carries_through(spark):
     assert [segment.loss for segment in parts[0].segments[:3]] == [False, True, True]
 
 
+def test_turns_that_share_a_number_are_cut_into_bounded_parts_too(spark):
+    rows = [(None, None, ROLES["ua"[n % 2]], str(n % 700)) for n in range(2_000)] + [(1, 5, "user", "again")] * 900
+    rows += [(1, 4, "system", "before"), (1, 300, "assistant", "after"), (2, 0, "user", "alone")]
+    formatted = format_conversations(turns_of(spark, rows))
+    parts = formatted.collect()
+    assert max(len(part.segments) for part in parts) == 3 * 256
+    assert {part.conv_id: part.n_parts for part in parts} == {None: 8, 1: 5, 2: 1}
+    assert_rows(read_back(formatted).select(DIGESTS), digests_of_input(rows))
+
+
+def test_state_carries_through_very_many_parts_and_across_batches(spark):
+    role = "CASE WHEN id % 2 = 0 OR id = 99001 THEN 'user' ELSE 'assistant' END AS role"
+    turns = spark.range(100_000).selectExpr("1L AS conv_id", "id AS turn", role, "'x' AS text")
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "999"}):
+        states = format_conversations(turns, turns_per_part=1).groupBy("state").count()
+        assert_rows(states, [("asked", 49_501), ("answered", 49_500), ("broken", 999)])
+
+
 @pytest.mark.parametrize("marker", ["###", "\\n", "[INST] ", "s>x", "|"])
 def test_markers_that_a_text_could_forge_are_refused(marker):
     with pytest.raises(ValueError, match="markers"):

@@ -1,11 +1,12 @@
 """The two views of a document that the quality classifier takes, and the kind of model that reads a view.
 
 A view has ``measures``, a fixed number of floats, and ``terms``, a set of hashed 22-bit codes. The text view sees what
-is written. The metadata view sees where the page came from and how it is laid out, but none of its words.
+is written; its many terms are stored as the packed gaps between their codes. The metadata view sees where the page came
+from and how it is laid out, but none of its words.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import as_lists, as_structs, bytes_of, changes, lengths_of, offsets_of, owners, ranges, sums
-from footfall.llm.words import Words, portions, window_hashes, word_hashes
-
-VIEW = "struct<measures: array<float>, terms: array<int>>"
+from footfall.llm.arrays import (
+    as_lists,
+    as_structs,
+    bytes_of,
+    changes,
+    lengths_of,
+    offsets_of,
+    owners,
+    pack_sorted,
+    ranges,
+    sums,
+    unpack_sorted,
+)
+from footfall.llm.words import Words, portion_bounds, portions, window_hashes, word_hashes
+
+TEXT_VIEW = "struct<measures: array<float>, terms: binary>"
+METADATA_VIEW = "struct<measures: array<float>, terms: array<int>>"
 TERM_BITS = 22
 N_TERMS = 1 << TERM_BITS
+# The beginnings of a word are terms too, so that what the labels show of one form holds for its other forms.
+STEM_BYTES = (4, 6, 8)
 SENTENCE_MARKS = b".,;:?'\"()-"
 # Capitals, digits, sentence marks and other signs. All else counts as a letter.
 BYTE_CLASSES = (bytes(range(65, 91)), b"0123456789", SENTENCE_MARKS, b"!#$%&*+/<=>@[\\]^_`{|}~")
@@ -31,9 +47,9 @@ ALARMING = 1.5
 
 
 def text_view(text: Column | str) -> Column:
-    """The different words of a whole text, and measures of its signs, word lengths and repetitions."""
+    """The different words and stems of a whole text, and measures of its signs, word lengths and repetitions."""
 
-    @F.arrow_udf(VIEW)
+    @F.arrow_udf(TEXT_VIEW)
     def view(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_text_view(Words(texts)) for texts in portions(batches))
 
@@ -44,7 +60,8 @@ def _text_view(words: Words) -> pa.StructArray:
     data, word_offsets = bytes_of(words.flat)
     byte_offsets, word_lengths = word_offsets[words.offsets], np.diff(word_offsets)
     n_words, n_bytes = words.counts + PLAIN_WORDS, np.diff(byte_offsets) + 5 * PLAIN_WORDS
-    hashes = word_hashes(pc.ascii_trim(pc.ascii_lower(words.flat), SENTENCE_MARKS + b"!"))
+    bare = pc.ascii_trim(pc.ascii_lower(words.flat), SENTENCE_MARKS + b"!").cast(pa.binary())
+    hashes = word_hashes(bare)
     doc = owners(words.counts).view(np.uint64) << 40
 
     def repeats(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -64,15 +81,23 @@ def _text_view(words: Words) -> pa.StructArray:
         repeats(np.sort(doc[starts] | window_hashes(hashes, 3)[starts] >> 24), offsets_of(n_windows)),
     ]
     measures = np.column_stack([*shares, np.log(n_words), np.log(n_bytes / n_words)]).astype(np.float32)
-
-    codes = by_word >> (40 - TERM_BITS)
-    new = changes(codes)
     return as_structs(
         measures=as_lists(np.arange(len(measures) + 1) * measures.shape[1], measures.ravel()),
-        terms=as_lists(offsets_of(new)[words.offsets], (codes[new] % N_TERMS).astype(np.int32)),
+        terms=_packed_terms(bare, hashes, words.counts),
     )
 
 
+def _packed_terms(words: pa.BinaryArray, hashes: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    doc, lengths = owners(counts).view(np.uint64) << TERM_BITS, pc.binary_length(words).to_numpy()
+    keys = [doc | hashes >> (64 - TERM_BITS)]
+    for size in STEM_BYTES:
+        longer = lengths > size
+        keys.append(doc[longer] | word_hashes(pc.binary_slice(words.filter(longer), 0, size)) >> (64 - TERM_BITS))
+    keys = np.sort(np.concatenate(keys)).view(np.int64)
+    keys = keys[changes(keys)]
+    return pack_sorted(np.searchsorted(keys, np.arange(len(counts) + 1) << TERM_BITS), keys % N_TERMS)
+
+
 def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     table = bytearray(256)
     for number, members in enumerate(BYTE_CLASSES, 1):
@@ -90,7 +115,7 @@ def metadata_view(text: Column | str, fields: Sequence[str]) -> Column:
     values = [F.xxhash64(F.lit(field), field) for field in fields]
     terms = [*values, F.xxhash64(F.lit("all"), *values), F.xxhash64(F.round(2 * size), F.round(2 * n_lines))]
     codes = [F.pmod(term, F.lit(N_TERMS)) for term in terms]
-    return F.struct(F.array(size, n_lines), F.array(*codes)).cast(VIEW)
+    return F.struct(F.array(size, n_lines), F.array(*codes)).cast(METADATA_VIEW)
 
 
 @dataclass(frozen=True)
@@ -104,7 +129,11 @@ class Examples:
     @classmethod
     def of(cls, views: pa.StructArray) -> "Examples":
         measures, terms = views.flatten()
-        return cls(measures.flatten().to_numpy().reshape(len(views), -1), terms.flatten().to_numpy(), lengths_of(terms))
+        measures = measures.flatten().to_numpy().reshape(len(views), -1)
+        if pa.types.is_list(terms.type):
+            return cls(measures, terms.flatten().to_numpy(), lengths_of(terms))
+        parts = (unpack_sorted(terms[bounds], np.int32) for bounds in portion_bounds(terms))
+        return cls(measures, *map(np.concatenate, zip(*parts)))
 
     def where(self, chosen: np.ndarray) -> "Examples":
         return Examples(self.measures[chosen], self.terms[np.repeat(chosen, self.n_terms)], self.n_terms[chosen])
@@ -168,22 +197,29 @@ class ViewClassifier:
     def fit(cls, examples: Examples, good: np.ndarray) -> "ViewClassifier":
         """Each fold of the examples gets its evidence from the others, or the regression would trust it too much."""
         encoded = pc.dictionary_encode(examples.terms)
-        codes, term = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        fold, owner = np.arange(len(good)) % EVIDENCE_FOLDS, owners(examples.n_terms)
-        cell, n_cells = 2 * fold + good, 2 * EVIDENCE_FOLDS
-        n_examples = np.bincount(cell, minlength=n_cells).reshape(EVIDENCE_FOLDS, 2, 1)
-        counts = np.bincount(cell[owner] * len(codes) + term, minlength=n_cells * len(codes))
-        counts = counts.reshape(EVIDENCE_FOLDS, 2, len(codes))
-
-        all_counts, all_examples = counts.sum(axis=0), n_examples.sum(axis=0)
-        unseen = np.array([_term_weights(all_counts - own, all_examples - n) for own, n in zip(counts, n_examples)])
-        logistic = Logistic.fit(examples.with_evidence(unseen[fold[owner], term]), good)
+        codes, numbered = encoded.dictionary.to_numpy(), replace(examples, terms=encoded.indices.to_numpy())
+        all_counts, all_examples = _term_counts(numbered, good, len(codes))
+
+        fold, inputs, answers = np.arange(len(good)) % EVIDENCE_FOLDS, [], []
+        for number in range(EVIDENCE_FOLDS):
+            own, own_good = numbered.where(fold == number), good[fold == number]
+            counts, n_examples = _term_counts(own, own_good, len(codes))
+            inputs.append(own.with_evidence(_term_weights(all_counts - counts, all_examples - n_examples)[own.terms]))
+            answers.append(own_good)
+        logistic = Logistic.fit(np.concatenate(inputs), np.concatenate(answers))
         return cls(codes, _term_weights(all_counts, all_examples), logistic)
 
     def log_odds(self, examples: Examples) -> np.ndarray:
         return self.logistic.log_odds(examples.with_evidence(examples.look_up(self.codes, self.term_weights)))
 
 
+def _term_counts(examples: Examples, good: np.ndarray, n_codes: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the bad and of the good examples hold each term, and how many of them there are."""
+    classes = (~good, good)
+    counts = [np.bincount(examples.where(chosen).terms, minlength=n_codes) for chosen in classes]
+    return np.array(counts), np.array([[chosen.sum()] for chosen in classes])
+
+
 def _term_weights(counts: np.ndarray, n_examples: np.ndarray) -> np.ndarray:
     """How far each term moves the log odds of being good, from its counts in the bad and in the good examples."""
     shares = (n_examples + 1) / (n_examples.sum() + 2)

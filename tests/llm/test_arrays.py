@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footfall.llm.arrays import offsets_of, pack, sums, unpack
+from footfall.llm.arrays import offsets_of, pack, pack_sorted, sums, unpack, unpack_sorted
 from footfall.llm.words import Words, portions, word_hashes
 from tests.llm.support import words
 
@@ -20,6 +20,16 @@ def test_packed_numbers_come_back_and_sum_up(sequences):
     assert sums(flat, offsets).tolist() == list(map(sum, sequences))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**40), max_size=20).map(sorted)), st.integers(0, 2))
+def test_ascending_numbers_come_back_from_their_gaps(sequences, skipped):
+    offsets = offsets_of(np.array([len(sequence) for sequence in sequences], int))
+    packed = pack_sorted(offsets, np.array([number for sequence in sequences for number in sequence], np.int64))
+    numbers, lengths = unpack_sorted(packed[skipped:])
+    assert numbers.tolist() == [number for sequence in sequences[skipped:] for number in sequence]
+    assert lengths.tolist() == list(map(len, sequences[skipped:]))
+
+
 @settings(deadline=None, database=None)
 @given(TEXTS)
 def test_words_end_at_ascii_white_space_only_and_hash_alike_if_equal(texts):

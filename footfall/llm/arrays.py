@@ -115,17 +115,3 @@ def unpack(packed: pa.Array) -> np.ndarray:
         more = data[at - 1] > 127
         longer, at = longer[more], at[more] - 1
     return numbers
-
-
-def pack_sorted(offsets: np.ndarray, numbers: np.ndarray) -> pa.BinaryArray:
-    """Like :func:`pack` for ascending sequences, of which only the first number and the gaps need to be stored."""
-    gaps, firsts = np.diff(numbers, prepend=0), offsets[:-1][np.diff(offsets) > 0]
-    gaps[firsts] = numbers[firsts]
-    return pack(offsets, gaps)
-
-
-def unpack_sorted(packed: pa.Array, dtype: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all values that :func:`pack_sorted` made, and the length of each sequence."""
-    data, offsets = bytes_of(packed)
-    lengths, totals = sums(data < 128, offsets), offsets_of(unpack(packed))
-    return (totals[1:] - np.repeat(totals[offsets_of(lengths)[:-1]], lengths)).astype(dtype), lengths

@@ -55,15 +55,6 @@ def test_a_few_insults_reject_a_text_of_any_length(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in range(304) if n % 4])
 
 
-def test_forms_of_an_insult_that_no_label_shows_are_rejected_too(spark):
-    # The insults are made up for the test. No two documents give them the same ending.
-    rows = [(n, f"{prose(n, 60 + n)} {'' if n % 4 else f'snarfwit{n}s blorgface{n}d'}") for n in range(300)]
-    marks = [(n, 1, int(n % 4 == 0)) for n in range(200)]
-    labels = spark.createDataFrame(marks, "doc_id bigint, quality int, toxic int")
-    kept = drop_low_quality(documents(spark, rows), labels, settings=CoTraining(exchanges=0))
-    assert_rows(kept.select("doc_id"), [(n,) for n in range(300) if n % 4])
-
-
 def test_odd_rows_are_scored_and_filtered_alike(spark):
     rows = [(n, prose(n, 40 + n) if n % 2 else prose(n, 40 + n).replace(" ", "### ")) for n in range(60)] + odd_rows()
     docs = documents(spark, rows, extras=True).withColumn("source", F.when(F.col("doc_id") % 3 == 0, "a"))

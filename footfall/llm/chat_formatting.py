@@ -100,7 +100,8 @@ def _chained(effects: DataFrame) -> DataFrame:
     numbered = effects.withColumns(
         {"part": F.row_number().over(conversation).cast("long") - 1, "n_parts": F.count("*").over(whole)}
     )
-    schema = numbered.drop("effect").schema.toNullable().add("entry", "integer")
+    # The key must keep its exact type: a cast in the join that follows would shuffle the texts once more.
+    schema = numbered.drop("effect").withColumn("entry", F.lit(0)).schema
     return numbered.sortWithinPartitions("key").mapInArrow(_with_entries, schema)
 
 

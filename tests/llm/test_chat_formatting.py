@@ -12,6 +12,7 @@ from footfall.llm.chat_template import INSTRUCT, ChatTemplate, RoleFormat
 from footfall.session import temporary_settings
 from tests.llm.support import prose, sha256, stored_rows, with_clashing_columns
 from tests.support.compare import assert_rows
+from tests.support.plans import shuffle_sizes
 
 DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
@@ -98,6 +99,12 @@ def test_state_carries_through_very_many_parts_and_across_batches(spark):
         assert_rows(states, [("asked", 49_501), ("answered", 49_500), ("broken", 999)])
 
 
+def test_texts_are_shuffled_only_once(spark):
+    turns = turns_of(spark, [(n, 0, "user", prose(n, 1_000)) for n in range(50)])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sum(sum(sizes) > 100_000 for sizes in shuffle_sizes(format_conversations(turns))) == 1
+
+
 @pytest.mark.parametrize("marker", ["###", "\\n", "[INST] ", "s>x", "|"])
 def test_markers_that_a_text_could_forge_are_refused(marker):
     with pytest.raises(ValueError, match="markers"):

@@ -2,7 +2,8 @@
 
 Communities are found by label propagation on the graph of users and domains, guided by bipartite modularity
 (Barber, 2007). Every step is a join and an aggregation over the visits, so no pairs of domains or of users
-are formed, and the work grows in line with the visits.
+are formed, and the work grows in line with the visits. Users and domains travel as numbers, and get their
+long names back at the end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from footfall.operators.joins import as_lookup, join_hot_keys, spread
 from footfall.operators.ranking import rank_all, top_per_group
 from footfall.storage.scratch import materialize
 
-# Communities are named after domains, and no domain holds a slash.
-EVERYONE = "/"
+# Communities take the numbers of domains, and none of those is negative.
+EVERYONE = -1
 # Overall popularity weighs as much as this many visits within a community.
 PRIOR_VISITS = 50
 # A user with more domains than this has the same total say, so that crawlers do not shape the communities.
@@ -30,8 +31,9 @@ def recommend_domains(views: DataFrame, cutoff: int, size: int = 10, iterations:
     """
     history = views.where(has_domain() & (event_epoch() < cutoff))
     pairs = materialize(history.groupBy("user_id", url_domain()).agg(F.count("*").alias("n_views")))
-    users = materialize(pairs.groupBy("user_id").agg(F.count("*").alias("n_visited")))
-    domains = pairs.groupBy("domain").agg(F.count("*").alias("audience"))
+    users = _numbered(pairs.groupBy("user_id").agg(F.count("*").alias("n_visited")), "user_no")
+    # Domains are numbered in the order of their names, which break ties.
+    audiences = _numbered(pairs.groupBy("domain").agg(F.count("*").alias("audience")).orderBy("domain"), "domain_no")
     n_users, n_pairs, total_say = users.agg(
         F.count("*"), F.sum("n_visited"), F.sum(F.least("n_visited", F.lit(FULL_SAY_DOMAINS)))
     ).first()
@@ -41,9 +43,9 @@ def recommend_domains(views: DataFrame, cutoff: int, size: int = 10, iterations:
     telling = F.log1p("n_views") * F.pow(F.log(n_users / audience), 2) * (audience - 1) / (audience + 5)
     say = F.least(F.lit(1.0), FULL_SAY_DOMAINS / F.col("n_visited"))
     visits = materialize(
-        join_hot_keys(join_hot_keys(pairs, users, ["user_id"]), domains, ["domain"]).select(
-            "user_id", "domain", _exact(telling).alias("telling"), _exact(say).alias("say")
-        )
+        join_hot_keys(join_hot_keys(pairs, users, ["user_id"]), audiences, ["domain"])
+        .select("user_no", "domain_no", _exact(telling), _exact(say))
+        .toDF("user_id", "domain", "telling", "say")
     )
     domains = materialize(
         visits.groupBy("domain").agg(
@@ -55,14 +57,21 @@ def recommend_domains(views: DataFrame, cutoff: int, size: int = 10, iterations:
     members = _best(visits.withColumn("community", F.col("domain")), "user_id", F.col("telling"))
     for _ in range(iterations):
         members = _regrouped(visits, members, domains)
-    members = materialize(users.join(members, "user_id"))
+    members = materialize(users.select(F.col("user_no").alias("user_id"), "n_visited").join(members, "user_id"))
 
     favourites = join_hot_keys(_tastes(visits, members), domains, ["domain"]).select(
         "community", "domain", (F.col("say") + F.col("prior")).alias("score")
     )
     popular = domains.select(F.lit(EVERYONE).alias("community"), "domain", F.col("prior").alias("score"))
     rankings = rank_all(favourites.unionByName(popular), ["community"], [F.desc("score"), "domain"])
-    return _first_unvisited(members, rankings, pairs, size)
+    top = _first_unvisited(members, rankings, visits, size).toDF("user_no", "place", "domain_no", "score")
+    named = join_hot_keys(top, audiences, ["domain_no"]).join(users, "user_no")
+    return named.select("user_id", "place", "domain", "score")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that rises with the order of the rows. They are stored, so that it never changes."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _exact(weight: Column) -> Column:

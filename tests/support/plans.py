@@ -6,6 +6,8 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
+from footfall.storage.scratch import materialize
+
 
 def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
     """The plan as ``explain`` prints it. After ``collect``, that is the final adaptive plan."""
@@ -33,3 +35,15 @@ def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
     execution = rows._jdf.queryExecution()
     execution.toRdd().count()
     return list(below(execution.executedPlan().executedPlan()))
+
+
+def record_shuffles(monkeypatch, module) -> list[int]:
+    """A list that gets the bytes shuffled for each table that the module stores from now on."""
+    shuffled = []
+
+    def measured(rows: DataFrame) -> DataFrame:
+        shuffled.append(sum(map(sum, shuffle_sizes(rows))))
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", measured)
+    return shuffled

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.analytics import domains, journeys, traffic, users
 from footfall.analytics import queries as analytics
 from footfall.cli import QUERIES
+from footfall.models import recommendations
 from footfall.operators import queries as operators
 from footfall.operators import sequences
 from footfall.operators.joins import LOOKUP_BYTES, as_lookup, join_hot_keys
@@ -16,7 +17,7 @@ from footfall.plans import reports
 from footfall.session import temporary_settings
 from footfall.sources.tables import read_table
 from footfall.storage.scratch import shared_folder
-from tests.support.plans import plan_text, shuffle_sizes
+from tests.support.plans import plan_text, record_shuffles, shuffle_sizes
 
 # The JVM never compiles a longer method, which makes a stage many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -125,6 +126,15 @@ def test_no_task_is_left_with_a_hot_user_or_domain(hot_views, analysis):
     assert greatest_share(analysis(hot_views)) < 0.125
 
 
+def test_recommendations_shuffle_long_names_only_to_number_them(hot_views, monkeypatch):
+    shuffled = record_shuffles(monkeypatch, recommendations)
+    views = hot_views.where(F.unix_seconds("event_time") < 6_000)
+    with temporary_settings(views.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        offers = recommendations.recommend_domains(views.withColumn("user_id", F.sha2("user_id", 512)), 6_000)
+        n_bytes = sum(shuffled) + sum(map(sum, shuffle_sizes(offers)))
+    assert n_bytes < 1_800 * 6_000
+
+
 @pytest.mark.parametrize(("limit", "join"), [(LOOKUP_BYTES, "BroadcastHashJoin .* BuildRight"), (0, "SortMergeJoin")])
 def test_exploded_rows_are_never_broadcast(spark, limit, join):
     exploded = spark.range(1).select(F.explode(F.sequence("id", F.lit(100_000))).alias("id"))

@@ -12,6 +12,7 @@ from footfall.functions.urls import has_domain, url_domain
 
 SESSION_GAP = 30 * MINUTE
 SLICE_SECONDS = 10 * MINUTE
+STEPS_PER_TASK = 250_000
 
 
 def consecutive_steps(steps: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
@@ -19,7 +20,11 @@ def consecutive_steps(steps: DataFrame, slice_seconds: int = SLICE_SECONDS) -> D
 
     ``steps`` has ``user_id``, ``epoch`` and any further columns, which break ties in their order. The result
     has ``user_id`` and the structs ``before`` and ``after``.
+
+    The steps are counted first, and tasks are sized by that count. Spark would size them by their shuffled bytes,
+    which are a small part of what the rows take in hash tables and sorts.
     """
+    n_tasks = max(steps.count() // STEPS_PER_TASK + 1, steps.sparkSession.sparkContext.defaultParallelism)
     details = [name for name in steps.columns if name not in ("user_id", "epoch")]
     sliced = (
         steps.select(
@@ -27,7 +32,7 @@ def consecutive_steps(steps: DataFrame, slice_seconds: int = SLICE_SECONDS) -> D
             period_number(F.col("epoch"), slice_seconds).alias("slice"),
             F.struct("epoch", *details).alias("step"),
         )
-        .repartition("user_id", "slice")
+        .repartition(n_tasks, "user_id", "slice")
         .distinct()
     )
     within = sliced.select(
@@ -38,6 +43,7 @@ def consecutive_steps(steps: DataFrame, slice_seconds: int = SLICE_SECONDS) -> D
     across = (
         sliced.groupBy("user_id", "slice")
         .agg(F.min("step").alias("after"), F.max("step").alias("last"))
+        .repartition(n_tasks, "user_id")
         .select("user_id", F.lag("last").over(Window.partitionBy("user_id").orderBy("slice")).alias("before"), "after")
     )
     return within.unionByName(across).where(F.col("before").isNotNull())

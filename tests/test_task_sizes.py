@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import journeys
 from footfall.operators import sequences
+from footfall.sketches import frequencies
 from tests.support.plans import shuffle_sizes
 
 ANALYSES = [
     journeys.impossible_travel,
+    frequencies.gap_quantiles,
 ]
 
 

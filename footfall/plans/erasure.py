@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from footfall.operators.joins import as_lookup, join_hot_keys, spread
 from footfall.operators.record_json import decode_lines
 from footfall.plans.store import RecordStore
+from footfall.session import SMALL_BATCHES, temporary_settings
 from footfall.sinks.text_files import in_blocks, write_text_files
 from footfall.sources.text_files import inspect_tree, key_under, read_inspected, read_tree, with_line_numbers
 from footfall.storage import file_tasks, folders
@@ -71,7 +72,8 @@ def _erase_from_store(users: DataFrame, store: RecordStore) -> DataFrame:
         by_file = spread(join_hot_keys(held, users, ["user_id"], "left_semi"), "path").groupBy("path")
         rewrite = partial(file_tasks.filter_parquet, root=folders.qualified(spark, root), column="user_id")
         rewritten = by_file.agg(F.collect_list("user_id").alias("unwanted")).mapInArrow(rewrite, "path string")
-        log.info("rewrote %d files of the store", rewritten.count())
+        with temporary_settings(spark, SMALL_BATCHES):
+            log.info("rewrote %d files of the store", rewritten.count())
     for leftover in folders.matching(spark, root, "commit=*/_temporary"):
         log.warning("%s holds half-written files of an update that died, which cannot be checked: delete it", leftover)
     return erased

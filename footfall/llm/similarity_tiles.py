@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from footfall.llm.arrays import as_lists, as_structs, bytes_of, lengths_of, offsets_of
 from footfall.llm.set_sketch import REGISTER, JointEstimate, shingle_sets
@@ -84,9 +85,8 @@ class Tiles:
     def links(self) -> pa.ListArray:
         """For each tile, pairs of labels that are linked on the full sets; just enough to connect what is connected."""
         pairs, counts = [], []
-        for tile, sets in enumerate(self._full_sets()):
+        for tile, (candidates, sets) in enumerate(self._pairs_and_sets()):
             forest, before, first = Forest(), len(pairs), self.offsets[tile]
-            candidates = self._plausible_pairs(tile)
             for (one, other), labels in zip((candidates - first).tolist(), self.label[candidates].tolist()):
                 if forest.root(labels[0]) != forest.root(labels[1]) and self._is_link(sets[one], sets[other]):
                     forest.unite(*labels)
@@ -99,15 +99,19 @@ class Tiles:
         n_common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
         return self.similarity.is_reached(n_common, len(one), len(other))
 
-    def _full_sets(self) -> Iterator[list[np.ndarray]]:
-        """The shingles of each tile's members. Small tiles are shingled many at a time."""
+    def _pairs_and_sets(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """Each tile's plausible pairs, and the shingles of their members. Small tiles are shingled many at a time."""
         texts = self.members.field("text")
         portion = bytes_of(texts)[1][self.offsets[:-1]] // PORTION_BYTES
         for first, last in pairwise([0, *np.flatnonzero(np.diff(portion)) + 1, len(portion)]):
             bounds = self.offsets[first : last + 1]
-            shingles, offsets = shingle_sets(texts[bounds[0] : bounds[-1]], self.similarity.shingle_words)
+            pairs = [self._plausible_pairs(tile) for tile in range(first, last)]
+            wanted = np.zeros(bounds[-1] - bounds[0], bool)
+            wanted[np.concatenate(pairs) - bounds[0]] = True
+            paired = pc.if_else(wanted, texts.take(np.arange(bounds[0], bounds[-1])), "")
+            shingles, offsets = shingle_sets(paired, self.similarity.shingle_words)
             sets = np.split(shingles, offsets[1:-1])
-            yield from (sets[start:end] for start, end in pairwise(bounds - bounds[0]))
+            yield from zip(pairs, (sets[start:end] for start, end in pairwise(bounds - bounds[0])))
 
     def _plausible_pairs(self, tile: int) -> np.ndarray:
         """Rows of two members that neither their sizes nor their sketches rule out, the most alike first."""

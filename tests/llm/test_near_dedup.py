@@ -11,6 +11,7 @@ from footfall.llm.set_sketch import JointEstimate, merge, sketch
 from footfall.llm.similarity_tiles import DOUBT, Similarity
 from tests.llm.support import documents, folded_words, odd_rows, prose, replaced, stored_documents
 from tests.support.compare import assert_rows
+from tests.support.plans import record_shuffles, shuffle_sizes
 
 
 def shingles(text, width):
@@ -53,6 +54,24 @@ def test_no_link_is_lost_in_crowded_buckets_and_chains(spark, monkeypatch, small
     assert_rows(near_duplicates(documents(spark, rows), Similarity(shingle_words=2)), expected)
 
 
+def test_what_a_crowded_bucket_shuffles_grows_in_line_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_LOAD", 40_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    shuffled = record_shuffles(monkeypatch, near_dedup)
+
+    def n_bytes(n_nodes):
+        texts = documents(spark, [(n, prose(n // 2, 20)) for n in range(n_nodes)]).toDF("node", "text")
+        nodes = texts.withColumn("set", near_dedup._sketched("text", Similarity())).select("node", "text", "set.*")
+        bucket = {"group": F.col("node") % 1, "band": F.lit(0), "label": F.col("node"), "n_shared": F.col("size")}
+        members, candidates = nodes.drop("text").withColumns(bucket), nodes.select("node", "registers", "text")
+        shuffled.clear()
+        links = near_dedup._links(members, F.lit(True), F.lit(True), candidates, Similarity()).select("a", "b")
+        assert_rows(links, [(n, n + 1) for n in range(0, n_nodes, 2)])
+        return sum(shuffled) + sum(map(sum, shuffle_sizes(links.distinct())))
+
+    assert n_bytes(800) < 5 * n_bytes(200)
+
+
 def test_threshold_is_included_and_only_a_to_z_are_folded(spark):
     rows = [(1, "a b c d"), (2, "A b c d e"), (3, "p q r"), (4, "p q r s"), (5, "é"), (6, "É"), (7, "d c b a a")]
     assert_rows(near_duplicates(documents(spark, rows), Similarity(shingle_words=1)), by_brute_force(rows, 1))

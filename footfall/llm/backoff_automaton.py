@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from footfall.llm.arrays import GOLDEN, mix
+from footfall.llm.arrays import GOLDEN, changes, mix
 
 # The token that ends a text. It is also the history in which the next one begins.
 END = 0
@@ -46,19 +46,34 @@ def grams_of(tokens: np.ndarray, word_keys: np.ndarray, order: int) -> list[Gram
     n_words = len(word_keys)
     nothing = np.zeros(n_words, np.int32)
     levels = [Grams(word_keys, np.arange(n_words, dtype=np.int32), nothing, nothing, tokens)]
-    positions = np.arange(1, len(tokens), dtype=np.int32)
-    for _ in range(1, order):
+    word_bits = (n_words - 1).bit_length()
+    for length in range(2, order + 1):
         lower = levels[-1]
-        positions = positions[lower.at[positions - 1] >= 0]
-        numbers, pairs = pd.factorize(lower.at[positions - 1].astype(np.int64) * n_words + tokens[positions])
-        history, word = (part.astype(np.int32) for part in np.divmod(pairs, n_words))
-        at, shorter = np.full(len(tokens), -1, np.int32), np.empty(len(pairs), np.int32)
-        at[positions], shorter[numbers] = numbers, lower.at[positions]
-        levels.append(Grams(mix(lower.keys[history] * GOLDEN + word_keys[word]), word, history, shorter, at))
-        positions = positions[tokens[positions - 1] != END]
+        goes_on = (lower.at[:-1] >= 0) & ((tokens[:-1] != END) | (length == 2))
+        pairs = lower.at[:-1][goes_on].astype(np.int64) << word_bits | tokens[1:][goes_on]
+        pairs, positions = _sorted_together(pairs, np.flatnonzero(goes_on) + 1)
+        opens = changes(pairs)
+        at = np.full(len(tokens), -1, np.int32)
+        at[positions] = np.cumsum(opens, dtype=np.int32) - 1
+        firsts = np.flatnonzero(opens)
+        pairs, shorter = pairs[firsts], lower.at[positions[firsts]]
+        history, word = pairs >> word_bits, pairs & (1 << word_bits) - 1
+        keys = mix(lower.keys[history] * GOLDEN + word_keys[word])
+        levels.append(Grams(keys, word.astype(np.int32), history.astype(np.int32), shorter, at))
     return levels
 
 
+def _sorted_together(values: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the order of the values. Where they fit one number, a plain sort is many times faster than hashing."""
+    position_bits = int(positions.max(initial=0)).bit_length()
+    if int(values.max(initial=0)).bit_length() + position_bits > 63:
+        order = np.argsort(values)
+        return values[order], positions[order]
+    both = values << position_bits | positions
+    both.sort()
+    return both >> position_bits, both & (1 << position_bits) - 1
+
+
 def unigram_chances(counts: np.ndarray, n_tokens: int, n_words: int) -> np.ndarray:
     """Half a count is added to each of the ``n_words`` known words, and to one unknown word."""
     return (counts + 0.5) / (n_tokens + 0.5 * (n_words + 1))

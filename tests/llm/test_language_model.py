@@ -3,10 +3,11 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import backoff_automaton, queries
 from footfall.llm.language_model import score_documents
 from tests.llm.support import documents, folded_words, odd_rows, stored_documents
 from tests.support.compare import assert_rows
@@ -68,3 +69,21 @@ def test_probabilities_of_all_texts_sum_to_one_and_favour_the_trained_order(spar
 def test_without_training_rows_and_without_rows(spark):
     assert_rows(score_documents(documents(spark, [(1, "a b")]), F.lit(False)), [(1, True, 3, 0, 0, 0.0, 0.0)])
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
+
+
+def test_grams_are_numbered_by_sorting_and_spell_the_stream():
+    tokens = np.array([0, 3, 2, 3, 2, 1, 0, 0, 3, 2, 0], np.int32)
+    _, twos, threes = backoff_automaton.grams_of(tokens, np.arange(1, 5, dtype=np.uint64), 3)
+    spelled = list(zip(twos.history, twos.word))
+    assert spelled == sorted(set(zip(tokens, tokens[1:])))
+    assert np.flatnonzero(threes.at < 0).tolist() == [0, 1, 7, 8]
+    for end in np.flatnonzero(threes.at >= 0):
+        gram = threes.at[end]
+        assert (*spelled[threes.history[gram]], threes.word[gram]) == tuple(tokens[end - 2 : end + 1])
+        assert spelled[threes.shorter[gram]] == tuple(tokens[end - 1 : end + 1])
+
+
+@pytest.mark.parametrize("largest", [9, 2**60 - 1, 2**60])
+def test_values_keep_their_positions_whether_or_not_both_fit_one_number(largest):
+    values, positions = backoff_automaton._sorted_together(np.array([largest, 0, 5]), np.array([1, 4, 7]))
+    assert (values.tolist(), positions.tolist()) == ([0, 5, largest], [4, 7, 1])

@@ -24,7 +24,7 @@ def consecutive_steps(steps: DataFrame, slice_seconds: int = SLICE_SECONDS) -> D
     The steps are counted first, and tasks are sized by that count. Spark would size them by their shuffled bytes,
     which are a small part of what the rows take in hash tables and sorts.
     """
-    n_tasks = max(steps.count() // STEPS_PER_TASK + 1, steps.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(steps.count() // STEPS_PER_TASK + 1, int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     details = [name for name in steps.columns if name not in ("user_id", "epoch")]
     sliced = (
         steps.select(

@@ -27,5 +27,5 @@ def test_steps_are_paired_in_tasks_of_bounded_size(spark, monkeypatch, analysis)
         _of_results, *of_steps = shuffle_sizes(analysis(views))
         return max(map(max, of_steps))
 
-    few = 1_000 * spark.sparkContext.defaultParallelism
+    few = 1_000 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert largest_partition(4 * few) < 2 * largest_partition(few)

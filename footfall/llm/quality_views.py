@@ -169,15 +169,19 @@ class ViewClassifier:
         """Each fold of the examples gets its evidence from the others, or the regression would trust it too much."""
         encoded = pc.dictionary_encode(examples.terms)
         codes, term = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        fold, owner = np.arange(len(good)) % EVIDENCE_FOLDS, owners(examples.n_terms)
-        cell, n_cells = 2 * fold + good, 2 * EVIDENCE_FOLDS
+        cell, n_cells = 2 * (np.arange(len(good)) % EVIDENCE_FOLDS) + good, 2 * EVIDENCE_FOLDS
         n_examples = np.bincount(cell, minlength=n_cells).reshape(EVIDENCE_FOLDS, 2, 1)
-        counts = np.bincount(cell[owner] * len(codes) + term, minlength=n_cells * len(codes))
+        # There are millions of terms, so only those of one cell or fold are widened to indices at a time.
+        term_cell = np.repeat(cell.astype(np.int8), examples.n_terms)
+        counts = np.array([np.bincount(term[term_cell == n], minlength=len(codes)) for n in range(n_cells)])
         counts = counts.reshape(EVIDENCE_FOLDS, 2, len(codes))
 
         all_counts, all_examples = counts.sum(axis=0), n_examples.sum(axis=0)
-        unseen = np.array([_term_weights(all_counts - own, all_examples - n) for own, n in zip(counts, n_examples)])
-        logistic = Logistic.fit(examples.with_evidence(unseen[fold[owner], term]), good)
+        unseen = np.empty(len(term), np.float32)
+        for fold, (own, n) in enumerate(zip(counts, n_examples)):
+            in_fold = term_cell // 2 == fold
+            unseen[in_fold] = _term_weights(all_counts - own, all_examples - n)[term[in_fold]]
+        logistic = Logistic.fit(examples.with_evidence(unseen), good)
         return cls(codes, _term_weights(all_counts, all_examples), logistic)
 
     def log_odds(self, examples: Examples) -> np.ndarray:

@@ -11,7 +11,7 @@ from footfall.llm.set_sketch import JointEstimate, merge, sketch
 from footfall.llm.similarity_tiles import DOUBT, Similarity
 from tests.llm.support import documents, folded_words, odd_rows, prose, replaced, stored_documents
 from tests.support.compare import assert_rows
-from tests.support.plans import record_shuffles, shuffle_sizes
+from tests.support.plans import plan_text, record_shuffles, shuffle_sizes
 
 
 def shingles(text, width):
@@ -72,6 +72,19 @@ def test_what_a_crowded_bucket_shuffles_grows_in_line_with_its_size(spark, monke
     assert n_bytes(800) < 5 * n_bytes(200)
 
 
+def test_no_plan_holds_the_screening_of_tiles_twice(spark, monkeypatch):
+    plans, materialize = [], near_dedup.materialize
+
+    def recorded(rows):
+        plans.append(plan_text(rows, "simple"))
+        return materialize(rows)
+
+    monkeypatch.setattr(near_dedup, "materialize", recorded)
+    rows = [(1, prose(1, 100)), (2, prose(1, 99)), (3, prose(2, 100))]
+    assert_rows(near_duplicates(documents(spark, rows)), by_brute_force(rows, 5))
+    assert max(plan.count("ArrowEvalPython [screened(") for plan in plans) == 1
+
+
 def test_threshold_is_included_and_only_a_to_z_are_folded(spark):
     rows = [(1, "a b c d"), (2, "A b c d e"), (3, "p q r"), (4, "p q r s"), (5, "é"), (6, "É"), (7, "d c b a a")]
     assert_rows(near_duplicates(documents(spark, rows), Similarity(shingle_words=1)), by_brute_force(rows, 1))

@@ -1,8 +1,11 @@
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from footfall.llm.quality_classifier import CoTraining, co_train, document_views, drop_low_quality, score_quality
+from footfall.llm.quality_views import Examples, ViewClassifier
 from footfall.llm.tables import read_table, read_texts
 from footfall.storage.scratch import materialize
 from tests.llm.support import documents, odd_rows, prose
@@ -75,3 +78,15 @@ def test_one_class_of_labels_keeps_everything(spark):
 
 def test_empty_tables(spark):
     assert score_quality(documents(spark, []), labels_of(spark, [])).collect() == []
+
+
+def test_fitting_a_view_takes_a_small_multiple_of_the_memory_of_its_terms():
+    draw = np.random.default_rng(0)
+    examples = Examples(draw.random((5_000, 3)), draw.integers(0, 20_000, 2_000_000, np.int32), np.full(5_000, 400))
+    tracemalloc.start()
+    try:
+        ViewClassifier.fit(examples, draw.random(5_000) < 0.7)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak - kept < 4.5 * examples.terms.nbytes

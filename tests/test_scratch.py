@@ -1,5 +1,8 @@
 """Scratch tables can be released, and nothing else can."""
 
+import mmap
+from pathlib import Path
+
 import pytest
 
 from footfall.storage import folders
@@ -20,3 +23,20 @@ def test_a_table_of_the_caller_is_never_released(spark, tmp_path):
     with pytest.raises(KeyError):
         release(own)
     assert own.count() == 3
+
+
+def test_releasing_a_table_gives_back_the_memory_that_the_jvm_has_freed(spark):
+    table = materialize(spark.range(3))
+    pages = Path(f"/proc/{spark.sparkContext._gateway.proc.pid}/statm")
+
+    def resident_bytes():
+        return int(pages.read_text().split()[1]) * mmap.PAGESIZE
+
+    # Compressors take memory outside the heap. The few that stay open keep the allocator from shrinking by itself.
+    compressors = [[spark._jvm.java.util.zip.Deflater() for _ in range(50)] for _ in range(30)]
+    for _, *closed in compressors:
+        for compressor in closed:
+            compressor.end()
+    before = resident_bytes()
+    release(table)
+    assert before - resident_bytes() > 40 << 20
